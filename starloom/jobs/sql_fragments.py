@@ -53,13 +53,18 @@ cities AS (
   GROUP BY s.city_name, s.state_province, c.id
 )"""
 
-def store_key_sql(prefix: str = "") -> str:
-    """SQL for the store hash key; NULL name or location is skipped, other parts count NULL as ''."""
+def store_key_text_sql(prefix: str = "") -> str:
+    """SQL for the store key text; NULL name or location is skipped, other parts count NULL as ''."""
     parts = [f"trim({prefix}store_name, ' ')", f"trim({prefix}store_location, ' ')"] + [
         f"coalesce(trim({prefix}{c}, ' '), '')"
         for c in ("store_city", "store_state", "store_country", "store_phone", "store_email")
     ]
-    return f"md5(concat_ws(chr(30), {', '.join(parts)}))"
+    return f"concat_ws(chr(30), {', '.join(parts)})"
+
+
+def store_key_sql(prefix: str = "") -> str:
+    """SQL for the store hash key."""
+    return f"md5({store_key_text_sql(prefix)})"
 
 
 def supplier_key_sql(prefix: str = "") -> str:
