@@ -22,6 +22,7 @@ from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans import sales_model as M
 from starloom.plans.quality import quarantine
+from starloom.runtime import materialize
 
 
 @dataclass
@@ -79,6 +80,10 @@ def _new_entity_rows(existing: DataFrame, accepted: DataFrame, spec: M.EntitySpe
 def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> LateLoad:
     """Apply a staged late delivery to the warehouse ``tables`` (not modified)."""
     accepted, rejected = quarantine(late_staged)
+    # Stored before anything is derived from them: Spark may evaluate a pushed-down
+    # predicate (such as a not-null check on a parsed date) ahead of the quarantine
+    # filter, and a strict parse of a rejected value would then fail the job.
+    accepted = materialize(accepted)
     out = dict(tables)
 
     lookups = extend_lookups(_lookup_rows(tables), accepted)
