@@ -24,9 +24,8 @@ def parse_if_present(c: Column | str) -> Column:
     t = clean(c)
     parsed = F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, DATE_FORMAT))
     bad = F.raise_error(F.concat(F.lit("value is not a valid month/day/year date: '"), _col(c), F.lit("'")))
-    return F.when(t.isNull(), F.lit(None).cast(T.DateType())).when(parsed.isNotNull(), parsed).otherwise(
-        bad.cast(T.DateType())
-    )
+    # The parse appears once: NULL for blank text, a failure for text that does not parse.
+    return F.coalesce(parsed, F.when(t.isNotNull(), bad.cast(T.DateType())))
 
 
 def parse_date(c: Column | str) -> Column:

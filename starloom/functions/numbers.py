@@ -54,14 +54,23 @@ def _missing(c: Column | str, mode: str, dtype: T.DataType) -> Column:
     raise ValueError(f"unknown presence mode {mode!r}")
 
 
+def _strict(c: Column | str, parsed: Column, mode: str, dtype: T.DataType, kind: str) -> Column:
+    """``parsed`` when it holds a value; otherwise missing text per ``mode`` and bad text fails.
+
+    Written so the parse appears once in the expression tree.
+    """
+    t = clean(c)
+    return F.coalesce(
+        parsed, F.when(t.isNull(), _missing(c, mode, dtype)).otherwise(_fail(kind, _col(c)).cast(dtype))
+    )
+
+
 def to_int(c: Column | str, mode: str = "optional") -> Column:
     """Parse integer text; malformed or out-of-range text fails, missing text per ``mode``."""
     t = clean(c)
     dtype = T.IntegerType()
     parsed = F.when(t.rlike(INT_PATTERN), t.try_cast(dtype))
-    return F.when(t.isNull(), _missing(c, mode, dtype)).when(parsed.isNotNull(), parsed).otherwise(
-        _fail("32-bit integer", _col(c)).cast(dtype)
-    )
+    return _strict(c, parsed, mode, dtype, "32-bit integer")
 
 
 def to_decimal(c: Column | str, precision: int, scale: int, mode: str = "optional") -> Column:
@@ -69,6 +78,4 @@ def to_decimal(c: Column | str, precision: int, scale: int, mode: str = "optiona
     t = clean(c)
     dtype = T.DecimalType(precision, scale)
     parsed = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
-    return F.when(t.isNull(), _missing(c, mode, dtype)).when(parsed.isNotNull(), parsed).otherwise(
-        _fail(f"decimal({precision},{scale})", _col(c)).cast(dtype)
-    )
+    return _strict(c, parsed, mode, dtype, f"decimal({precision},{scale})")

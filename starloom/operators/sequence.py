@@ -3,10 +3,10 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the ordering, sorted within each
 partition, and stored once (checkpoint), which fixes both the sampled range
-bounds and each row's position inside its partition. A tiny table of row
-counts per partition (one row per partition, so its size is bounded by the
-partition count, not by the data) gives each partition its starting offset,
-and a row's id is that offset plus its position. The result is exactly
+bounds and each row's position inside its partition. The row count of
+each partition (one number per partition, so bounded by the partition count,
+not by the data) gives each partition its starting offset, and a row's id is
+that offset plus its position. The result is exactly
 ``row_number()`` over the ordering, for any partition count.
 
 Ties in the ordering get consecutive ids in an arbitrary order, so callers
@@ -31,14 +31,31 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _partition_bases(counts: list[tuple[int, int]], n: int) -> Column:
+    """An array literal of each partition's first offset (exclusive prefix sums of its count)."""
+    sizes = [0] * n
+    for part, count in counts:
+        sizes[part] = int(count)
+    bases, total = [], 0
+    for size in sizes:
+        bases.append(total)
+        total += size
+    return F.array(*[F.lit(b).cast("bigint") for b in bases])
+
+
 def with_sequence_id(
     df: DataFrame,
     order: Sequence[str | Column],
     id_col: str,
-    start: int | Column = 1,
+    start: int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending)."""
+    """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending).
+
+    After the stored, range-partitioned pass, only one count per partition
+    reaches the driver (as many numbers as partitions, whatever the data
+    size); the ids are then a narrow map over the stored rows.
+    """
     n = _partitions(df, partitions)
     ordered = (
         df.repartitionByRange(n, *order)
@@ -47,25 +64,12 @@ def with_sequence_id(
     )
     ordered = materialize(ordered)
     part = F.shiftright(F.col("_seq_mid"), _POSITION_BITS)
-    counts = ordered.groupBy(part.alias("_seq_part")).agg(F.count(F.lit(1)).alias("_seq_n"))
-    offsets = counts.select(
-        "_seq_part",
-        F.coalesce(
-            F.sum("_seq_n").over(
-                Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_seq_base"),
-    )
-    position = F.col("_seq_mid") - F.shiftleft(F.col("_seq_part"), _POSITION_BITS)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    # offsets has one row per range partition: its size is bounded by n.
-    return (
-        ordered.withColumn("_seq_part", part)
-        .join(F.broadcast(offsets), "_seq_part")
-        .withColumn(id_col, (start_col + F.col("_seq_base") + position).cast("bigint"))
-        .drop("_seq_mid", "_seq_part", "_seq_base")
-    )
+    counts = ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()
+    parts = max([n, *[int(r["p"]) + 1 for r in counts]])
+    bases = _partition_bases([(int(r["p"]), int(r["c"])) for r in counts], parts)
+    position = F.col("_seq_mid") - F.shiftleft(part, _POSITION_BITS)
+    base = F.element_at(bases, (part + 1).cast("int"))
+    return ordered.withColumn(id_col, (F.lit(start) + base + position).cast("bigint")).drop("_seq_mid")
 
 
 def with_group_sequence_id(
@@ -100,8 +104,8 @@ def with_running_total(
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly before this one in ``order``.
 
     Same scheme as :func:`with_sequence_id`: range partitions are stored once,
-    their totals (one row per partition) give each partition its base, and a
-    window inside each partition adds the rows before it.
+    their totals (one number per partition) give each partition its base,
+    and a window inside each partition adds the rows before it.
     """
     n = _partitions(df, partitions)
     ordered = (
@@ -110,17 +114,11 @@ def with_running_total(
         .withColumn("_rt_part", F.spark_partition_id())
     )
     ordered = materialize(ordered)
-    totals = ordered.groupBy("_rt_part").agg(F.sum(value_col).alias("_rt_sum"))
-    bases = totals.select(
-        "_rt_part",
-        F.coalesce(
-            F.sum("_rt_sum").over(Window.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_rt_base"),
-    )
+    totals = ordered.groupBy("_rt_part").agg(F.sum(value_col).alias("s")).collect()
+    parts = max([n, *[int(r["_rt_part"]) + 1 for r in totals]])
+    bases = _partition_bases([(int(r["_rt_part"]), int(r["s"] or 0)) for r in totals], parts)
     inside = Window.partitionBy("_rt_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ordered.join(F.broadcast(bases), "_rt_part")
-        .withColumn(out_col, (F.col("_rt_base") + F.coalesce(F.sum(value_col).over(inside), F.lit(0))).cast("bigint"))
-        .drop("_rt_part", "_rt_base")
-    )
+    base = F.element_at(bases, (F.col("_rt_part") + 1).cast("int"))
+    return ordered.withColumn(
+        out_col, (base + F.coalesce(F.sum(value_col).over(inside), F.lit(0))).cast("bigint")
+    ).drop("_rt_part")

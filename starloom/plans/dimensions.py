@@ -21,6 +21,7 @@ from starloom.operators.dedupe import first_per_key
 from starloom.operators.lookups import lookup
 from starloom.operators.sequence import with_group_sequence_id, with_sequence_id
 from starloom.plans import sales_model as M
+from starloom.runtime import materialize
 
 
 # ---------------------------------------------------------------- lookups
@@ -52,9 +53,9 @@ def build_lookups(staged: DataFrame, specs: Sequence[M.LookupSpec] = M.LOOKUPS)
     for table, name in defaults.items():
         is_default = is_default | ((F.col("lookup") == table) & (F.col("name") == name))
     ranked = values.withColumn("_not_default", ~is_default)
-    return with_group_sequence_id(ranked, ["lookup"], ["_not_default", "name"], "id").select(
-        "lookup", "id", "name"
-    )
+    numbered = with_group_sequence_id(ranked, ["lookup"], ["_not_default", "name"], "id")
+    # Stored once: every lookup table, the product and customer lookups and the cities read it.
+    return materialize(numbered.select("lookup", "id", "name"))
 
 
 def lookup_table(lookups: DataFrame, spec: M.LookupSpec) -> DataFrame:

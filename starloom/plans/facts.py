@@ -25,9 +25,9 @@ def sale_rows(staged: DataFrame) -> DataFrame:
         & F.col("sale_seller_id").isNotNull()
         & F.col("sale_product_id").isNotNull()
     )
-    return candidates.select(
+    typed = candidates.select(
         "row_id",
-        date_key(parse_date("sale_date")).alias("date_id"),
+        parse_date("sale_date").alias("_sale_date"),
         to_int("sale_customer_id", "strict").alias("_customer"),
         to_int("sale_seller_id", "strict").alias("_seller"),
         to_int("sale_product_id", "strict").alias("_product"),
@@ -37,6 +37,8 @@ def sale_rows(staged: DataFrame) -> DataFrame:
         to_decimal("sale_total_price", 14, 2, "required").alias("total_price"),
         to_decimal("product_price", 14, 2).alias("unit_price"),
     )
+    # The date key is taken from the parsed column, so each sale date is parsed once.
+    return typed.withColumn("date_id", date_key("_sale_date")).drop("_sale_date")
 
 
 def resolve_keys(
@@ -47,14 +49,19 @@ def resolve_keys(
     products: DataFrame,
     stores: DataFrame,
     suppliers: DataFrame,
+    check_dates: bool = False,
 ) -> DataFrame:
     """Inner star join from natural keys to surrogate ids.
 
-    Each dimension contributes only its (natural key, id) pair. Adaptive
+    The calendar is keyed by the yyyymmdd date itself and holds every sale
+    date of the rows it was built from, so joining it can never drop a sale
+    row; ``check_dates=True`` keeps it as a semi-join for a calendar that may
+    be partial. Each other dimension contributes only its (natural key, id)
+    pair. Adaptive
     execution picks broadcast or sort-merge per join from measured sizes and
     splits skewed partitions (a house customer can hold a large share of rows).
     """
-    out = sales.join(dates.select("date_id"), "date_id")
+    out = sales.join(dates.select("date_id"), "date_id", "left_semi") if check_dates else sales
     out = out.join(customers.select(F.col("source_customer_id").alias("_customer"), "customer_id"), "_customer")
     out = out.join(sellers.select(F.col("source_seller_id").alias("_seller"), "seller_id"), "_seller")
     out = out.join(products.select(F.col("source_product_id").alias("_product"), "product_id"), "_product")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.sequence import with_sequence_id
+from starloom.operators.sequence import with_running_total, with_sequence_id
 from starloom.sources.feed_schema import FEED_COLUMNS
 
 STAGED_COLUMNS = ("row_id", "source_file", "line_no", "load_seq", *FEED_COLUMNS)
@@ -40,12 +40,32 @@ def read_feed_tables(spark: SparkSession, folder: str) -> FeedTables:
 
 
 def stage_records(records: DataFrame, manifest: DataFrame, batch: str, start: int = 1) -> DataFrame:
-    """Number the records of ``batch``'s listed files from ``start`` by (load_seq, line_no)."""
+    """Number the records of ``batch``'s listed files from ``start`` by (load_seq, line_no).
+
+    When every file's line numbers run 1..n (a record's line_no is its
+    position in the file), a record's row id is its file's offset in load
+    order plus its line number: only the per-file totals (one row per file)
+    are ranked, and records never leave their partitions except to meet that
+    small table. Otherwise records are numbered by a global ordered pass.
+    """
     listed = manifest.where(F.col("batch") == batch).select(
         F.col("file_name").alias("source_file"), "load_seq"
     )
     rows = records.join(listed, "source_file")
-    numbered = with_sequence_id(rows, ["load_seq", "line_no"], "row_id", start=start)
+    per_file = rows.groupBy("source_file", "load_seq").agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.min("line_no").alias("_first_line"),
+        F.max("line_no").alias("_last_line"),
+    )
+    per_file = with_running_total(per_file, ["load_seq"], "_records", "_offset")
+    gaps = per_file.where((F.col("_first_line") != 1) | (F.col("_last_line") != F.col("_records")))
+    if gaps.isEmpty():
+        offsets = per_file.select("source_file", "_offset")
+        numbered = rows.join(offsets, "source_file").withColumn(
+            "row_id", (F.lit(start - 1) + F.col("_offset") + F.col("line_no")).cast("bigint")
+        )
+    else:
+        numbered = with_sequence_id(rows, ["load_seq", "line_no"], "row_id", start=start)
     return numbered.select(*STAGED_COLUMNS)
 
 

@@ -143,6 +143,38 @@ def model_problems(tables: dict[str, DataFrame]) -> DataFrame:
     return unique.unionByName(nulls).unionByName(orphans)
 
 
+def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Fail when a built table breaks a key, NOT NULL or foreign-key constraint; return row counts.
+
+    One aggregation per table counts rows, distinct values of every key and
+    NULLs of every required column, all gathered by one action; foreign keys
+    are anti-joins. The detailed listing of duplicates is computed only when
+    a count disagrees.
+    """
+    summaries = []
+    for name in M.TABLE_ORDER:
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, keys in enumerate(M.UNIQUE_KEYS[name]):
+            aggs.append(F.count_distinct(F.struct(*keys)).alias(f"k{i}"))
+        for c in M.REQUIRED_COLUMNS[name]:
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
+        summary = tables[name].agg(*aggs)
+        summaries.append(summary.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("summary")))
+    gathered = {r["table_name"]: json.loads(r["summary"]) for r in reduce(DataFrame.unionByName, summaries).collect()}
+    problems = []
+    for name in M.TABLE_ORDER:
+        row = gathered[name]
+        for i, keys in enumerate(M.UNIQUE_KEYS[name]):
+            if row[f"k{i}"] != row["rows"]:
+                problems.append(f"{name}: duplicate values of ({', '.join(keys)})")
+        problems += [f"{name}: {k[5:]} has {v} NULLs" for k, v in row.items() if k.startswith("null_") and v]
+    if problems:
+        _raise_if_any(model_problems(tables), "the built model violates its constraints: " + "; ".join(problems))
+        raise LoadRejected("the built model violates its constraints: " + "; ".join(problems))
+    _raise_if_any(check_foreign_keys(tables, M.FOREIGN_KEYS), "the built model has orphan foreign keys")
+    return {name: int(gathered[name]["rows"]) for name in M.TABLE_ORDER}
+
+
 def _raise_if_any(problems: DataFrame, what: str, sample: int = 20) -> None:
     found = problems.limit(sample).collect()
     if found:
@@ -199,8 +231,7 @@ def publish(spark: SparkSession, staged: DataFrame, run_folder: str) -> DataFram
     """
     write_tables(SalesTables(staged).all_tables(), run_folder)
     written = read_tables(spark, run_folder, require_marker=False)
-    _raise_if_any(model_problems(written), "the built model violates its constraints")
-    counts = {r["table_name"]: int(r["row_count"]) for r in table_counts(spark, written).collect()}
+    counts = verify_tables(written)
     write_text_file(spark, posixpath.join(run_folder, MARKER), json.dumps({"tables": counts}, indent=1))
     return table_counts(spark, read_tables(spark, run_folder))
 
