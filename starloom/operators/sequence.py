@@ -11,12 +11,18 @@ that offset plus its position. The result is exactly
 
 Ties in the ordering get consecutive ids in an arbitrary order, so callers
 order by a unique key when ids must be reproducible.
+
+Sampling the range bounds reads the input once more, so the input is kept
+(memory and disk) for the duration of the numbering. That copy is only a
+shortcut: the bounds are fixed once sampled, and a lost block recomputes
+the same rows into the same range partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +30,10 @@ from starloom.runtime import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in its low 33 bits
 
+# Inputs of at most this many rows are numbered in one sorted task instead of
+# range partitions: cheaper in jobs, and still exact and repeatable.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -49,20 +59,29 @@ def with_sequence_id(
     id_col: str,
     start: int = 1,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending).
 
+    The input is counted first; up to ``single_task_rows`` rows are sorted
+    and numbered in one task.
+
     After the stored, range-partitioned pass, only one count per partition
     reaches the driver (as many numbers as partitions, whatever the data
     size); the ids are then a narrow map over the stored rows.
     """
     n = _partitions(df, partitions)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if source.count() <= single_task_rows:
+        one = source.coalesce(1).sortWithinPartitions(*order)
+        return one.withColumn(id_col, (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
     ordered = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
     )
     ordered = materialize(ordered)
+    source.unpersist()
     part = F.shiftright(F.col("_seq_mid"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()
     parts = max([n, *[int(r["p"]) + 1 for r in counts]])
@@ -78,6 +97,7 @@ def with_group_sequence_id(
     order: Sequence[str | Column],
     id_col: str,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add a 1-based rank of each row within its group, ordered by ``order``.
 
@@ -85,7 +105,9 @@ def with_group_sequence_id(
     number is subtracted, so a huge group is spread over many tasks rather than
     sorted in one.
     """
-    numbered = with_sequence_id(df, [*groups, *order], "_grp_seq", partitions=partitions)
+    numbered = with_sequence_id(
+        df, [*groups, *order], "_grp_seq", partitions=partitions, single_task_rows=single_task_rows
+    )
     firsts = numbered.groupBy(*groups).agg(F.min("_grp_seq").alias("_grp_first"))
     return (
         numbered.join(firsts, list(groups))
@@ -100,6 +122,7 @@ def with_running_total(
     value_col: str,
     out_col: str,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly before this one in ``order``.
 
@@ -108,12 +131,19 @@ def with_running_total(
     and a window inside each partition adds the rows before it.
     """
     n = _partitions(df, partitions)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if source.count() <= single_task_rows:
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return source.coalesce(1).withColumn(
+            out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint")
+        )
     ordered = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rt_part", F.spark_partition_id())
     )
     ordered = materialize(ordered)
+    source.unpersist()
     totals = ordered.groupBy("_rt_part").agg(F.sum(value_col).alias("s")).collect()
     parts = max([n, *[int(r["_rt_part"]) + 1 for r in totals]])
     bases = _partition_bases([(int(r["_rt_part"]), int(r["s"] or 0)) for r in totals], parts)

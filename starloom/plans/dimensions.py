@@ -129,9 +129,8 @@ def customer_extra() -> dict:
 
 def build_customers(staged: DataFrame, pet_types: DataFrame, pet_breeds: DataFrame) -> DataFrame:
     spec = M.customer_spec()
-    firsts = first_entity_rows(staged, spec, customer_extra())
-    resolved = attach_customer_lookups(firsts, pet_types, pet_breeds)
-    return with_sequence_id(resolved, [spec.key_col], spec.id_col).select(*M.TABLE_COLUMNS["d_customers"])
+    firsts = with_sequence_id(first_entity_rows(staged, spec, customer_extra()), [spec.key_col], spec.id_col)
+    return attach_customer_lookups(firsts, pet_types, pet_breeds).select(*M.TABLE_COLUMNS["d_customers"])
 
 
 def build_sellers(staged: DataFrame) -> DataFrame:
@@ -155,9 +154,8 @@ def attach_product_lookups(firsts: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def build_products(staged: DataFrame, lookups: DataFrame) -> DataFrame:
     spec = M.product_spec()
-    firsts = first_entity_rows(staged, spec, product_extra())
-    resolved = attach_product_lookups(firsts, lookups)
-    return with_sequence_id(resolved, [spec.key_col], spec.id_col).select(*M.TABLE_COLUMNS["d_products"])
+    firsts = with_sequence_id(first_entity_rows(staged, spec, product_extra()), [spec.key_col], spec.id_col)
+    return attach_product_lookups(firsts, lookups).select(*M.TABLE_COLUMNS["d_products"])
 
 
 # ------------------------------------------------------------ hash-keyed
@@ -180,9 +178,8 @@ def attach_store_city(firsts: DataFrame, countries: DataFrame, cities: DataFrame
 
 
 def build_stores(staged: DataFrame, countries: DataFrame, cities: DataFrame) -> DataFrame:
-    firsts = first_per_key(store_rows(staged), ["store_key"], "row_id")
-    resolved = attach_store_city(firsts, countries, cities)
-    return with_sequence_id(resolved, ["store_key"], "store_id").select(*M.TABLE_COLUMNS["d_stores"])
+    firsts = with_sequence_id(first_per_key(store_rows(staged), ["store_key"], "row_id"), ["store_key"], "store_id")
+    return attach_store_city(firsts, countries, cities).select(*M.TABLE_COLUMNS["d_stores"])
 
 
 def supplier_rows(staged: DataFrame) -> DataFrame:

@@ -70,9 +70,16 @@ def resolve_keys(
     return out.drop("_customer", "_seller", "_product", "_store_key", "_supplier_key")
 
 
-def build_fact(resolved: DataFrame, start: int = 1) -> DataFrame:
-    """Number resolved sale rows by row_id into the fact table."""
-    facts = resolved.withColumnRenamed("row_id", "source_row_id")
-    return with_sequence_id(facts, ["source_row_id"], "sales_fact_id", start=start).select(
-        *M.TABLE_COLUMNS["f_sales"]
-    )
+def number_sales(sales: DataFrame, start: int = 1) -> DataFrame:
+    """Give candidate sale rows their fact ids in row_id order, before the star join.
+
+    Numbering the narrow candidate rows is cheaper than numbering after six
+    joins, and equal to it: every dimension is built from the same rows, so
+    no join drops a candidate (the published fact is checked to have dense ids).
+    """
+    return with_sequence_id(sales, ["row_id"], "sales_fact_id", start=start)
+
+
+def build_fact(resolved: DataFrame) -> DataFrame:
+    """Shape resolved, numbered sale rows into the fact table."""
+    return resolved.withColumnRenamed("row_id", "source_row_id").select(*M.TABLE_COLUMNS["f_sales"])

@@ -128,10 +128,11 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     new_dates = D.build_dates(accepted).join(tables["d_date"].select("date_id"), "date_id", "left_anti")
     out["d_date"] = tables["d_date"].unionByName(new_dates.select(*M.TABLE_COLUMNS["d_date"]))
 
+    numbered = facts.number_sales(facts.sale_rows(accepted), start=max_id(tables["f_sales"], "sales_fact_id") + 1)
     resolved = facts.resolve_keys(
-        facts.sale_rows(accepted), out["d_date"], out["d_customers"], out["d_sellers"],
+        numbered, out["d_date"], out["d_customers"], out["d_sellers"],
         out["d_products"], out["d_stores"], out["d_suppliers"],
     )
-    appended = facts.build_fact(resolved, start=max_id(tables["f_sales"], "sales_fact_id") + 1)
+    appended = facts.build_fact(resolved)
     out["f_sales"] = tables["f_sales"].unionByName(appended)
     return LateLoad(out, appended, rejected.select("row_id", "source_file", "line_no", "reasons"))

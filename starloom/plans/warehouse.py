@@ -88,8 +88,9 @@ class SalesTables:
 
     @cached_property
     def resolved(self) -> DataFrame:
+        """Numbered sale rows with all six dimension ids."""
         return facts.resolve_keys(
-            facts.sale_rows(self.staged), self.dates, self.customers, self.sellers,
+            facts.number_sales(facts.sale_rows(self.staged)), self.dates, self.customers, self.sellers,
             self.products, self.stores, self.suppliers,
         )
 
@@ -143,6 +144,10 @@ def model_problems(tables: dict[str, DataFrame]) -> DataFrame:
     return unique.unionByName(nulls).unionByName(orphans)
 
 
+# Tables whose generated ids run 1..N (the calendar is keyed by its date).
+DENSE_ID_TABLES = tuple(name for name in M.TABLE_ORDER if name != "d_date")
+
+
 def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Fail when a built table breaks a key, NOT NULL or foreign-key constraint; return row counts.
 
@@ -156,6 +161,8 @@ def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
         aggs = [F.count(F.lit(1)).alias("rows")]
         for i, keys in enumerate(M.UNIQUE_KEYS[name]):
             aggs.append(F.count_distinct(F.struct(*keys)).alias(f"k{i}"))
+        if name in DENSE_ID_TABLES:
+            aggs.append(F.max(M.TABLE_COLUMNS[name][0]).alias("max_id"))
         for c in M.REQUIRED_COLUMNS[name]:
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
         summary = tables[name].agg(*aggs)
@@ -168,6 +175,8 @@ def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
             if row[f"k{i}"] != row["rows"]:
                 problems.append(f"{name}: duplicate values of ({', '.join(keys)})")
         problems += [f"{name}: {k[5:]} has {v} NULLs" for k, v in row.items() if k.startswith("null_") and v]
+        if "max_id" in row and (row["max_id"] or 0) != row["rows"]:
+            problems.append(f"{name}: ids do not run 1..{row['rows']}")
     if problems:
         _raise_if_any(model_problems(tables), "the built model violates its constraints: " + "; ".join(problems))
         raise LoadRejected("the built model violates its constraints: " + "; ".join(problems))

@@ -18,35 +18,41 @@ def test_sequence_id_equals_row_number_for_any_partitioning(spark):
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string")
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
     for parts in (1, 3, 7, 16):
-        got = with_sequence_id(df.repartition(parts), ["k"], "id", partitions=parts).collect()
-        assert {r.k: r.id for r in got} == expected
-        assert len(got) == len(keys)
+        for single in (0, 10**6):
+            got = with_sequence_id(df.repartition(parts), ["k"], "id", partitions=parts, single_task_rows=single).collect()
+            assert {r.k: r.id for r in got} == expected
+            assert len(got) == len(keys)
 
 
 def test_sequence_id_start_and_hot_values(spark):
     # A third of the rows share one value of the leading sort column.
     rows = [(0 if i % 3 == 0 else i, i) for i in range(900)]
     df = spark.createDataFrame(rows, "a long, b long")
-    got = with_sequence_id(df, ["a", "b"], "id", start=101, partitions=5).collect()
     expected = {(a, b): i + 101 for i, (a, b) in enumerate(sorted(rows))}
-    assert {(r.a, r.b): r.id for r in got} == expected
+    for single in (0, 10**6):
+        got = with_sequence_id(df, ["a", "b"], "id", start=101, partitions=5, single_task_rows=single).collect()
+        assert {(r.a, r.b): r.id for r in got} == expected
 
 
 def test_group_sequence_id(spark):
     rows = [("x", "b"), ("x", "a"), ("y", "c"), ("x", "c"), ("y", "a")]
     df = spark.createDataFrame(rows, "g string, n string")
-    got = {(r.g, r.n): r.id for r in with_group_sequence_id(df, ["g"], ["n"], "id", partitions=3).collect()}
-    assert got == {("x", "a"): 1, ("x", "b"): 2, ("x", "c"): 3, ("y", "a"): 1, ("y", "c"): 2}
+    for single in (0, 10**6):
+        numbered = with_group_sequence_id(df, ["g"], ["n"], "id", partitions=3, single_task_rows=single)
+        got = {(r.g, r.n): r.id for r in numbered.collect()}
+        assert got == {("x", "a"): 1, ("x", "b"): 2, ("x", "c"): 3, ("y", "a"): 1, ("y", "c"): 2}
 
 
 def test_running_total_matches_prefix_sums(spark):
     rows = [(i, (i * 37) % 11) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "seq long, n long")
-    got = {r.seq: r.before for r in with_running_total(df, ["seq"], "n", "before", partitions=4).collect()}
-    total = 0
-    for seq, n in rows:
-        assert got[seq] == total
-        total += n
+    for single in (0, 10**6):
+        numbered = with_running_total(df, ["seq"], "n", "before", partitions=4, single_task_rows=single)
+        got = {r.seq: r.before for r in numbered.collect()}
+        total = 0
+        for seq, n in rows:
+            assert got[seq] == total
+            total += n
 
 
 def test_first_per_key_takes_whole_earliest_row_with_nulls(spark):
