@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import (
     check_foreign_keys,
-    check_not_null,
     check_unique,
+    column_stats,
     missing_values,
     uncastable_values,
 )
@@ -128,22 +128,6 @@ def feed_problems(records: DataFrame, table_name: str, keep: Sequence[str] = ("s
     return missing.unionByName(bad).select(F.lit(table_name).alias("table_name"), "*")
 
 
-def model_problems(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key, NOT NULL and foreign-key violations of built tables, as (check, table_name, detail, rows)."""
-    unique = check_unique(tables, M.UNIQUE_KEYS).select(
-        F.lit("unique").alias("check"), "table_name",
-        F.concat_ws("=", "key_columns", "key_value").alias("detail"), "rows",
-    )
-    nulls = check_not_null(tables, M.REQUIRED_COLUMNS).select(
-        F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("detail"), "rows"
-    )
-    orphans = check_foreign_keys(tables, M.FOREIGN_KEYS).select(
-        F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
-        F.concat_ws("=", "fk_column", "fk_value").alias("detail"), "rows",
-    )
-    return unique.unionByName(nulls).unionByName(orphans)
-
-
 # Tables whose generated ids run 1..N (the calendar is keyed by its date).
 DENSE_ID_TABLES = tuple(name for name in M.TABLE_ORDER if name != "d_date")
 
@@ -151,37 +135,24 @@ DENSE_ID_TABLES = tuple(name for name in M.TABLE_ORDER if name != "d_date")
 def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Fail when a built table breaks a key, NOT NULL or foreign-key constraint; return row counts.
 
-    One aggregation per table counts rows, distinct values of every key and
-    NULLs of every required column, all gathered by one action; foreign keys
-    are anti-joins. The detailed listing of duplicates is computed only when
-    a count disagrees.
+    Three stacked checks cover all seventeen tables: duplicate keys, column
+    statistics (rows, NULLs of required columns, largest generated id, which
+    must equal the row count) and orphan foreign keys.
     """
-    summaries = []
-    for name in M.TABLE_ORDER:
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, keys in enumerate(M.UNIQUE_KEYS[name]):
-            aggs.append(F.count_distinct(F.struct(*keys)).alias(f"k{i}"))
-        if name in DENSE_ID_TABLES:
-            aggs.append(F.max(M.TABLE_COLUMNS[name][0]).alias("max_id"))
-        for c in M.REQUIRED_COLUMNS[name]:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
-        summary = tables[name].agg(*aggs)
-        summaries.append(summary.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("summary")))
-    gathered = {r["table_name"]: json.loads(r["summary"]) for r in reduce(DataFrame.unionByName, summaries).collect()}
-    problems = []
-    for name in M.TABLE_ORDER:
-        row = gathered[name]
-        for i, keys in enumerate(M.UNIQUE_KEYS[name]):
-            if row[f"k{i}"] != row["rows"]:
-                problems.append(f"{name}: duplicate values of ({', '.join(keys)})")
-        problems += [f"{name}: {k[5:]} has {v} NULLs" for k, v in row.items() if k.startswith("null_") and v]
-        if "max_id" in row and (row["max_id"] or 0) != row["rows"]:
-            problems.append(f"{name}: ids do not run 1..{row['rows']}")
+    ids = {name: M.TABLE_COLUMNS[name][0] for name in DENSE_ID_TABLES}
+    stats = column_stats(tables, M.REQUIRED_COLUMNS, ids).collect()
+    problems, counts = [], {}
+    for r in stats:
+        counts[r["table_name"]] = int(r["rows"])
+        if r["nulls"]:
+            problems.append(f"{r['table_name']}: {r['column_name']} has {r['nulls']} NULLs")
+        if r["table_name"] in ids and (r["max_id"] or 0) != r["rows"]:
+            problems.append(f"{r['table_name']}: ids do not run 1..{r['rows']}")
     if problems:
-        _raise_if_any(model_problems(tables), "the built model violates its constraints: " + "; ".join(problems))
-        raise LoadRejected("the built model violates its constraints: " + "; ".join(problems))
+        raise LoadRejected("the built model violates its constraints: " + "; ".join(sorted(set(problems))))
+    _raise_if_any(check_unique(tables, M.UNIQUE_KEYS), "the built model has duplicate keys")
     _raise_if_any(check_foreign_keys(tables, M.FOREIGN_KEYS), "the built model has orphan foreign keys")
-    return {name: int(gathered[name]["rows"]) for name in M.TABLE_ORDER}
+    return {name: counts.get(name, 0) for name in M.TABLE_ORDER}
 
 
 def _raise_if_any(problems: DataFrame, what: str, sample: int = 20) -> None:
