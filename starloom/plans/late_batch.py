@@ -10,9 +10,13 @@ keys become new fact rows, numbered after the current last fact.
 
 from __future__ import annotations
 
+import json
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import first_per_key
@@ -22,7 +26,10 @@ from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans import sales_model as M
 from starloom.plans.quality import quarantine
-from starloom.runtime import materialize
+from starloom.plans.warehouse import MARKER, new_run_folder, read_marker, read_tables, stage_to_table, table_path, verify_tables
+from starloom.runtime import materialize, write_text_file
+from starloom.sources.csv_feed import stage_csv
+from starloom.sources.tables import write_fact
 
 
 @dataclass
@@ -136,3 +143,51 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     appended = facts.build_fact(resolved)
     out["f_sales"] = tables["f_sales"].unionByName(appended)
     return LateLoad(out, appended, rejected.select("row_id", "source_file", "line_no", "reasons"))
+
+
+def load_late_files(
+    spark: SparkSession,
+    run_folder: str,
+    paths: Sequence[str],
+    load_seq: Sequence[int],
+    output_root: str,
+) -> tuple[str, DataFrame]:
+    """Apply late CSV exports to a published warehouse; returns (new run folder, appended facts).
+
+    Files the warehouse already holds are skipped, so loading the same files
+    again changes nothing. The new run folder holds the updated dimensions,
+    the quarantined records with their reasons, and only the new fact rows;
+    its marker lists the earlier fact parts too. The marker is written last,
+    after every table is written and checked, so dimensions and facts are
+    published together or not at all.
+    """
+    marker = read_marker(spark, run_folder)
+    done = set(marker["loaded_files"])
+    todo = [(p, s) for p, s in zip(paths, load_seq) if p.rstrip("/").rsplit("/", 1)[-1] not in done]
+    tables = read_tables(spark, run_folder)
+    if not todo:
+        return run_folder, tables["f_sales"].limit(0)
+    new_folder = new_run_folder(output_root)
+    late = stage_to_table(
+        stage_csv(spark, [p for p, _ in todo], [s for _, s in todo], start=int(marker["next_row_id"])), new_folder
+    )
+    load = extend_warehouse(tables, late)
+    load.rejected.write.mode("overwrite").parquet(posixpath.join(new_folder, "quarantine"))
+    increment = posixpath.join(new_folder, "tables", "f_sales_increment")
+    write_fact(load.appended, increment)
+    for name in M.TABLE_ORDER:
+        if name != "f_sales":
+            load.tables[name].write.mode("overwrite").parquet(table_path(new_folder, name))
+    written = {name: spark.read.parquet(table_path(new_folder, name)) for name in M.TABLE_ORDER if name != "f_sales"}
+    fact_parts = [*marker["fact_parts"], increment]
+    written["f_sales"] = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*M.TABLE_COLUMNS["f_sales"]) for p in fact_parts])
+    counts = verify_tables({n: df.select(*M.TABLE_COLUMNS[n]) for n, df in written.items()})
+    last_row = late.agg(F.max("row_id")).first()[0]
+    new_marker = {
+        "tables": counts,
+        "next_row_id": int(last_row) + 1 if last_row is not None else int(marker["next_row_id"]),
+        "loaded_files": sorted(done | {p.rstrip("/").rsplit("/", 1)[-1] for p, _ in todo}),
+        "fact_parts": fact_parts,
+    }
+    write_text_file(spark, posixpath.join(new_folder, MARKER), json.dumps(new_marker, indent=1))
+    return new_folder, spark.read.parquet(increment).select(*M.TABLE_COLUMNS["f_sales"])

@@ -182,13 +182,26 @@ def write_tables(tables: dict[str, DataFrame], run_folder: str) -> None:
             df.write.mode("overwrite").parquet(table_path(run_folder, name))
 
 
+def read_marker(spark: SparkSession, run_folder: str) -> dict:
+    """The completion marker of a published run folder."""
+    return json.loads(read_text_file(spark, posixpath.join(run_folder, MARKER)))
+
+
 def read_tables(spark: SparkSession, run_folder: str, require_marker: bool = True) -> dict[str, DataFrame]:
-    """The tables of a run folder; by default only a published one."""
-    if require_marker and not path_exists(spark, posixpath.join(run_folder, MARKER)):
+    """The tables of a run folder; by default only a published one.
+
+    The fact may consist of several parts (one per load); the marker lists them.
+    """
+    published = path_exists(spark, posixpath.join(run_folder, MARKER))
+    if require_marker and not published:
         raise LoadRejected(f"{run_folder} was never published")
+    fact_parts = read_marker(spark, run_folder).get("fact_parts") if published else None
     out = {}
     for name in M.TABLE_ORDER:
-        df = spark.read.parquet(table_path(run_folder, name))
+        if name == "f_sales" and fact_parts:
+            df = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*M.TABLE_COLUMNS[name]) for p in fact_parts])
+        else:
+            df = spark.read.parquet(table_path(run_folder, name))
         out[name] = df.select(*M.TABLE_COLUMNS[name])
     return out
 
@@ -204,7 +217,7 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return reduce(lambda a, b: a.unionByName(b), parts).orderBy("_order").drop("_order")
 
 
-def publish(spark: SparkSession, staged: DataFrame, run_folder: str) -> DataFrame:
+def publish(spark: SparkSession, staged: DataFrame, run_folder: str, loaded_files: Sequence[str] = ()) -> DataFrame:
     """Build, write and check all tables from staged rows, then write the marker.
 
     Returns (table_name, row_count) of the published tables.
@@ -212,13 +225,20 @@ def publish(spark: SparkSession, staged: DataFrame, run_folder: str) -> DataFram
     write_tables(SalesTables(staged).all_tables(), run_folder)
     written = read_tables(spark, run_folder, require_marker=False)
     counts = verify_tables(written)
-    write_text_file(spark, posixpath.join(run_folder, MARKER), json.dumps({"tables": counts}, indent=1))
+    last_row = staged.agg(F.max("row_id")).first()[0] or 0
+    marker = {
+        "tables": counts,
+        "next_row_id": int(last_row) + 1,
+        "loaded_files": sorted(set(loaded_files)),
+        "fact_parts": [table_path(run_folder, "f_sales")],
+    }
+    write_text_file(spark, posixpath.join(run_folder, MARKER), json.dumps(marker, indent=1))
     return table_counts(spark, read_tables(spark, run_folder))
 
 
 def marker_counts(spark: SparkSession, run_folder: str) -> dict[str, int]:
     """Row counts recorded by the completion marker of a published run folder."""
-    return json.loads(read_text_file(spark, posixpath.join(run_folder, MARKER)))["tables"]
+    return read_marker(spark, run_folder)["tables"]
 
 
 def stage_to_table(staged: DataFrame, run_folder: str) -> DataFrame:
@@ -243,5 +263,5 @@ def build_warehouse(
     run_folder = new_run_folder(output_root)
     staged = stage_to_table(stage_csv(spark, paths, load_seq), run_folder)
     _raise_if_any(feed_problems(staged, "staging"), "the feed has records that would abort the load")
-    counts = publish(spark, staged, run_folder)
+    counts = publish(spark, staged, run_folder, [p.rstrip("/").rsplit("/", 1)[-1] for p in paths])
     return run_folder, counts

@@ -72,3 +72,29 @@ def test_bad_record_publishes_nothing(spark, bad):
     for run in runs:
         assert not os.path.exists(f"{folder}/out/{run}/_PUBLISHED.json")
 
+
+
+def test_late_files_extend_a_published_warehouse_once(spark):
+    from starloom.plans.late_batch import load_late_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run, _ = build_warehouse(spark, _feed(f"{folder}/in"), f"{folder}/out")
+    before = read_tables(spark, run)
+    late = write_csv(f"{folder}/late", "late.csv", [
+        sale(id="1", sale_customer_id="99", product_brand="Zed", sale_date="1/2/2024"),
+        sale(id="2", sale_customer_id="7", customer_age="n/a"),  # made-up bad value: quarantined
+        sale(id="3", sale_customer_id="8", store_city="Bergen"),
+    ])
+    run2, appended = load_late_files(spark, run, [late], [100], f"{folder}/out")
+    rows = appended.collect()
+    assert sorted(r.sales_fact_id for r in rows) == [5, 6]
+    after = read_tables(spark, run2)
+    assert after["f_sales"].count() == 6
+    old_customers = {tuple(r) for r in before["d_customers"].collect()}
+    new_customers = {tuple(r) for r in after["d_customers"].collect()}
+    assert old_customers < new_customers
+    assert {r.source_customer_id: r.customer_id for r in after["d_customers"].collect()}[99] == 5
+    brands = {r.brand_name: r.brand_id for r in after["d_brands"].collect()}
+    assert brands["Zed"] == 5
+    run3, again = load_late_files(spark, run2, [late], [100], f"{folder}/out")
+    assert run3 == run2 and again.count() == 0
