@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.merge import max_id
 from starloom.operators.sequence import with_group_sequence_id, with_sequence_id
 from starloom.plans import dimensions as D
 from starloom.plans import facts
@@ -64,19 +63,30 @@ def extend_lookups(existing: DataFrame, accepted: DataFrame) -> DataFrame:
     return existing.unionByName(added)
 
 
-def _append_new(existing: DataFrame, fresh: DataFrame, id_col: str, order: list[str], columns) -> DataFrame:
-    start = max_id(existing, id_col) + 1
-    numbered = with_sequence_id(fresh, order, id_col, start=start)
+def current_max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest generated id of every table with one, gathered in one job."""
+    parts = [
+        tables[name].agg(F.max(M.TABLE_COLUMNS[name][0]).cast("bigint").alias("top")).select(
+            F.lit(name).alias("table_name"), "top"
+        )
+        for name in M.TABLE_ORDER if name != "d_date"
+    ]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["table_name"]: int(r["top"] or 0) for r in rows}
+
+
+def _append_new(existing: DataFrame, fresh: DataFrame, id_col: str, order: list[str], columns, top: int) -> DataFrame:
+    numbered = with_sequence_id(fresh, order, id_col, start=top + 1)
     return existing.unionByName(numbered.select(*columns))
 
 
-def extend_cities(existing: DataFrame, accepted: DataFrame, countries: DataFrame) -> DataFrame:
+def extend_cities(existing: DataFrame, accepted: DataFrame, countries: DataFrame, top: int) -> DataFrame:
     tuples = D.city_tuples(accepted, countries).join(
         existing.select("city_name", "state_province", "country_id"),
         ["city_name", "state_province", "country_id"], "left_anti",
     )
     return _append_new(existing, tuples, "city_id", ["batch", "city_name", "state_province", "country_id"],
-                       M.TABLE_COLUMNS["d_cities"])
+                       M.TABLE_COLUMNS["d_cities"], top)
 
 
 def _new_entity_rows(existing: DataFrame, accepted: DataFrame, spec: M.EntitySpec, extra=None) -> DataFrame:
@@ -92,13 +102,14 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     # filter, and a strict parse of a rejected value would then fail the job.
     accepted = materialize(accepted)
     out = dict(tables)
+    tops = current_max_ids(tables)
 
     lookups = extend_lookups(_lookup_rows(tables), accepted)
     for spec in M.LOOKUPS:
         out[spec.table] = D.lookup_table(lookups, spec)
     countries = out["d_countries"]
 
-    out["d_cities"] = extend_cities(tables["d_cities"], accepted, countries)
+    out["d_cities"] = extend_cities(tables["d_cities"], accepted, countries, tops["d_cities"])
 
     cust = M.customer_spec()
     new_customers = D.attach_customer_lookups(
@@ -106,36 +117,36 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
         out["d_pet_types"], out["d_pet_breeds"],
     )
     out["d_customers"] = _append_new(tables["d_customers"], new_customers, cust.id_col, [cust.key_col],
-                                     M.TABLE_COLUMNS["d_customers"])
+                                     M.TABLE_COLUMNS["d_customers"], tops["d_customers"])
 
     sell = M.seller_spec()
     out["d_sellers"] = _append_new(tables["d_sellers"], _new_entity_rows(tables["d_sellers"], accepted, sell),
-                                   sell.id_col, [sell.key_col], M.TABLE_COLUMNS["d_sellers"])
+                                   sell.id_col, [sell.key_col], M.TABLE_COLUMNS["d_sellers"], tops["d_sellers"])
 
     prod = M.product_spec()
     new_products = D.attach_product_lookups(
         _new_entity_rows(tables["d_products"], accepted, prod, D.product_extra()), lookups
     )
     out["d_products"] = _append_new(tables["d_products"], new_products, prod.id_col, [prod.key_col],
-                                    M.TABLE_COLUMNS["d_products"])
+                                    M.TABLE_COLUMNS["d_products"], tops["d_products"])
 
     store_firsts = first_per_key(D.store_rows(accepted), ["store_key"], "row_id").join(
         tables["d_stores"].select("store_key"), "store_key", "left_anti"
     )
     new_stores = D.attach_store_city(store_firsts, countries, out["d_cities"])
     out["d_stores"] = _append_new(tables["d_stores"], new_stores, "store_id", ["store_key"],
-                                  M.TABLE_COLUMNS["d_stores"])
+                                  M.TABLE_COLUMNS["d_stores"], tops["d_stores"])
 
     supplier_firsts = first_per_key(D.supplier_rows(accepted), ["supplier_key"], "row_id").join(
         tables["d_suppliers"].select("supplier_key"), "supplier_key", "left_anti"
     )
     out["d_suppliers"] = _append_new(tables["d_suppliers"], supplier_firsts, "supplier_id", ["supplier_key"],
-                                     M.TABLE_COLUMNS["d_suppliers"])
+                                     M.TABLE_COLUMNS["d_suppliers"], tops["d_suppliers"])
 
     new_dates = D.build_dates(accepted).join(tables["d_date"].select("date_id"), "date_id", "left_anti")
     out["d_date"] = tables["d_date"].unionByName(new_dates.select(*M.TABLE_COLUMNS["d_date"]))
 
-    numbered = facts.number_sales(facts.sale_rows(accepted), start=max_id(tables["f_sales"], "sales_fact_id") + 1)
+    numbered = facts.number_sales(facts.sale_rows(accepted), start=tops["f_sales"] + 1)
     resolved = facts.resolve_keys(
         numbered, out["d_date"], out["d_customers"], out["d_sellers"],
         out["d_products"], out["d_stores"], out["d_suppliers"],
