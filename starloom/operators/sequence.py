@@ -41,6 +41,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows; stops reading once it has seen more."""
+    return df.limit(rows + 1).count() <= rows
+
+
 def _partition_bases(counts: list[tuple[int, int]], n: int) -> Column:
     """An array literal of each partition's first offset (exclusive prefix sums of its count)."""
     sizes = [0] * n
@@ -60,19 +65,21 @@ def with_sequence_id(
     start: int = 1,
     partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending).
 
-    The input is counted first; up to ``single_task_rows`` rows are sorted
-    and numbered in one task.
+    Inputs of at most ``single_task_rows`` rows are sorted and numbered in one
+    task. ``reuse_input`` keeps the input between the passes of the large
+    path; pass ``False`` when the input is a cheap scan better read twice.
 
     After the stored, range-partitioned pass, only one count per partition
     reaches the driver (as many numbers as partitions, whatever the data
     size); the ids are then a narrow map over the stored rows.
     """
     n = _partitions(df, partitions)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if source.count() <= single_task_rows:
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
+    if _at_most(source, single_task_rows):
         one = source.coalesce(1).sortWithinPartitions(*order)
         return one.withColumn(id_col, (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
     ordered = (
@@ -81,7 +88,8 @@ def with_sequence_id(
         .withColumn("_seq_mid", F.monotonically_increasing_id())
     )
     ordered = materialize(ordered)
-    source.unpersist()
+    if reuse_input:
+        source.unpersist()
     part = F.shiftright(F.col("_seq_mid"), _POSITION_BITS)
     counts = ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()
     parts = max([n, *[int(r["p"]) + 1 for r in counts]])
@@ -123,6 +131,7 @@ def with_running_total(
     out_col: str,
     partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly before this one in ``order``.
 
@@ -131,8 +140,8 @@ def with_running_total(
     and a window inside each partition adds the rows before it.
     """
     n = _partitions(df, partitions)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if source.count() <= single_task_rows:
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
+    if _at_most(source, single_task_rows):
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return source.coalesce(1).withColumn(
             out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint")
@@ -143,7 +152,8 @@ def with_running_total(
         .withColumn("_rt_part", F.spark_partition_id())
     )
     ordered = materialize(ordered)
-    source.unpersist()
+    if reuse_input:
+        source.unpersist()
     totals = ordered.groupBy("_rt_part").agg(F.sum(value_col).alias("s")).collect()
     parts = max([n, *[int(r["_rt_part"]) + 1 for r in totals]])
     bases = _partition_bases([(int(r["_rt_part"]), int(r["s"] or 0)) for r in totals], parts)

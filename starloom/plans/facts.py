@@ -77,7 +77,8 @@ def number_sales(sales: DataFrame, start: int = 1) -> DataFrame:
     joins, and equal to it: every dimension is built from the same rows, so
     no join drops a candidate (the published fact is checked to have dense ids).
     """
-    return with_sequence_id(sales, ["row_id"], "sales_fact_id", start=start)
+    # The candidates are a filtered projection of the staging scan: cheaper to read twice than to keep.
+    return with_sequence_id(sales, ["row_id"], "sales_fact_id", start=start, reuse_input=False)
 
 
 def build_fact(resolved: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def stage_records(records: DataFrame, manifest: DataFrame, batch: str, start: in
             "row_id", (F.lit(start - 1) + F.col("_offset") + F.col("line_no")).cast("bigint")
         )
     else:
-        numbered = with_sequence_id(rows, ["load_seq", "line_no"], "row_id", start=start)
+        numbered = with_sequence_id(rows, ["load_seq", "line_no"], "row_id", start=start, reuse_input=False)
     return numbered.select(*STAGED_COLUMNS)
 
 
