@@ -133,6 +133,11 @@ CHECK_NOT_NULL_SQL = _record_checks_sql(
 )
 
 
+def castable_condition_sql(column: str, kind: str, precision: int, scale: int) -> str:
+    """SQL condition: the column holds a present value that does not parse as its type."""
+    return _castable_condition(column, kind, precision, scale)
+
+
 def _castable_condition(column: str, kind: str, precision: int, scale: int) -> str:
     t = f"trim({column}, ' ')"
     if kind == "int":
