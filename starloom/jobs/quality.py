@@ -209,3 +209,40 @@ def _conflicts_sql() -> str:
 
 
 CONFLICTING_ENTITY_KEYS_SQL = _conflicts_sql()
+
+
+# The model's tables under the reference SQL's relation names.
+_MODEL_RELATIONS = {
+    **{spec.table: f"(SELECT id AS {spec.id_col}, name AS {spec.name_col} FROM lookups WHERE lookup = '{spec.table}')"
+       for spec in M.LOOKUPS},
+    "d_cities": "cities", "d_customers": "customers", "d_sellers": "sellers", "d_products": "products",
+    "d_stores": "stores", "d_suppliers": "suppliers", "d_date": "dates", "f_sales": "fact",
+}
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table, key_sets in M.UNIQUE_KEYS.items():
+        for keys in key_sets:
+            value = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), 'NULL')" for k in keys)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, {value} AS key_value, "
+                f"CAST(count(*) AS BIGINT) AS rows FROM {_MODEL_RELATIONS[table]} t GROUP BY {', '.join(keys)} "
+                f"HAVING count(*) > 1"
+            )
+    return with_model("\nUNION ALL ".join(parts))
+
+
+def _foreign_key_sql() -> str:
+    parts = [
+        f"SELECT '{child}' AS child_table, '{col}' AS fk_column, CAST(c.{col} AS VARCHAR) AS fk_value, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM {_MODEL_RELATIONS[child]} c "
+        f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {pcol} FROM {_MODEL_RELATIONS[parent]} p) "
+        f"GROUP BY c.{col}"
+        for child, col, parent, pcol in M.FOREIGN_KEYS
+    ]
+    return with_model("\nUNION ALL ".join(parts))
+
+
+CHECK_UNIQUE_SQL = _unique_sql()
+CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
