@@ -246,3 +246,14 @@ def _foreign_key_sql() -> str:
 
 CHECK_UNIQUE_SQL = _unique_sql()
 CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
+
+
+def _quarantine_sql() -> str:
+    flags = [f"CASE WHEN {c_sql(c)} IS NULL THEN '{c}' END" for c in M.FACT_REQUIRED_FEED_COLUMNS]
+    flags += [f"CASE WHEN {c} IS NOT NULL AND {c_sql(c)} IS NULL THEN '{c}' END" for c in quality.KEY_COLUMNS]
+    flags += [f"CASE WHEN {_castable_condition(c, k, p, s)} THEN '{c}' END" for c, k, p, s in M.TYPED_FEED_COLUMNS]
+    reasons = f"list_sort(list_distinct(list_filter([{', '.join(flags)}], lambda x: x IS NOT NULL)))"
+    return f"SELECT source_file, line_no, reasons FROM (SELECT source_file, line_no, {reasons} AS reasons FROM feed_late) r WHERE len(reasons) > 0"
+
+
+QUARANTINE_FEED_SQL = _quarantine_sql()
