@@ -18,23 +18,26 @@ from starloom.operators.merge import insert_if_absent as add_absent
 from starloom.operators.reshape import stack_columns as stack
 from starloom.operators.sequence import with_sequence_id
 from starloom.plans import dimensions as D
-from starloom.plans import facts
 from starloom.plans import sales_model as M
-from starloom.plans.staging import read_feed_tables, staged_main
+from starloom.plans.staging import main_records, read_feed_tables, staged_main
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return staged_main(read_feed_tables(spark, folder))
 
 
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return main_records(read_feed_tables(spark, folder))
+
+
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cleaned product colors (exact, case-sensitive)."""
-    return distinct_of(_staged(spark, folder), clean("product_color"), "color_name")
+    return distinct_of(_records(spark, folder), clean("product_color"), "color_name")
 
 
 def distinct_tuples(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct store (city, state or '', country) tuples that feed the city hierarchy."""
-    s = _staged(spark, folder).where(clean("store_city").isNotNull() & clean("store_country").isNotNull())
+    s = _records(spark, folder).where(clean("store_city").isNotNull() & clean("store_country").isNotNull())
     return distinct_rows(s, [
         clean("store_city").alias("city_name"),
         F.coalesce(clean("store_state"), F.lit("")).alias("state_province"),
@@ -58,7 +61,7 @@ def one_row_per_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 64-bit ids for the distinct customer keys, in key order."""
-    keys = _staged(spark, folder).where(~is_blank("sale_customer_id")).select(
+    keys = _records(spark, folder).where(~is_blank("sale_customer_id")).select(
         to_int("sale_customer_id").alias("source_customer_id")
     ).distinct()
     return with_sequence_id(keys, ["source_customer_id"], "customer_id")

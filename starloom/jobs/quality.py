@@ -15,7 +15,7 @@ from starloom.operators.checks import check_unique as unique_keys_over
 from starloom.operators.profile import conflicting_keys, profile_columns, profile_columns_approx
 from starloom.plans import quality
 from starloom.plans import sales_model as M
-from starloom.plans.staging import read_feed_tables, staged_main
+from starloom.plans.staging import main_records, read_feed_tables
 from starloom.sources.feed_schema import FEED_COLUMNS
 
 RECORD_KEYS = ("source_file", "line_no")
@@ -80,12 +80,12 @@ def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_source(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, blank and distinct counts of every staged column."""
-    return profile_columns(staged_main(read_feed_tables(spark, folder)), FEED_COLUMNS)
+    return profile_columns(main_records(read_feed_tables(spark, folder)), FEED_COLUMNS)
 
 
 def profile_source_approx(spark: SparkSession, folder: str) -> DataFrame:
     """As profile_source, with HyperLogLog++ distinct estimates for very large feeds."""
-    return profile_columns_approx(staged_main(read_feed_tables(spark, folder)), FEED_COLUMNS)
+    return profile_columns_approx(main_records(read_feed_tables(spark, folder)), FEED_COLUMNS)
 
 
 CUSTOMER_ATTRS = (
@@ -107,7 +107,7 @@ ENTITY_ATTRS = (
 
 def conflicting_entity_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer, seller and product keys whose staged rows disagree on their cleaned attributes."""
-    staged = staged_main(read_feed_tables(spark, folder))
+    staged = main_records(read_feed_tables(spark, folder))
     entities = [
         (name, staged.where(~is_blank(key)), to_int(key), [clean(c) for c in attrs])
         for name, key, attrs in ENTITY_ATTRS

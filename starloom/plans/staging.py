@@ -69,6 +69,17 @@ def stage_records(records: DataFrame, manifest: DataFrame, batch: str, start: in
     return numbered.select(*STAGED_COLUMNS)
 
 
+def listed_records(records: DataFrame, manifest: DataFrame, batch: str) -> DataFrame:
+    """The records of ``batch``'s listed files, unnumbered (for jobs that never use row ids)."""
+    listed = manifest.where(F.col("batch") == batch).select(F.col("file_name").alias("source_file"))
+    return records.join(listed, "source_file", "left_semi")
+
+
+def main_records(feed: FeedTables) -> DataFrame:
+    """The main delivery's records as staged, without row ids."""
+    return listed_records(feed.rows, feed.files, "main")
+
+
 def staged_main(feed: FeedTables) -> DataFrame:
     """The staged main delivery: row_id 1..N in load order plus lineage and the 50 columns."""
     return stage_records(feed.rows, feed.files, "main")
