@@ -60,7 +60,8 @@ def extend_lookups(existing: DataFrame, accepted: DataFrame) -> DataFrame:
     added = ranked.join(tops, "lookup", "left").select(
         "lookup", (F.coalesce("_top", F.lit(0)) + F.col("_rank")).cast("bigint").alias("id"), "name"
     )
-    return existing.unionByName(added)
+    # Stored once: all lookup tables, the product and customer lookups and the cities read it.
+    return materialize(existing.unionByName(added))
 
 
 def current_max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:

@@ -87,9 +87,3 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)

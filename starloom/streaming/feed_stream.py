@@ -3,15 +3,18 @@
 The file source reads new CSV files with the fixed 50-column text schema and
 remembers, in the checkpoint kept beside the output, which files it has
 handed out. Each micro-batch numbers the records of its files (a file is one
-split, so positions come straight from the scan) and writes them into a
-folder named after the batch id with overwrite: a batch replayed after a
-restart replaces its own earlier attempt, so each file is appended exactly
-once. Files are taken whenever they land, whatever their names or order.
+split, so positions come straight from the scan), writes them into a fresh
+attempt folder, and then appends (batch id, attempt) to a commit log. A
+batch replayed after a restart holds the same files and writes a new
+attempt; readers take exactly one committed attempt per batch id, so each
+file is appended exactly once and nothing is deleted. Files are taken
+whenever they land, whatever their names or order.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.sources.csv_feed import NULL_TOKEN, _file_name
 from starloom.sources.feed_schema import FEED_COLUMNS, FEED_SCHEMA
 
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
 
 def _data_path(output_dir: str) -> str:
     return posixpath.join(output_dir, "data")
 
 
+def _commits_path(output_dir: str) -> str:
+    return posixpath.join(output_dir, "_commits")
+
+
 def number_batch(batch: DataFrame) -> DataFrame:
     """source_file, line_no and the 50 columns for one micro-batch of whole files."""
     scanned = batch.withColumn("_scan_pos", F.monotonically_increasing_id())
@@ -67,9 +76,14 @@ def start_feed_stream(
     stream = reader.csv(landing_dir).select(_file_name().alias("source_file"), *FEED_COLUMNS)
 
     data_path = _data_path(output_dir)
+    commits_path = _commits_path(output_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        number_batch(batch).write.mode("overwrite").parquet(posixpath.join(data_path, f"batch_id={batch_id}"))
+        attempt = uuid.uuid4().hex
+        target = posixpath.join(data_path, f"batch_id={batch_id}", f"attempt={attempt}")
+        number_batch(batch).write.mode("errorifexists").parquet(target)
+        commit = batch.sparkSession.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+        commit.write.mode("append").parquet(commits_path)
 
     writer = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", posixpath.join(output_dir, "_checkpoint")
@@ -82,5 +96,11 @@ def start_feed_stream(
 
 
 def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Everything the stream has appended: source_file, line_no and the 50 columns."""
-    return spark.read.parquet(_data_path(output_dir)).select("source_file", "line_no", *FEED_COLUMNS)
+    """Everything the stream has appended: source_file, line_no and the 50 columns.
+
+    One committed attempt per batch id is read (replays hold the same records).
+    """
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(output_dir))
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(_data_path(output_dir))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").select("source_file", "line_no", *FEED_COLUMNS)

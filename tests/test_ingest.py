@@ -40,7 +40,7 @@ def test_resumed_staging_equals_one_run(spark):
     assert stage_resumable(spark, paths, staging, seqs, files_per_job=1, max_files=2) == 2
     # A stop in the middle of a file: some of its records are on disk without a ledger row.
     partial = stage_csv(spark, [paths[2]], [seqs[2]], start=999).limit(2)
-    partial.write.mode("append").partitionBy("load_seq").parquet(f"{staging}/data")
+    partial.write.partitionBy("load_seq").parquet(f"{staging}/data/attempt=interrupted")
     assert stage_resumable(spark, paths, staging, seqs, files_per_job=2) == 3
     assert stage_resumable(spark, paths, staging, seqs, files_per_job=2) == 0
     assert _rows(read_staging(spark, staging), ["row_id", *FEED_COLUMNS]) == expected
@@ -56,6 +56,10 @@ def test_stream_appends_each_file_once_across_restarts(spark):
             shutil.copy(p, landing)
         start_feed_stream(spark, landing, out, available_now=True, max_files_per_trigger=1).awaitTermination()
     start_feed_stream(spark, landing, out, available_now=True).awaitTermination()
+    # A crash between a batch's data write and its commit leaves an attempt nobody committed.
+    stage_csv(spark, paths[:1]).select("source_file", "line_no", *FEED_COLUMNS).write.parquet(
+        f"{out}/data/batch_id=0/attempt=uncommitted"
+    )
     got = read_stream_output(spark, out)
     staged = stage_csv(spark, paths)
     cols = ["source_file", "line_no", *FEED_COLUMNS]
