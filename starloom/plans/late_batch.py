@@ -184,12 +184,12 @@ def load_late_files(
         stage_csv(spark, [p for p, _ in todo], [s for _, s in todo], start=int(marker["next_row_id"])), new_folder
     )
     load = extend_warehouse(tables, late)
-    load.rejected.write.mode("overwrite").parquet(posixpath.join(new_folder, "quarantine"))
+    load.rejected.write.mode("errorifexists").parquet(posixpath.join(new_folder, "quarantine"))
     increment = posixpath.join(new_folder, "tables", "f_sales_increment")
     write_fact(load.appended, increment)
     for name in M.TABLE_ORDER:
         if name != "f_sales":
-            load.tables[name].write.mode("overwrite").parquet(table_path(new_folder, name))
+            load.tables[name].write.mode("errorifexists").parquet(table_path(new_folder, name))
     written = {name: spark.read.parquet(table_path(new_folder, name)) for name in M.TABLE_ORDER if name != "f_sales"}
     fact_parts = [*marker["fact_parts"], increment]
     written["f_sales"] = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*M.TABLE_COLUMNS["f_sales"]) for p in fact_parts])

@@ -173,13 +173,13 @@ def table_path(run_folder: str, name: str) -> str:
 
 
 def write_tables(tables: dict[str, DataFrame], run_folder: str) -> None:
-    """Write every table into the run folder; the fact gets its filtered-read layout."""
+    """Write every table into a new run folder; the fact gets its filtered-read layout."""
     for name in M.TABLE_ORDER:
         df = tables[name]
         if name == "f_sales":
             write_fact(df, table_path(run_folder, name))
         else:
-            df.write.mode("overwrite").parquet(table_path(run_folder, name))
+            df.write.mode("errorifexists").parquet(table_path(run_folder, name))
 
 
 def read_marker(spark: SparkSession, run_folder: str) -> dict:
@@ -244,7 +244,7 @@ def marker_counts(spark: SparkSession, run_folder: str) -> dict[str, int]:
 def stage_to_table(staged: DataFrame, run_folder: str) -> DataFrame:
     """Write staged rows to the run's staging table and read them back."""
     path = posixpath.join(run_folder, "staging")
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("errorifexists").parquet(path)
     return staged.sparkSession.read.parquet(path)
 
 
