@@ -64,7 +64,7 @@ def with_sequence_id(
     id_col: str,
     start: int = 1,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
     reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending).
@@ -79,7 +79,7 @@ def with_sequence_id(
     """
     n = _partitions(df, partitions)
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
-    if _at_most(source, single_task_rows):
+    if _at_most(source, SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
         one = source.coalesce(1).sortWithinPartitions(*order)
         return one.withColumn(id_col, (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
     ordered = (
@@ -105,7 +105,7 @@ def with_group_sequence_id(
     order: Sequence[str | Column],
     id_col: str,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based rank of each row within its group, ordered by ``order``.
 
@@ -130,7 +130,7 @@ def with_running_total(
     value_col: str,
     out_col: str,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
     reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly before this one in ``order``.
@@ -141,7 +141,7 @@ def with_running_total(
     """
     n = _partitions(df, partitions)
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
-    if _at_most(source, single_task_rows):
+    if _at_most(source, SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return source.coalesce(1).withColumn(
             out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint")

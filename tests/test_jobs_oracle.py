@@ -50,3 +50,22 @@ def test_quarantine_rejects_nothing_in_main_feed(spark, sf001):
 
     _, rejected = quarantine(read_feed_tables(spark, sf001).rows)
     assert rejected.count() == 0
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_range_partitioned_numbering_gives_the_same_model(spark, sf0001, monkeypatch, partitions):
+    """Force every dense-id assignment onto the range-partitioned path; ids must not change."""
+    from starloom.jobs import model
+    from starloom.operators import sequence
+
+    monkeypatch.setattr(sequence, "SINGLE_TASK_ROWS", 0)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        tables = model.sales_tables(spark, sf0001)
+        assert_same_rows(tables.fact, sf0001, model.FACT_SALES_SQL)
+        assert_same_rows(tables.customers, sf0001, model.DIM_CUSTOMERS_SQL)
+        assert_same_rows(tables.cities, sf0001, model.DIM_CITIES_SQL)
+        assert_same_rows(tables.lookup(model.M.BRANDS), sf0001, model.DIM_BRANDS_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
