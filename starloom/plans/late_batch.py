@@ -192,8 +192,14 @@ def load_late_files(
             load.tables[name].write.mode("errorifexists").parquet(table_path(new_folder, name))
     written = {name: spark.read.parquet(table_path(new_folder, name)) for name in M.TABLE_ORDER if name != "f_sales"}
     fact_parts = [*marker["fact_parts"], increment]
-    written["f_sales"] = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*M.TABLE_COLUMNS["f_sales"]) for p in fact_parts])
-    counts = verify_tables({n: df.select(*M.TABLE_COLUMNS[n]) for n, df in written.items()})
+    # The earlier fact parts were verified when published and every dimension only gained
+    # rows, so only the increment is checked: its keys, its references, and that its ids
+    # continue right after the previous last fact.
+    written["f_sales"] = spark.read.parquet(increment)
+    previous_facts = int(marker["tables"]["f_sales"])
+    counts = verify_tables({n: df.select(*M.TABLE_COLUMNS[n]) for n, df in written.items()},
+                           id_offsets={"f_sales": previous_facts})
+    counts["f_sales"] += previous_facts
     last_row = late.agg(F.max("row_id")).first()[0]
     new_marker = {
         "tables": counts,

@@ -132,22 +132,27 @@ def feed_problems(records: DataFrame, table_name: str, keep: Sequence[str] = ("s
 DENSE_ID_TABLES = tuple(name for name in M.TABLE_ORDER if name != "d_date")
 
 
-def verify_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
+def verify_tables(tables: dict[str, DataFrame], id_offsets: dict[str, int] | None = None) -> dict[str, int]:
     """Fail when a built table breaks a key, NOT NULL or foreign-key constraint; return row counts.
 
     Three stacked checks cover all seventeen tables: duplicate keys, column
-    statistics (rows, NULLs of required columns, largest generated id, which
-    must equal the row count) and orphan foreign keys.
+    statistics (rows, NULLs of required columns, smallest and largest
+    generated id, which must run offset+1..offset+rows) and orphan foreign
+    keys. ``id_offsets`` marks tables passed as an increment whose ids
+    continue after an already verified part (offset 0 otherwise).
     """
     ids = {name: M.TABLE_COLUMNS[name][0] for name in DENSE_ID_TABLES}
+    offsets = id_offsets or {}
     stats = column_stats(tables, M.REQUIRED_COLUMNS, ids).collect()
     problems, counts = [], {}
     for r in stats:
-        counts[r["table_name"]] = int(r["rows"])
+        name = r["table_name"]
+        counts[name] = int(r["rows"])
         if r["nulls"]:
-            problems.append(f"{r['table_name']}: {r['column_name']} has {r['nulls']} NULLs")
-        if r["table_name"] in ids and (r["max_id"] or 0) != r["rows"]:
-            problems.append(f"{r['table_name']}: ids do not run 1..{r['rows']}")
+            problems.append(f"{name}: {r['column_name']} has {r['nulls']} NULLs")
+        low = offsets.get(name, 0)
+        if name in ids and r["rows"] and (r["min_id"] != low + 1 or r["max_id"] != low + r["rows"]):
+            problems.append(f"{name}: ids do not run {low + 1}..{low + r['rows']}")
     if problems:
         raise LoadRejected("the built model violates its constraints: " + "; ".join(sorted(set(problems))))
     _raise_if_any(check_unique(tables, M.UNIQUE_KEYS), "the built model has duplicate keys")
