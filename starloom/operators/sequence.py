@@ -55,7 +55,8 @@ def _partition_bases(counts: list[tuple[int, int]], n: int) -> Column:
     for size in sizes:
         bases.append(total)
         total += size
-    return F.array(*[F.lit(b).cast("bigint") for b in bases])
+    # One array literal (parsed once), however many partitions there are.
+    return F.expr("array(" + ", ".join(f"{b}L" for b in bases) + ")")
 
 
 def with_sequence_id(
