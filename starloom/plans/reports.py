@@ -90,3 +90,64 @@ def sales_by_pet_type(t: dict[str, DataFrame]) -> DataFrame:
     joined = per_pair.join(customers, "customer_id").join(products, "product_id")
     out = _resum(joined, "pet_type", "pet_segment", customers=F.count_distinct("customer_id").cast("bigint"))
     return out.select("pet_type", "pet_segment", "revenue", "units", "customers")
+
+
+# How each report attribute is reached from the fact: steps of
+# (dimension, column on the current side, key column in the dimension), then the attribute column.
+ATTRIBUTE_PATHS: dict[str, tuple[tuple[tuple[str, str, str], ...], str]] = {
+    "product_name": ((("d_products", "product_id", "product_id"),), "product_name"),
+    "category_name": ((("d_products", "product_id", "product_id"),
+                       ("d_product_categories", "category_id", "category_id")), "category_name"),
+    "brand_name": ((("d_products", "product_id", "product_id"), ("d_brands", "brand_id", "brand_id")), "brand_name"),
+    "material_name": ((("d_products", "product_id", "product_id"),
+                       ("d_materials", "material_id", "material_id")), "material_name"),
+    "size_label": ((("d_products", "product_id", "product_id"), ("d_sizes", "size_id", "size_id")), "size_label"),
+    "color_name": ((("d_products", "product_id", "product_id"), ("d_colors", "color_id", "color_id")), "color_name"),
+    "pet_segment": ((("d_products", "product_id", "product_id"),
+                     ("d_product_pet_segments", "pet_segment_id", "segment_id")), "segment_name"),
+    "pet_type": ((("d_customers", "customer_id", "customer_id"),
+                  ("d_pet_types", "pet_type_id", "pet_type_id")), "type_name"),
+    "customer_country": ((("d_customers", "customer_id", "customer_id"),), "country_name"),
+    "seller_country": ((("d_sellers", "seller_id", "seller_id"),), "country_name"),
+    "store_name": ((("d_stores", "store_id", "store_id"),), "store_name"),
+    "store_city": ((("d_stores", "store_id", "store_id"), ("d_cities", "city_id", "city_id")), "city_name"),
+    "store_country": ((("d_stores", "store_id", "store_id"), ("d_cities", "city_id", "city_id"),
+                       ("d_countries", "country_id", "country_id")), "country_name"),
+    "supplier_name": ((("d_suppliers", "supplier_id", "supplier_id"),), "name"),
+    "supplier_country": ((("d_suppliers", "supplier_id", "supplier_id"),), "country_name"),
+    "year": ((("d_date", "date_id", "date_id"),), "year"),
+    "quarter": ((("d_date", "date_id", "date_id"),), "quarter"),
+    "month": ((("d_date", "date_id", "date_id"),), "month"),
+    "full_date": ((("d_date", "date_id", "date_id"),), "full_date"),
+}
+
+
+def _attribute_map(t: dict[str, DataFrame], name: str) -> tuple[str, DataFrame]:
+    """(fact column, table of fact column -> attribute) for one report attribute.
+
+    Walks the declared path: each dimension is projected to its key and the
+    column the next step joins on (the attribute itself at the last step).
+    """
+    steps, column = ATTRIBUTE_PATHS[name]
+    links = [step[1] for step in steps[1:]] + [column]
+    first_table, fact_col, first_key = steps[0]
+    current = t[first_table].select(F.col(first_key).alias(fact_col), F.col(links[0]).alias("_value"))
+    for (table, _, key), link in zip(steps[1:], links[1:]):
+        dim = t[table].select(F.col(key).alias("_value"), F.col(link).alias("_next"))
+        current = current.join(dim, "_value", "left").drop("_value").withColumnRenamed("_next", "_value")
+    return fact_col, current.select(fact_col, F.col("_value").alias(name))
+
+
+def rollup(t: dict[str, DataFrame], by: list[str]) -> DataFrame:
+    """Revenue, units and sale count of the fact grouped by any listed report attributes.
+
+    The fact is first aggregated on the foreign keys the attributes need; each
+    attribute then arrives through its declared join path (left joins, so a
+    missing optional link gives NULL), and the result is aggregated again.
+    """
+    maps = [_attribute_map(t, name) for name in by]
+    keys = sorted({fact_col for fact_col, _ in maps})
+    out = _sums(t["f_sales"], *keys)
+    for fact_col, mapping in maps:
+        out = out.join(mapping, fact_col, "left")
+    return _resum(out, *by).select(*by, "revenue", "units", "sales")

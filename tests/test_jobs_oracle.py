@@ -69,3 +69,21 @@ def test_range_partitioned_numbering_gives_the_same_model(spark, sf0001, monkeyp
         assert_same_rows(tables.lookup(model.M.BRANDS), sf0001, model.DIM_BRANDS_SQL)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_generic_rollup_matches_the_fixed_reports(spark, sf0001):
+    from starloom.jobs.model import sales_tables
+    from starloom.plans import reports
+
+    t = sales_tables(spark, sf0001).all_tables()
+    fixed = sorted(map(tuple, reports.star_rollup(t).collect()))
+    generic = sorted(map(tuple, reports.rollup(t, ["category_name", "year"]).collect()))
+    assert generic == fixed
+    by_country = {(r.country_name, r.year, r.month): (r.revenue, r.units)
+                  for r in reports.revenue_by_store_country_month(t).collect()}
+    generic_country = {(r.store_country, r.year, r.month): (r.revenue, r.units)
+                       for r in reports.rollup(t, ["store_country", "year", "month"]).collect()}
+    assert generic_country == by_country
+    pets = {(r.pet_type, r.pet_segment): r.revenue for r in reports.sales_by_pet_type(t).collect()}
+    generic_pets = {(r.pet_type, r.pet_segment): r.revenue for r in reports.rollup(t, ["pet_type", "pet_segment"]).collect()}
+    assert generic_pets == pets
