@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -187,9 +188,11 @@ def load_late_files(
     load.rejected.write.mode("errorifexists").parquet(posixpath.join(new_folder, "quarantine"))
     increment = posixpath.join(new_folder, "tables", "f_sales_increment")
     write_fact(load.appended, increment)
-    for name in M.TABLE_ORDER:
-        if name != "f_sales":
-            load.tables[name].write.mode("errorifexists").parquet(table_path(new_folder, name))
+    def write_dim(name: str) -> None:
+        load.tables[name].write.mode("errorifexists").parquet(table_path(new_folder, name))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write_dim, [name for name in M.TABLE_ORDER if name != "f_sales"]))
     written = {name: spark.read.parquet(table_path(new_folder, name)) for name in M.TABLE_ORDER if name != "f_sales"}
     fact_parts = [*marker["fact_parts"], increment]
     # The earlier fact parts were verified when published and every dimension only gained

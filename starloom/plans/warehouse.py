@@ -19,6 +19,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,7 @@ class SalesTables:
     def resolved(self) -> DataFrame:
         """Numbered sale rows with all six dimension ids."""
         return facts.resolve_keys(
-            facts.number_sales(facts.sale_rows(self.staged)), self.dates, self.customers, self.sellers,
+            self.numbered_sales, self.dates, self.customers, self.sellers,
             self.products, self.stores, self.suppliers,
         )
 
@@ -98,6 +99,25 @@ class SalesTables:
     def fact(self) -> DataFrame:
         return facts.build_fact(self.resolved)
 
+    def prepare(self, parallelism: int = 4) -> SalesTables:
+        """Build the tables that need their own jobs, independent ones concurrently.
+
+        Lookups come first (everything reads them), then cities and every
+        entity dimension and the numbered sale rows, which do not depend on
+        each other, as concurrent Spark jobs.
+        """
+        self.lookups
+        steps = ["cities", "customers", "sellers", "products", "suppliers", "numbered_sales"]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda name: getattr(self, name), steps))
+        self.stores
+        return self
+
+    @cached_property
+    def numbered_sales(self) -> DataFrame:
+        """Sale rows with their fact ids, before the star join."""
+        return facts.number_sales(facts.sale_rows(self.staged))
+
     def table(self, name: str) -> DataFrame:
         for spec in M.LOOKUPS:
             if spec.table == name:
@@ -177,14 +197,19 @@ def table_path(run_folder: str, name: str) -> str:
     return posixpath.join(run_folder, "tables", name)
 
 
-def write_tables(tables: dict[str, DataFrame], run_folder: str) -> None:
-    """Write every table into a new run folder; the fact gets its filtered-read layout."""
-    for name in M.TABLE_ORDER:
-        df = tables[name]
-        if name == "f_sales":
-            write_fact(df, table_path(run_folder, name))
-        else:
-            df.write.mode("errorifexists").parquet(table_path(run_folder, name))
+def write_tables(tables: dict[str, DataFrame], run_folder: str, parallelism: int = 4) -> None:
+    """Write every table into a new run folder; the fact gets its filtered-read layout.
+
+    The dimensions are written by concurrent jobs, the fact after them.
+    """
+    dims = [name for name in M.TABLE_ORDER if name != "f_sales"]
+
+    def write_dim(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(table_path(run_folder, name))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(write_dim, dims))
+    write_fact(tables["f_sales"], table_path(run_folder, "f_sales"))
 
 
 def read_marker(spark: SparkSession, run_folder: str) -> dict:
@@ -227,7 +252,7 @@ def publish(spark: SparkSession, staged: DataFrame, run_folder: str, loaded_file
 
     Returns (table_name, row_count) of the published tables.
     """
-    write_tables(SalesTables(staged).all_tables(), run_folder)
+    write_tables(SalesTables(staged).prepare().all_tables(), run_folder)
     written = read_tables(spark, run_folder, require_marker=False)
     counts = verify_tables(written)
     last_row = staged.agg(F.max("row_id")).first()[0] or 0
