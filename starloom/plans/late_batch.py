@@ -111,26 +111,46 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
         out[spec.table] = D.lookup_table(lookups, spec)
     countries = out["d_countries"]
 
-    out["d_cities"] = extend_cities(tables["d_cities"], accepted, countries, tops["d_cities"])
+    cust, sell, prod = M.customer_spec(), M.seller_spec(), M.product_spec()
 
-    cust = M.customer_spec()
-    new_customers = D.attach_customer_lookups(
-        _new_entity_rows(tables["d_customers"], accepted, cust, D.customer_extra()),
-        out["d_pet_types"], out["d_pet_breeds"],
-    )
-    out["d_customers"] = _append_new(tables["d_customers"], new_customers, cust.id_col, [cust.key_col],
-                                     M.TABLE_COLUMNS["d_customers"], tops["d_customers"])
+    def customers() -> DataFrame:
+        fresh = D.attach_customer_lookups(
+            _new_entity_rows(tables["d_customers"], accepted, cust, D.customer_extra()),
+            out["d_pet_types"], out["d_pet_breeds"],
+        )
+        return _append_new(tables["d_customers"], fresh, cust.id_col, [cust.key_col],
+                           M.TABLE_COLUMNS["d_customers"], tops["d_customers"])
 
-    sell = M.seller_spec()
-    out["d_sellers"] = _append_new(tables["d_sellers"], _new_entity_rows(tables["d_sellers"], accepted, sell),
-                                   sell.id_col, [sell.key_col], M.TABLE_COLUMNS["d_sellers"], tops["d_sellers"])
+    def sellers() -> DataFrame:
+        return _append_new(tables["d_sellers"], _new_entity_rows(tables["d_sellers"], accepted, sell),
+                           sell.id_col, [sell.key_col], M.TABLE_COLUMNS["d_sellers"], tops["d_sellers"])
 
-    prod = M.product_spec()
-    new_products = D.attach_product_lookups(
-        _new_entity_rows(tables["d_products"], accepted, prod, D.product_extra()), lookups
-    )
-    out["d_products"] = _append_new(tables["d_products"], new_products, prod.id_col, [prod.key_col],
-                                    M.TABLE_COLUMNS["d_products"], tops["d_products"])
+    def products() -> DataFrame:
+        fresh = D.attach_product_lookups(_new_entity_rows(tables["d_products"], accepted, prod, D.product_extra()), lookups)
+        return _append_new(tables["d_products"], fresh, prod.id_col, [prod.key_col],
+                           M.TABLE_COLUMNS["d_products"], tops["d_products"])
+
+    def suppliers() -> DataFrame:
+        firsts = first_per_key(D.supplier_rows(accepted), ["supplier_key"], "row_id").join(
+            tables["d_suppliers"].select("supplier_key"), "supplier_key", "left_anti"
+        )
+        return _append_new(tables["d_suppliers"], firsts, "supplier_id", ["supplier_key"],
+                           M.TABLE_COLUMNS["d_suppliers"], tops["d_suppliers"])
+
+    def cities() -> DataFrame:
+        return extend_cities(tables["d_cities"], accepted, countries, tops["d_cities"])
+
+    def numbered() -> DataFrame:
+        return facts.number_sales(facts.sale_rows(accepted), start=tops["f_sales"] + 1)
+
+    # These steps each run their own numbering job and do not depend on each other.
+    steps = {"d_cities": cities, "d_customers": customers, "d_sellers": sellers, "d_products": products,
+             "d_suppliers": suppliers, "numbered": numbered}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = {name: pool.submit(fn) for name, fn in steps.items()}
+        built = {name: future.result() for name, future in done.items()}
+    for name in ("d_cities", "d_customers", "d_sellers", "d_products", "d_suppliers"):
+        out[name] = built[name]
 
     store_firsts = first_per_key(D.store_rows(accepted), ["store_key"], "row_id").join(
         tables["d_stores"].select("store_key"), "store_key", "left_anti"
@@ -139,18 +159,11 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     out["d_stores"] = _append_new(tables["d_stores"], new_stores, "store_id", ["store_key"],
                                   M.TABLE_COLUMNS["d_stores"], tops["d_stores"])
 
-    supplier_firsts = first_per_key(D.supplier_rows(accepted), ["supplier_key"], "row_id").join(
-        tables["d_suppliers"].select("supplier_key"), "supplier_key", "left_anti"
-    )
-    out["d_suppliers"] = _append_new(tables["d_suppliers"], supplier_firsts, "supplier_id", ["supplier_key"],
-                                     M.TABLE_COLUMNS["d_suppliers"], tops["d_suppliers"])
-
     new_dates = D.build_dates(accepted).join(tables["d_date"].select("date_id"), "date_id", "left_anti")
     out["d_date"] = tables["d_date"].unionByName(new_dates.select(*M.TABLE_COLUMNS["d_date"]))
 
-    numbered = facts.number_sales(facts.sale_rows(accepted), start=tops["f_sales"] + 1)
     resolved = facts.resolve_keys(
-        numbered, out["d_date"], out["d_customers"], out["d_sellers"],
+        built["numbered"], out["d_date"], out["d_customers"], out["d_sellers"],
         out["d_products"], out["d_stores"], out["d_suppliers"],
     )
     appended = facts.build_fact(resolved)
