@@ -15,7 +15,7 @@ from starloom.plans.warehouse import SalesTables
 def load_late_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows the late delivery adds to the warehouse built from the main delivery."""
     feed = read_feed_tables(spark, folder)
-    main = SalesTables(staged_main(feed))
+    main = SalesTables(staged_main(feed)).prepare()
     late = stage_records(feed.late, feed.files, "late", start=max_id(main.staged, "row_id") + 1)
     return extend_warehouse(main.all_tables(), late).appended
 

@@ -19,10 +19,15 @@ from starloom.sources.tables import write_fact
 
 
 def sales_tables(spark: SparkSession, folder: str) -> SalesTables:
-    """The warehouse tables of the main delivery in ``folder``."""
+    """The warehouse tables of the main delivery in ``folder``, each built when first needed."""
     return SalesTables(staged_main(read_feed_tables(spark, folder)))
 
 
+def prepared_tables(spark: SparkSession, folder: str) -> SalesTables:
+    """All warehouse tables of the main delivery, independent ones built concurrently."""
+    return sales_tables(spark, folder).prepare()
+
+
 
 
 def _lookup_sql(spec: M.LookupSpec) -> str:
@@ -113,13 +118,13 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact: one row per staged record that resolves all six dimension keys."""
-    return sales_tables(spark, folder).fact
+    return prepared_tables(spark, folder).fact
 
 
 def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact by sale month, clustered by customer, with a product bloom filter; read it back."""
     path = posixpath.join(scratch_path(spark, "fact-layout"), "f_sales")
-    write_fact(sales_tables(spark, folder).fact, path)
+    write_fact(prepared_tables(spark, folder).fact, path)
     return spark.read.parquet(path).select(*M.TABLE_COLUMNS["f_sales"], "sale_month")
 
 

@@ -9,7 +9,7 @@ from starloom.functions.dates import date_key as date_key_of
 from starloom.functions.dates import parse_date
 from starloom.functions.numbers import to_int
 from starloom.functions.text import clean, is_blank
-from starloom.jobs.model import sales_tables
+from starloom.jobs.model import prepared_tables, sales_tables
 from starloom.jobs.sql_fragments import clean as c_sql
 from starloom.jobs.sql_fragments import mdy, store_key_sql, supplier_key_sql, with_model, with_staged
 from starloom.operators.dedupe import distinct_rows, distinct_values as distinct_of, first_per_key_counted
@@ -153,7 +153,7 @@ def join_hash_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """All six dimension ids of each staged sale row that resolves them."""
-    return sales_tables(spark, folder).resolved.select(
+    return prepared_tables(spark, folder).resolved.select(
         "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "supplier_id"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import to_int
 from starloom.functions.text import clean, is_blank
-from starloom.jobs.model import sales_tables
+from starloom.jobs.model import prepared_tables
 from starloom.jobs.sql_fragments import clean as c_sql
 from starloom.jobs.sql_fragments import with_model, with_staged
 from starloom.operators.checks import check_foreign_keys, missing_values, uncastable_values
@@ -46,12 +46,12 @@ def check_castable(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate primary and natural keys over the seventeen built tables."""
-    return unique_keys_over(sales_tables(spark, folder).all_tables(), M.UNIQUE_KEYS)
+    return unique_keys_over(prepared_tables(spark, folder).all_tables(), M.UNIQUE_KEYS)
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan references along the sixteen foreign keys of the built tables."""
-    return check_foreign_keys(sales_tables(spark, folder).all_tables(), M.FOREIGN_KEYS)
+    return check_foreign_keys(prepared_tables(spark, folder).all_tables(), M.FOREIGN_KEYS)
 
 
 def quarantine_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,13 +68,13 @@ def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows, quantities and totals against the loaded sales fact."""
-    t = sales_tables(spark, folder)
+    t = prepared_tables(spark, folder)
     return quality.reconcile(t.staged, t.fact)
 
 
 def dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows that yield no fact row, with the first reason that applies."""
-    t = sales_tables(spark, folder)
+    t = prepared_tables(spark, folder)
     return quality.dropped_sales(t.staged, t.fact)
 
 

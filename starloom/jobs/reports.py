@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.model import sales_tables
+from starloom.jobs.model import prepared_tables
 from starloom.jobs.sql_fragments import with_model
 from starloom.plans import reports
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return sales_tables(spark, folder).all_tables()
+    return prepared_tables(spark, folder).all_tables()
 
 
 def star_rollup(spark: SparkSession, folder: str) -> DataFrame:
