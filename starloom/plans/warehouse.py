@@ -163,7 +163,12 @@ def verify_tables(tables: dict[str, DataFrame], id_offsets: dict[str, int] | Non
     """
     ids = {name: M.TABLE_COLUMNS[name][0] for name in DENSE_ID_TABLES}
     offsets = id_offsets or {}
-    stats = column_stats(tables, M.REQUIRED_COLUMNS, ids).collect()
+    # The three checks are independent jobs; they run concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        stats_job = pool.submit(lambda: column_stats(tables, M.REQUIRED_COLUMNS, ids).collect())
+        dups_job = pool.submit(lambda: check_unique(tables, M.UNIQUE_KEYS).limit(20).collect())
+        orphans_job = pool.submit(lambda: check_foreign_keys(tables, M.FOREIGN_KEYS).limit(20).collect())
+        stats, dups, orphans = stats_job.result(), dups_job.result(), orphans_job.result()
     problems, counts = [], {}
     for r in stats:
         name = r["table_name"]
@@ -173,10 +178,11 @@ def verify_tables(tables: dict[str, DataFrame], id_offsets: dict[str, int] | Non
         low = offsets.get(name, 0)
         if name in ids and r["rows"] and (r["min_id"] != low + 1 or r["max_id"] != low + r["rows"]):
             problems.append(f"{name}: ids do not run {low + 1}..{low + r['rows']}")
+    problems += [f"{r['table_name']}: duplicate ({r['key_columns']}) = {r['key_value']} x{r['rows']}" for r in dups]
+    problems += [f"{r['child_table']}.{r['fk_column']} = {r['fk_value']} has no parent ({r['rows']} rows)"
+                 for r in orphans]
     if problems:
         raise LoadRejected("the built model violates its constraints: " + "; ".join(sorted(set(problems))))
-    _raise_if_any(check_unique(tables, M.UNIQUE_KEYS), "the built model has duplicate keys")
-    _raise_if_any(check_foreign_keys(tables, M.FOREIGN_KEYS), "the built model has orphan foreign keys")
     return {name: counts.get(name, 0) for name in M.TABLE_ORDER}
 
 

@@ -98,3 +98,24 @@ def test_late_files_extend_a_published_warehouse_once(spark):
     assert brands["Zed"] == 5
     run3, again = load_late_files(spark, run2, [late], [100], f"{folder}/out")
     assert run3 == run2 and again.count() == 0
+
+
+def test_verify_rejects_planted_violations(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans.warehouse import SalesTables, verify_tables
+    from starloom.sources.csv_feed import stage_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = SalesTables(stage_csv(spark, _feed(f"{folder}/in"))).prepare().all_tables()
+    counts = verify_tables(tables)
+    assert counts["f_sales"] == 4 and counts["d_brands"] == 4
+    duplicated = dict(tables, f_sales=tables["f_sales"].unionByName(tables["f_sales"].limit(1)))
+    with pytest.raises(LoadRejected, match="duplicate"):
+        verify_tables(duplicated)
+    orphan = dict(tables, f_sales=tables["f_sales"].withColumn("store_id", F.lit(999).cast("bigint")))
+    with pytest.raises(LoadRejected, match="no parent"):
+        verify_tables(orphan)
+    gap = dict(tables, d_sellers=tables["d_sellers"].withColumn("seller_id", F.col("seller_id") * 2))
+    with pytest.raises(LoadRejected):
+        verify_tables(gap)
