@@ -138,18 +138,20 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(chunks[k : k + 1], pa.int32()), pa.array([hashes[a:b].tobytes()])], ["chunk", "hashes"])
 
 
-def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Take out every word in a run of ``width`` words that a document with a lower key has too.
 
     Runs are judged on the input, not on what is left of it. Returns per document
     key, n_words, n_removed and, by ``output``, the remaining ``text`` with its line
     breaks, or the ``sha256`` of the remaining words joined by one blank. Null texts
-    have no words and stay null. A null key counts as the highest; rows with equal
+    have no words and stay null. The columns in ``carry`` come along as the fields of a
+    struct ``carried``. A null key counts as the highest; rows with equal
     keys take nothing from each other. An empty table gives no rows.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), *carried)
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("key", F.length("text")), F.lit(3 * parts)).cast("int")).repartition(parts, "chunk")
 
     def ask_symbols(chunk: pa.Table) -> pa.Table:
@@ -174,9 +176,10 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
         return _ask(chunk["chunk"][0].as_py(), parts, hashes, keys)
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["key", "n_words", "n_removed", output]
+        names = ["key", "n_words", "n_removed", output, *(["carried"] if carry else [])]
         if not chunk.num_rows:
-            return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.string())], names=names)
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), *(chunk.schema.field(x).type for x in names[4:])]
+            return pa.table([pa.array([], kind) for kind in kinds], names=names)
         lower, found = _told(answers), []
         # A run that repeats within the chunk needs no answer: all its documents but the lowest lose it.
         whole = [(words, keys, *windows(words, width), batch) for words, keys, batch in _chunk_words(chunk)]
@@ -196,7 +199,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
             texts = batch["text"].slice(words.row, n)
             if output == "text" and texts.null_count:
                 left = [None if null else x for x, null in zip(left, texts.is_null().to_pylist())]
-            found.append(pa.table([batch["key"].slice(words.row, n), pa.array(words.counts), pa.array(removed), pa.array(left, pa.string())], names=names))
+            own = [batch[x].slice(words.row, n) for x in ("key", *names[4:])]
+            found.append(pa.table([own[0], pa.array(words.counts), pa.array(removed), pa.array(left, pa.string()), *own[1:]], names=names))
         return pa.concat_tables(found)
 
     asked = dealt.groupBy("chunk").applyInArrow(ask_symbols, _ASK)
@@ -205,6 +209,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
     asked = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(ask_runs, _ASK)
     lower = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, answer)
     result = f"key bigint, n_words bigint, n_removed bigint, {output} string"
+    if carry:
+        result += f", carried {dealt.schema['carried'].dataType.simpleString()}"
     return dealt.groupBy("chunk").cogroup(lower.groupBy("chunk")).applyInArrow(cut, result)
 
 
