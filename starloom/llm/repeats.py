@@ -199,8 +199,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
             texts = batch["text"].slice(words.row, n)
             if output == "text" and texts.null_count:
                 left = [None if null else x for x, null in zip(left, texts.is_null().to_pylist())]
-            own = [batch[x].slice(words.row, n) for x in ("key", *names[4:])]
-            found.append(pa.table([own[0], pa.array(words.counts), pa.array(removed), pa.array(left, pa.string()), *own[1:]], names=names))
+            same = [batch[x].slice(words.row, n) for x in ("key", *names[4:])]
+            found.append(pa.table([same[0], pa.array(words.counts), pa.array(removed), pa.array(left, pa.string()), *same[1:]], names=names))
         return pa.concat_tables(found)
 
     asked = dealt.groupBy("chunk").applyInArrow(ask_symbols, _ASK)
