@@ -152,7 +152,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     carried = [F.struct(*carry).alias("carried")] if carry else []
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), *carried)
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("key", F.length("text")), F.lit(3 * parts)).cast("int")).repartition(parts, "chunk")
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("key", F.length("text")), F.lit(parts)).cast("int")).repartition(parts, "chunk")
 
     def ask_symbols(chunk: pa.Table) -> pa.Table:
         found = [np.unique(recompress(words).symbols) for words, _, _ in _chunk_words(chunk)]
