@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from starloom.functions.text import _col, clean
 
 # One- or two-digit month and day, four-digit year, slash separated.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 

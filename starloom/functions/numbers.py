@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from starloom.functions.text import _col, clean
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _fail(kind: str, text: Column) -> Column:

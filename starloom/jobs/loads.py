@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from starloom.jobs.sql_fragments import with_model_and_late
 from starloom.operators.merge import max_id
 from starloom.plans.late_batch import extend_warehouse
 from starloom.plans.staging import read_feed_tables, stage_records, staged_main
@@ -18,9 +17,3 @@ def load_late_batch(spark: SparkSession, folder: str) -> DataFrame:
     main = SalesTables(staged_main(feed)).prepare()
     late = stage_records(feed.late, feed.files, "late", start=max_id(main.staged, "row_id") + 1)
     return extend_warehouse(main.all_tables(), late).appended
-
-
-
-
-# Reference SQL (DuckDB over the feed tables): the main model, then the late delivery applied to it.
-LOAD_LATE_BATCH_SQL = with_model_and_late("SELECT * FROM appended")

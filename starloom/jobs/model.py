@@ -10,7 +10,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.sql_fragments import with_model
 from starloom.plans import sales_model as M
 from starloom.plans.staging import read_feed_tables, staged_main
 from starloom.plans.warehouse import SalesTables
@@ -28,14 +27,6 @@ def prepared_tables(spark: SparkSession, folder: str) -> SalesTables:
     return sales_tables(spark, folder).prepare()
 
 
-
-
-def _lookup_sql(spec: M.LookupSpec) -> str:
-    return with_model(
-        f"SELECT id AS {spec.id_col}, name AS {spec.name_col} FROM lookups WHERE lookup = '{spec.table}'"
-    )
-
-
 def dim_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Countries from all four country columns; ids in binary name order, no default member."""
     return sales_tables(spark, folder).lookup(M.COUNTRIES)
@@ -126,24 +117,3 @@ def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     path = posixpath.join(scratch_path(spark, "fact-layout"), "f_sales")
     write_fact(prepared_tables(spark, folder).fact, path)
     return spark.read.parquet(path).select(*M.TABLE_COLUMNS["f_sales"], "sale_month")
-
-
-# Reference SQL for the model tables (DuckDB over feed_files and feed_rows).
-DIM_COUNTRIES_SQL = _lookup_sql(M.COUNTRIES)
-DIM_PET_TYPES_SQL = _lookup_sql(M.PET_TYPES)
-DIM_PET_BREEDS_SQL = _lookup_sql(M.PET_BREEDS)
-DIM_PRODUCT_CATEGORIES_SQL = _lookup_sql(M.CATEGORIES)
-DIM_BRANDS_SQL = _lookup_sql(M.BRANDS)
-DIM_MATERIALS_SQL = _lookup_sql(M.MATERIALS)
-DIM_SIZES_SQL = _lookup_sql(M.SIZES)
-DIM_COLORS_SQL = _lookup_sql(M.COLORS)
-DIM_PET_SEGMENTS_SQL = _lookup_sql(M.SEGMENTS)
-DIM_CITIES_SQL = with_model("SELECT * FROM cities")
-DIM_CUSTOMERS_SQL = with_model("SELECT * FROM customers")
-DIM_SELLERS_SQL = with_model("SELECT * FROM sellers")
-DIM_PRODUCTS_SQL = with_model("SELECT * FROM products")
-DIM_STORES_SQL = with_model("SELECT * FROM stores")
-DIM_SUPPLIERS_SQL = with_model("SELECT * FROM suppliers")
-DIM_DATE_SQL = with_model("SELECT * FROM dates")
-FACT_SALES_SQL = with_model("SELECT * FROM fact")
-FACT_LAYOUT_SQL = with_model("SELECT *, CAST(date_id // 100 AS INTEGER) AS sale_month FROM fact")

@@ -11,7 +11,7 @@ from starloom.functions.numbers import to_int
 from starloom.functions.text import clean, is_blank
 from starloom.jobs.model import prepared_tables, sales_tables
 from starloom.jobs.sql_fragments import clean as c_sql
-from starloom.jobs.sql_fragments import mdy, store_key_sql, supplier_key_sql, with_model, with_staged
+from starloom.jobs.sql_fragments import mdy, store_key_sql, supplier_key_sql, with_staged
 from starloom.operators.dedupe import distinct_rows, distinct_values as distinct_of, first_per_key_counted
 from starloom.operators.lookups import lookup
 from starloom.operators.merge import insert_if_absent as add_absent
@@ -199,50 +199,3 @@ STACK_COLUMNS_SQL = with_staged(
         for role in ("customer", "seller", "store", "supplier")
     )
 )
-LOOKUP_REQUIRED_SQL = with_model(
-    f"SELECT s.row_id, c.id AS country_id FROM staged s "
-    f"JOIN lookups c ON c.lookup = 'd_countries' AND c.name = {c_sql('s.store_country')}"
-)
-LOOKUP_OPTIONAL_SQL = with_model(
-    f"SELECT s.row_id, pt.id AS pet_type_id, pb.id AS pet_breed_id FROM staged s "
-    f"LEFT JOIN lookups pt ON pt.lookup = 'd_pet_types' AND pt.name = {c_sql('s.customer_pet_type')} "
-    f"LEFT JOIN lookups pb ON pb.lookup = 'd_pet_breeds' AND pb.name = {c_sql('s.customer_pet_breed')} "
-    f"WHERE {c_sql('s.sale_customer_id')} IS NOT NULL"
-)
-LOOKUP_DEFAULT_MEMBER_SQL = with_model(
-    "SELECT s.row_id, "
-    + ", ".join(f"{a}.id AS {id_col}" for a, (_, _, id_col) in zip("abcdef", M.PRODUCT_LOOKUPS))
-    + " FROM staged s "
-    + " ".join(
-        f"JOIN lookups {a} ON {a}.lookup = '{spec.table}' AND {a}.name = coalesce({c_sql('s.' + col)}, 'Unknown')"
-        for a, (spec, col, _) in zip("abcdef", M.PRODUCT_LOOKUPS)
-    )
-    + f" WHERE {c_sql('s.sale_product_id')} IS NOT NULL"
-)
-LOOKUP_HIERARCHY_SQL = with_model(
-    f"SELECT s.row_id, ci.city_id FROM staged s "
-    f"LEFT JOIN lookups co ON co.lookup = 'd_countries' AND co.name = {c_sql('s.store_country')} "
-    f"LEFT JOIN cities ci ON ci.country_id = co.id AND ci.city_name = {c_sql('s.store_city')} "
-    f"AND ci.state_province = coalesce({c_sql('s.store_state')}, '')"
-)
-JOIN_TYPED_KEY_SQL = with_model(
-    f"SELECT s.row_id, d.date_id, c.customer_id FROM staged s "
-    f"JOIN dates d ON d.full_date = {mdy('s.sale_date')} "
-    f"JOIN customers c ON c.source_customer_id = CAST(trim(s.sale_customer_id, ' ') AS INTEGER) "
-    f"WHERE {c_sql('s.sale_date')} IS NOT NULL"
-)
-JOIN_HASH_KEY_SQL = with_model(
-    "SELECT s.row_id, st.store_id, su.supplier_id FROM staged s "
-    "JOIN stores st ON st.store_key = " + store_key_sql("s.")
-    + " JOIN suppliers su ON su.supplier_key = " + supplier_key_sql("s.")
-)
-RESOLVE_FACT_KEYS_SQL = with_model(
-    "SELECT source_row_id AS row_id, date_id, customer_id, seller_id, product_id, store_id, supplier_id FROM fact"
-)
-INSERT_IF_ABSENT_SQL = with_model(
-    f"""SELECT id AS brand_id, name AS brand_name FROM lookups WHERE lookup = 'd_brands'
-UNION ALL
-SELECT (SELECT max(id) FROM lookups WHERE lookup = 'd_brands') + CAST(row_number() OVER (ORDER BY n) AS BIGINT), n
-FROM (SELECT DISTINCT {c_sql('product_brand')} AS n FROM feed_late WHERE {c_sql('product_brand')} IS NOT NULL
-      EXCEPT SELECT name FROM lookups WHERE lookup = 'd_brands') x"""
-)

@@ -9,7 +9,7 @@ from starloom.functions.numbers import to_int
 from starloom.functions.text import clean, is_blank
 from starloom.jobs.model import prepared_tables
 from starloom.jobs.sql_fragments import clean as c_sql
-from starloom.jobs.sql_fragments import with_model, with_staged
+from starloom.jobs.sql_fragments import with_staged
 from starloom.operators.checks import check_foreign_keys, missing_values, uncastable_values
 from starloom.operators.checks import check_unique as unique_keys_over
 from starloom.operators.profile import conflicting_keys, profile_columns, profile_columns_approx
@@ -162,19 +162,6 @@ SELECT coalesce(f.file_name, a.source_file) AS file_name, f.batch, CAST(f.declar
   CASE WHEN f.file_name IS NULL THEN 'unlisted' WHEN f.declared_rows IS NULL THEN 'undeclared'
        WHEN f.declared_rows = coalesce(a.n, 0) THEN 'ok' ELSE 'mismatch' END AS status
 FROM feed_files f FULL OUTER JOIN actual a ON a.source_file = f.file_name"""
-RECONCILE_LOAD_SQL = with_model("""SELECT CAST((SELECT count(*) FROM staged) AS BIGINT) AS staged_rows,
-  CAST((SELECT count(*) FROM fact) AS BIGINT) AS fact_rows,
-  CAST((SELECT count(*) FROM staged) - (SELECT count(*) FROM fact) AS BIGINT) AS dropped_rows,
-  CAST((SELECT sum(CAST(trim(sale_quantity, ' ') AS INTEGER)) FROM staged) AS BIGINT) AS staged_quantity,
-  CAST((SELECT sum(quantity) FROM fact) AS BIGINT) AS fact_quantity,
-  CAST((SELECT sum(CAST(trim(sale_total_price, ' ') AS DECIMAL(14,2))) FROM staged) AS DECIMAL(24,2)) AS staged_total,
-  CAST((SELECT sum(total_price) FROM fact) AS DECIMAL(24,2)) AS fact_total,
-  CAST((SELECT sum(CAST(trim(sale_total_price, ' ') AS DECIMAL(14,2))) FROM staged)
-       - (SELECT sum(total_price) FROM fact) AS DECIMAL(25,2)) AS dropped_total""")
-DROPPED_SALES_SQL = with_model(f"""SELECT s.row_id, s.source_file, s.line_no,
-  CASE WHEN {c_sql('s.sale_date')} IS NULL THEN 'no_sale_date' WHEN s.sale_customer_id IS NULL THEN 'no_customer'
-       WHEN s.sale_seller_id IS NULL THEN 'no_seller' WHEN s.sale_product_id IS NULL THEN 'no_product' END AS reason
-FROM staged s WHERE s.row_id NOT IN (SELECT source_row_id FROM fact)""")
 
 
 def _profile_sql(distinct_name: str) -> str:
@@ -211,43 +198,6 @@ def _conflicts_sql() -> str:
 CONFLICTING_ENTITY_KEYS_SQL = _conflicts_sql()
 
 
-# The model's tables under the reference SQL's relation names.
-_MODEL_RELATIONS = {
-    **{spec.table: f"(SELECT id AS {spec.id_col}, name AS {spec.name_col} FROM lookups WHERE lookup = '{spec.table}')"
-       for spec in M.LOOKUPS},
-    "d_cities": "cities", "d_customers": "customers", "d_sellers": "sellers", "d_products": "products",
-    "d_stores": "stores", "d_suppliers": "suppliers", "d_date": "dates", "f_sales": "fact",
-}
-
-
-def _unique_sql() -> str:
-    parts = []
-    for table, key_sets in M.UNIQUE_KEYS.items():
-        for keys in key_sets:
-            value = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), 'NULL')" for k in keys)
-            parts.append(
-                f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, {value} AS key_value, "
-                f"CAST(count(*) AS BIGINT) AS rows FROM {_MODEL_RELATIONS[table]} t GROUP BY {', '.join(keys)} "
-                f"HAVING count(*) > 1"
-            )
-    return with_model("\nUNION ALL ".join(parts))
-
-
-def _foreign_key_sql() -> str:
-    parts = [
-        f"SELECT '{child}' AS child_table, '{col}' AS fk_column, CAST(c.{col} AS VARCHAR) AS fk_value, "
-        f"CAST(count(*) AS BIGINT) AS rows FROM {_MODEL_RELATIONS[child]} c "
-        f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {pcol} FROM {_MODEL_RELATIONS[parent]} p) "
-        f"GROUP BY c.{col}"
-        for child, col, parent, pcol in M.FOREIGN_KEYS
-    ]
-    return with_model("\nUNION ALL ".join(parts))
-
-
-CHECK_UNIQUE_SQL = _unique_sql()
-CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
-
-
 def _quarantine_sql() -> str:
     flags = [f"CASE WHEN {c_sql(c)} IS NULL THEN '{c}' END" for c in M.FACT_REQUIRED_FEED_COLUMNS]
     flags += [f"CASE WHEN {c} IS NOT NULL AND {c_sql(c)} IS NULL THEN '{c}' END" for c in quality.KEY_COLUMNS]

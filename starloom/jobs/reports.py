@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.model import prepared_tables
-from starloom.jobs.sql_fragments import with_model
 from starloom.plans import reports
 
 
@@ -31,36 +30,3 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_pet_type(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by customer pet type and product pet segment."""
     return reports.sales_by_pet_type(_tables(spark, folder))
-
-
-# Reference SQL (DuckDB over feed_files and feed_rows).
-STAR_ROLLUP_SQL = with_model("""SELECT pc.name AS category_name, d.year, CAST(sum(f.total_price) AS DECIMAL(24,2)) AS revenue,
-  CAST(sum(f.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS sales
-FROM fact f JOIN products p ON p.product_id = f.product_id
-JOIN lookups pc ON pc.lookup = 'd_product_categories' AND pc.id = p.category_id
-JOIN dates d ON d.date_id = f.date_id
-GROUP BY 1, 2""")
-REVENUE_BY_STORE_COUNTRY_MONTH_SQL = with_model("""SELECT co.name AS country_name, d.year, d.month,
-  CAST(sum(f.total_price) AS DECIMAL(24,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
-  CAST(count(DISTINCT f.store_id) AS BIGINT) AS stores
-FROM fact f JOIN stores s ON s.store_id = f.store_id
-LEFT JOIN cities ci ON ci.city_id = s.city_id
-LEFT JOIN lookups co ON co.lookup = 'd_countries' AND co.id = ci.country_id
-JOIN dates d ON d.date_id = f.date_id
-GROUP BY 1, 2, 3""")
-TOP_PRODUCTS_PER_CATEGORY_SQL = with_model("""SELECT category_name, CAST(rnk AS INTEGER) AS rank, source_product_id, product_name, revenue, units
-FROM (SELECT pc.name AS category_name, p.source_product_id, p.product_name,
-        CAST(sum(f.total_price) AS DECIMAL(24,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
-        row_number() OVER (PARTITION BY pc.name ORDER BY sum(f.total_price) DESC, p.source_product_id) AS rnk
-      FROM fact f JOIN products p ON p.product_id = f.product_id
-      JOIN lookups pc ON pc.lookup = 'd_product_categories' AND pc.id = p.category_id
-      GROUP BY pc.name, p.source_product_id, p.product_name) x
-WHERE rnk <= 10""")
-SALES_BY_PET_TYPE_SQL = with_model("""SELECT pt.name AS pet_type, sg.name AS pet_segment,
-  CAST(sum(f.total_price) AS DECIMAL(24,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
-  CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customers
-FROM fact f JOIN customers c ON c.customer_id = f.customer_id
-LEFT JOIN lookups pt ON pt.lookup = 'd_pet_types' AND pt.id = c.pet_type_id
-JOIN products p ON p.product_id = f.product_id
-JOIN lookups sg ON sg.lookup = 'd_product_pet_segments' AND sg.id = p.pet_segment_id
-GROUP BY 1, 2""")

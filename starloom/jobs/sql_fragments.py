@@ -17,41 +17,7 @@ def clean(c: str) -> str:
     return f"nullif(trim({c}, ' '), '')"
 
 
-# All nine lookups in one relation (lookup, name, id); 'Unknown' is id 1 where seeded.
-LOOKUPS_CTE = (
-    "lk_values AS (\n"
-    + "\n  UNION ALL ".join(
-        [f"SELECT 'd_countries' AS lookup, {clean(c)} AS name FROM staged"
-         for c in ("customer_country", "seller_country", "store_country", "supplier_country")]
-        + [f"SELECT '{t}', {clean(c)} FROM staged" for t, c in (
-            ("d_pet_types", "customer_pet_type"), ("d_pet_breeds", "customer_pet_breed"),
-            ("d_product_categories", "product_category"), ("d_brands", "product_brand"),
-            ("d_materials", "product_material"), ("d_sizes", "product_size"),
-            ("d_colors", "product_color"), ("d_product_pet_segments", "pet_category"))]
-        + [f"SELECT '{t}', 'Unknown'" for t in (
-            "d_product_categories", "d_brands", "d_materials", "d_sizes", "d_colors",
-            "d_product_pet_segments")]
-    )
-    + "\n),\nlookups AS (\n"
-    "  SELECT lookup, name, CAST(row_number() OVER (PARTITION BY lookup ORDER BY\n"
-    "    (lookup NOT IN ('d_countries', 'd_pet_types', 'd_pet_breeds') AND name = 'Unknown') DESC, name) AS BIGINT) AS id\n"
-    "  FROM (SELECT DISTINCT lookup, name FROM lk_values WHERE name IS NOT NULL) v\n"
-    ")"
-)
 
-CITIES_CTE = f"""city_src AS (
-  SELECT {clean('store_city')} AS city_name, coalesce({clean('store_state')}, '') AS state_province,
-         {clean('store_country')} AS cn, 1 AS batch FROM staged
-  UNION ALL
-  SELECT {clean('supplier_city')}, '', {clean('supplier_country')}, 2 FROM staged
-),
-cities AS (
-  SELECT CAST(row_number() OVER (ORDER BY min(s.batch), s.city_name, s.state_province, c.id) AS BIGINT) AS city_id,
-         s.city_name, s.state_province, c.id AS country_id
-  FROM city_src s JOIN lookups c ON c.lookup = 'd_countries' AND c.name = s.cn
-  WHERE s.city_name IS NOT NULL
-  GROUP BY s.city_name, s.state_province, c.id
-)"""
 
 def store_key_text_sql(prefix: str = "") -> str:
     """SQL for the store key text; NULL name or location is skipped, other parts count NULL as ''."""
@@ -82,264 +48,16 @@ def mdy(c: str) -> str:
     return f"CAST(strptime(trim({c}, ' '), '%m/%d/%Y') AS DATE)"
 
 
-CUSTOMERS_CTE = f"""customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS customer_id, CAST(k AS INTEGER) AS source_customer_id,
-    {clean('customer_first_name')} AS first_name, {clean('customer_last_name')} AS last_name,
-    CAST({clean('customer_age')} AS INTEGER) AS age, {clean('customer_email')} AS email,
-    {clean('customer_postal_code')} AS postal_code, {clean('customer_pet_name')} AS pet_name,
-    {clean('customer_country')} AS country_name, pt.id AS pet_type_id, pb.id AS pet_breed_id
-  FROM (SELECT CAST(trim(sale_customer_id, ' ') AS INTEGER) AS k, * FROM staged
-        WHERE {clean('sale_customer_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_customer_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-  LEFT JOIN lookups pt ON pt.lookup = 'd_pet_types' AND pt.name = {clean('f.customer_pet_type')}
-  LEFT JOIN lookups pb ON pb.lookup = 'd_pet_breeds' AND pb.name = {clean('f.customer_pet_breed')}
-)"""
-
-SELLERS_CTE = f"""sellers AS (
-  SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS seller_id, CAST(k AS INTEGER) AS source_seller_id,
-    {clean('seller_first_name')} AS first_name, {clean('seller_last_name')} AS last_name,
-    {clean('seller_email')} AS email, {clean('seller_postal_code')} AS postal_code,
-    {clean('seller_country')} AS country_name
-  FROM (SELECT CAST(trim(sale_seller_id, ' ') AS INTEGER) AS k, * FROM staged
-        WHERE {clean('sale_seller_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_seller_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-)"""
-
 
-def _product_lookup_join(alias: str, table: str, col: str) -> str:
-    return (f"JOIN lookups {alias} ON {alias}.lookup = '{table}' "
-            f"AND {alias}.name = coalesce({clean('f.' + col)}, 'Unknown')")
 
 
-PRODUCTS_CTE = f"""products AS (
-  SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS product_id, CAST(k AS INTEGER) AS source_product_id,
-    coalesce({clean('product_name')}, 'Unknown product') AS product_name,
-    {clean('product_description')} AS description,
-    CAST({clean('product_weight')} AS DECIMAL(10,3)) AS weight_kg,
-    CAST({clean('product_rating')} AS DECIMAL(4,2)) AS rating,
-    CAST({clean('product_reviews')} AS INTEGER) AS reviews_count,
-    CASE WHEN trim(product_release_date, ' ') <> '' THEN {mdy('product_release_date')} END AS release_date,
-    CASE WHEN trim(product_expiry_date, ' ') <> '' THEN {mdy('product_expiry_date')} END AS expiry_date,
-    pc.id AS category_id, br.id AS brand_id, ma.id AS material_id, sz.id AS size_id,
-    co.id AS color_id, sg.id AS pet_segment_id
-  FROM (SELECT CAST(trim(sale_product_id, ' ') AS INTEGER) AS k, * FROM staged
-        WHERE {clean('sale_product_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_product_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-  {_product_lookup_join('pc', 'd_product_categories', 'product_category')}
-  {_product_lookup_join('br', 'd_brands', 'product_brand')}
-  {_product_lookup_join('ma', 'd_materials', 'product_material')}
-  {_product_lookup_join('sz', 'd_sizes', 'product_size')}
-  {_product_lookup_join('co', 'd_colors', 'product_color')}
-  {_product_lookup_join('sg', 'd_product_pet_segments', 'pet_category')}
-)"""
 
-STORES_CTE = f"""stores AS (
-  SELECT CAST(row_number() OVER (ORDER BY f.store_key) AS BIGINT) AS store_id, f.store_key,
-    coalesce({clean('f.store_name')}, '(unknown store)') AS store_name,
-    {clean('f.store_location')} AS location_line, {clean('f.store_phone')} AS phone,
-    {clean('f.store_email')} AS email, ci.city_id
-  FROM (SELECT {store_key_sql()} AS store_key, * FROM staged
-        QUALIFY row_number() OVER (PARTITION BY {store_key_sql()} ORDER BY row_id) = 1) f
-  LEFT JOIN lookups co ON co.lookup = 'd_countries' AND co.name = {clean('f.store_country')}
-  LEFT JOIN cities ci ON ci.country_id = co.id AND ci.city_name = {clean('f.store_city')}
-       AND ci.state_province = coalesce({clean('f.store_state')}, '')
-)"""
-
-SUPPLIERS_CTE = f"""suppliers AS (
-  SELECT CAST(row_number() OVER (ORDER BY f.supplier_key) AS BIGINT) AS supplier_id, f.supplier_key,
-    coalesce({clean('supplier_name')}, '(unnamed supplier)') AS name,
-    {clean('supplier_contact')} AS contact, {clean('supplier_email')} AS email,
-    {clean('supplier_phone')} AS phone, {clean('supplier_address')} AS address_line,
-    {clean('supplier_city')} AS city_name, {clean('supplier_country')} AS country_name
-  FROM (SELECT {supplier_key_sql()} AS supplier_key, * FROM staged
-        QUALIFY row_number() OVER (PARTITION BY {supplier_key_sql()} ORDER BY row_id) = 1) f
-)"""
-
-DATES_CTE = f"""dates AS (
-  SELECT DISTINCT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date,
-    CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
-    CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day_of_month
-  FROM (SELECT {mdy('sale_date')} AS d FROM staged WHERE {clean('sale_date')} IS NOT NULL) x
-)"""
 
-FACT_CTE = f"""fact AS (
-  SELECT CAST(row_number() OVER (ORDER BY m.row_id) AS BIGINT) AS sales_fact_id, dd.date_id, c.customer_id,
-    s.seller_id, p.product_id, st.store_id, su.supplier_id,
-    CAST(trim(m.sale_quantity, ' ') AS INTEGER) AS quantity,
-    CAST(trim(m.sale_total_price, ' ') AS DECIMAL(14,2)) AS total_price,
-    CAST({clean('m.product_price')} AS DECIMAL(14,2)) AS unit_price,
-    CAST(m.row_id AS BIGINT) AS source_row_id
-  FROM staged m
-  JOIN dates dd ON dd.full_date = {mdy('m.sale_date')}
-  JOIN customers c ON c.source_customer_id = CAST(trim(m.sale_customer_id, ' ') AS INTEGER)
-  JOIN sellers s ON s.source_seller_id = CAST(trim(m.sale_seller_id, ' ') AS INTEGER)
-  JOIN products p ON p.source_product_id = CAST(trim(m.sale_product_id, ' ') AS INTEGER)
-  JOIN stores st ON st.store_key = {store_key_sql('m.')}
-  JOIN suppliers su ON su.supplier_key = {supplier_key_sql('m.')}
-  WHERE {clean('m.sale_date')} IS NOT NULL
-)"""
 
-MODEL_CTES = ",\n".join([STAGED_CTE, LOOKUPS_CTE, CITIES_CTE, CUSTOMERS_CTE, SELLERS_CTE, PRODUCTS_CTE,
-                         STORES_CTE, SUPPLIERS_CTE, DATES_CTE, FACT_CTE])
 
 
-def with_model(select: str) -> str:
-    """Reference SQL over the whole model: all CTEs, then ``select``."""
-    return f"WITH {MODEL_CTES}\n{select}"
 
 
 def with_staged(select: str) -> str:
     """Reference SQL over the staged rows only."""
     return f"WITH {STAGED_CTE}\n{select}"
-
-
-def _late_reject_sql() -> str:
-    """SQL condition: a late record that would abort a load (missing measure, blank key, bad value)."""
-    from starloom.jobs.quality import castable_condition_sql
-    from starloom.plans import sales_model as M
-
-    parts = [f"{clean(c)} IS NULL" for c in M.FACT_REQUIRED_FEED_COLUMNS]
-    parts += [f"({c} IS NOT NULL AND {clean(c)} IS NULL)" for c in ("sale_customer_id", "sale_seller_id", "sale_product_id")]
-    parts += [f"({castable_condition_sql(c, k, p, s)})" for c, k, p, s in M.TYPED_FEED_COLUMNS]
-    return " OR ".join(parts)
-
-
-def late_ctes() -> str:
-    """The late delivery applied to the model CTEs: accepted rows, extended dimensions, appended facts."""
-    lookup_sources = (
-        [("d_countries", c) for c in ("customer_country", "seller_country", "store_country", "supplier_country")]
-        + [("d_pet_types", "customer_pet_type"), ("d_pet_breeds", "customer_pet_breed"),
-           ("d_product_categories", "product_category"), ("d_brands", "product_brand"),
-           ("d_materials", "product_material"), ("d_sizes", "product_size"), ("d_colors", "product_color"),
-           ("d_product_pet_segments", "pet_category")]
-    )
-    late_values = "\n  UNION ALL ".join(f"SELECT '{t}' AS lookup, {clean(c)} AS name FROM accepted" for t, c in lookup_sources)
-
-    def product_join(alias, table, col):
-        return (f"JOIN lookups2 {alias} ON {alias}.lookup = '{table}' "
-                f"AND {alias}.name = coalesce({clean('f.' + col)}, 'Unknown')")
-
-    return f"""late AS (
-  SELECT (SELECT max(row_id) FROM staged) + row_number() OVER (ORDER BY f.load_seq, r.line_no) AS row_id, r.*
-  FROM feed_late r JOIN feed_files f ON f.file_name = r.source_file WHERE f.batch = 'late'
-),
-accepted AS (SELECT * FROM late WHERE NOT ({_late_reject_sql()})),
-late_values AS (
-  {late_values}
-),
-lookups2 AS (
-  SELECT lookup, name, id FROM lookups
-  UNION ALL
-  SELECT v.lookup, v.name, coalesce(t.top, 0) + row_number() OVER (PARTITION BY v.lookup ORDER BY v.name)
-  FROM (SELECT DISTINCT lookup, name FROM late_values WHERE name IS NOT NULL
-        EXCEPT SELECT lookup, name FROM lookups) v
-  LEFT JOIN (SELECT lookup, max(id) AS top FROM lookups GROUP BY lookup) t ON t.lookup = v.lookup
-),
-late_city_src AS (
-  SELECT {clean('store_city')} AS city_name, coalesce({clean('store_state')}, '') AS state_province,
-         {clean('store_country')} AS cn, 1 AS batch FROM accepted
-  UNION ALL
-  SELECT {clean('supplier_city')}, '', {clean('supplier_country')}, 2 FROM accepted
-),
-cities2 AS (
-  SELECT * FROM cities
-  UNION ALL
-  SELECT (SELECT max(city_id) FROM cities) + row_number() OVER (ORDER BY batch, city_name, state_province, country_id),
-         city_name, state_province, country_id
-  FROM (SELECT min(s.batch) AS batch, s.city_name, s.state_province, c.id AS country_id
-        FROM late_city_src s JOIN lookups2 c ON c.lookup = 'd_countries' AND c.name = s.cn
-        WHERE s.city_name IS NOT NULL GROUP BY s.city_name, s.state_province, c.id) n
-  WHERE NOT EXISTS (SELECT 1 FROM cities x WHERE x.city_name = n.city_name AND x.state_province = n.state_province
-                    AND x.country_id = n.country_id)
-),
-customers2 AS (
-  SELECT * FROM customers
-  UNION ALL
-  SELECT (SELECT max(customer_id) FROM customers) + row_number() OVER (ORDER BY k), CAST(k AS INTEGER),
-    {clean('customer_first_name')}, {clean('customer_last_name')}, CAST({clean('customer_age')} AS INTEGER),
-    {clean('customer_email')}, {clean('customer_postal_code')}, {clean('customer_pet_name')},
-    {clean('customer_country')}, pt.id, pb.id
-  FROM (SELECT CAST(trim(sale_customer_id, ' ') AS INTEGER) AS k, * FROM accepted
-        WHERE {clean('sale_customer_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_customer_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-  LEFT JOIN lookups2 pt ON pt.lookup = 'd_pet_types' AND pt.name = {clean('f.customer_pet_type')}
-  LEFT JOIN lookups2 pb ON pb.lookup = 'd_pet_breeds' AND pb.name = {clean('f.customer_pet_breed')}
-  WHERE k NOT IN (SELECT source_customer_id FROM customers)
-),
-sellers2 AS (
-  SELECT * FROM sellers
-  UNION ALL
-  SELECT (SELECT max(seller_id) FROM sellers) + row_number() OVER (ORDER BY k), CAST(k AS INTEGER),
-    {clean('seller_first_name')}, {clean('seller_last_name')}, {clean('seller_email')},
-    {clean('seller_postal_code')}, {clean('seller_country')}
-  FROM (SELECT CAST(trim(sale_seller_id, ' ') AS INTEGER) AS k, * FROM accepted
-        WHERE {clean('sale_seller_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_seller_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-  WHERE k NOT IN (SELECT source_seller_id FROM sellers)
-),
-products2 AS (
-  SELECT * FROM products
-  UNION ALL
-  SELECT (SELECT max(product_id) FROM products) + row_number() OVER (ORDER BY k), CAST(k AS INTEGER),
-    coalesce({clean('product_name')}, 'Unknown product'), {clean('product_description')},
-    CAST({clean('product_weight')} AS DECIMAL(10,3)), CAST({clean('product_rating')} AS DECIMAL(4,2)),
-    CAST({clean('product_reviews')} AS INTEGER),
-    CASE WHEN trim(product_release_date, ' ') <> '' THEN {mdy('product_release_date')} END,
-    CASE WHEN trim(product_expiry_date, ' ') <> '' THEN {mdy('product_expiry_date')} END,
-    pc.id, br.id, ma.id, sz.id, co.id, sg.id
-  FROM (SELECT CAST(trim(sale_product_id, ' ') AS INTEGER) AS k, * FROM accepted
-        WHERE {clean('sale_product_id')} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY CAST(trim(sale_product_id, ' ') AS INTEGER) ORDER BY row_id) = 1) f
-  {product_join('pc', 'd_product_categories', 'product_category')}
-  {product_join('br', 'd_brands', 'product_brand')}
-  {product_join('ma', 'd_materials', 'product_material')}
-  {product_join('sz', 'd_sizes', 'product_size')}
-  {product_join('co', 'd_colors', 'product_color')}
-  {product_join('sg', 'd_product_pet_segments', 'pet_category')}
-  WHERE k NOT IN (SELECT source_product_id FROM products)
-),
-stores2 AS (
-  SELECT * FROM stores
-  UNION ALL
-  SELECT (SELECT max(store_id) FROM stores) + row_number() OVER (ORDER BY f.store_key), f.store_key,
-    coalesce({clean('f.store_name')}, '(unknown store)'), {clean('f.store_location')}, {clean('f.store_phone')},
-    {clean('f.store_email')}, ci.city_id
-  FROM (SELECT {store_key_sql()} AS store_key, * FROM accepted
-        QUALIFY row_number() OVER (PARTITION BY {store_key_sql()} ORDER BY row_id) = 1) f
-  LEFT JOIN lookups2 co ON co.lookup = 'd_countries' AND co.name = {clean('f.store_country')}
-  LEFT JOIN cities2 ci ON ci.country_id = co.id AND ci.city_name = {clean('f.store_city')}
-       AND ci.state_province = coalesce({clean('f.store_state')}, '')
-  WHERE f.store_key NOT IN (SELECT store_key FROM stores)
-),
-suppliers2 AS (
-  SELECT * FROM suppliers
-  UNION ALL
-  SELECT (SELECT max(supplier_id) FROM suppliers) + row_number() OVER (ORDER BY f.supplier_key), f.supplier_key,
-    coalesce({clean('supplier_name')}, '(unnamed supplier)'), {clean('supplier_contact')},
-    {clean('supplier_email')}, {clean('supplier_phone')}, {clean('supplier_address')},
-    {clean('supplier_city')}, {clean('supplier_country')}
-  FROM (SELECT {supplier_key_sql()} AS supplier_key, * FROM accepted
-        QUALIFY row_number() OVER (PARTITION BY {supplier_key_sql()} ORDER BY row_id) = 1) f
-  WHERE f.supplier_key NOT IN (SELECT supplier_key FROM suppliers)
-),
-appended AS (
-  SELECT CAST((SELECT max(sales_fact_id) FROM fact) + row_number() OVER (ORDER BY m.row_id) AS BIGINT) AS sales_fact_id,
-    CAST(strftime({mdy('m.sale_date')}, '%Y%m%d') AS INTEGER) AS date_id, c.customer_id, s.seller_id, p.product_id,
-    st.store_id, su.supplier_id,
-    CAST(trim(m.sale_quantity, ' ') AS INTEGER) AS quantity,
-    CAST(trim(m.sale_total_price, ' ') AS DECIMAL(14,2)) AS total_price,
-    CAST({clean('m.product_price')} AS DECIMAL(14,2)) AS unit_price,
-    CAST(m.row_id AS BIGINT) AS source_row_id
-  FROM accepted m
-  JOIN customers2 c ON c.source_customer_id = CAST(trim(m.sale_customer_id, ' ') AS INTEGER)
-  JOIN sellers2 s ON s.source_seller_id = CAST(trim(m.sale_seller_id, ' ') AS INTEGER)
-  JOIN products2 p ON p.source_product_id = CAST(trim(m.sale_product_id, ' ') AS INTEGER)
-  JOIN stores2 st ON st.store_key = {store_key_sql('m.')}
-  JOIN suppliers2 su ON su.supplier_key = {supplier_key_sql('m.')}
-  WHERE {clean('m.sale_date')} IS NOT NULL
-)"""
-
-
-def with_model_and_late(select: str) -> str:
-    """Reference SQL over the model and the late delivery applied to it."""
-    return f"WITH {MODEL_CTES},\n{late_ctes()}\n{select}"

@@ -30,10 +30,6 @@ from starloom.runtime import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in its low 33 bits
 
-# Inputs of at most this many rows are numbered in one sorted task instead of
-# range partitions: cheaper in jobs, and still exact and repeatable.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -41,11 +37,6 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops reading once it has seen more."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def _partition_bases(counts: list[tuple[int, int]], n: int) -> Column:
     """An array literal of each partition's first offset (exclusive prefix sums of its count)."""
     sizes = [0] * n
@@ -65,14 +56,12 @@ def with_sequence_id(
     id_col: str,
     start: int = 1,
     partitions: int | None = None,
-    single_task_rows: int | None = None,
     reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based rank of the row in ``order`` (ascending).
 
-    Inputs of at most ``single_task_rows`` rows are sorted and numbered in one
-    task. ``reuse_input`` keeps the input between the passes of the large
-    path; pass ``False`` when the input is a cheap scan better read twice.
+    ``reuse_input`` keeps the input between the two passes; pass ``False`` when it
+    is a cheap scan better read twice.
 
     After the stored, range-partitioned pass, only one count per partition
     reaches the driver (as many numbers as partitions, whatever the data
@@ -80,9 +69,6 @@ def with_sequence_id(
     """
     n = _partitions(df, partitions)
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
-    if _at_most(source, SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
-        one = source.coalesce(1).sortWithinPartitions(*order)
-        return one.withColumn(id_col, (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
     ordered = (
         source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -106,7 +92,6 @@ def with_group_sequence_id(
     order: Sequence[str | Column],
     id_col: str,
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add a 1-based rank of each row within its group, ordered by ``order``.
 
@@ -114,9 +99,7 @@ def with_group_sequence_id(
     number is subtracted, so a huge group is spread over many tasks rather than
     sorted in one.
     """
-    numbered = with_sequence_id(
-        df, [*groups, *order], "_grp_seq", partitions=partitions, single_task_rows=single_task_rows
-    )
+    numbered = with_sequence_id(df, [*groups, *order], "_grp_seq", partitions=partitions)
     firsts = numbered.groupBy(*groups).agg(F.min("_grp_seq").alias("_grp_first"))
     return (
         numbered.join(firsts, list(groups))
@@ -131,7 +114,6 @@ def with_running_total(
     value_col: str,
     out_col: str,
     partitions: int | None = None,
-    single_task_rows: int | None = None,
     reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly before this one in ``order``.
@@ -142,11 +124,6 @@ def with_running_total(
     """
     n = _partitions(df, partitions)
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if reuse_input else df
-    if _at_most(source, SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return source.coalesce(1).withColumn(
-            out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint")
-        )
     ordered = (
         source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

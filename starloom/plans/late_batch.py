@@ -27,7 +27,7 @@ from starloom.plans import facts
 from starloom.plans import sales_model as M
 from starloom.plans.quality import quarantine
 from starloom.plans.warehouse import MARKER, new_run_folder, read_marker, read_tables, stage_to_table, table_path, verify_tables
-from starloom.runtime import materialize, write_text_file
+from starloom.runtime import file_uris, materialize, write_text_file
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.tables import write_fact
 
@@ -189,7 +189,8 @@ def load_late_files(
     """
     marker = read_marker(spark, run_folder)
     done = set(marker["loaded_files"])
-    todo = [(p, s) for p, s in zip(paths, load_seq) if p.rstrip("/").rsplit("/", 1)[-1] not in done]
+    uris = file_uris(spark, paths)
+    todo = [(p, s) for p, s, uri in zip(paths, load_seq, uris) if uri not in done]
     tables = read_tables(spark, run_folder)
     if not todo:
         return run_folder, tables["f_sales"].limit(0)
@@ -220,7 +221,7 @@ def load_late_files(
     new_marker = {
         "tables": counts,
         "next_row_id": int(last_row) + 1 if last_row is not None else int(marker["next_row_id"]),
-        "loaded_files": sorted(done | {p.rstrip("/").rsplit("/", 1)[-1] for p, _ in todo}),
+        "loaded_files": sorted(done.union(uris)),
         "fact_parts": fact_parts,
     }
     write_text_file(spark, posixpath.join(new_folder, MARKER), json.dumps(new_marker, indent=1))

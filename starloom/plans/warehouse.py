@@ -35,7 +35,7 @@ from starloom.operators.checks import (
 from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans import sales_model as M
-from starloom.runtime import path_exists, read_text_file, write_text_file
+from starloom.runtime import file_uris, path_exists, read_text_file, write_text_file
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.tables import write_fact
 
@@ -299,5 +299,5 @@ def build_warehouse(
     run_folder = new_run_folder(output_root)
     staged = stage_to_table(stage_csv(spark, paths, load_seq), run_folder)
     _raise_if_any(feed_problems(staged, "staging"), "the feed has records that would abort the load")
-    counts = publish(spark, staged, run_folder, [p.rstrip("/").rsplit("/", 1)[-1] for p in paths])
+    counts = publish(spark, staged, run_folder, file_uris(spark, paths))
     return run_folder, counts

@@ -10,7 +10,9 @@ intermediate differently from the one already used.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +61,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside a folder (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+def file_uris(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Each file's full address, which tells files of one name apart.
+
+    Scans report the same in ``_metadata.file_path``, but for the number of slashes
+    after ``file:``, which is one here.
+    """
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        found.append(re.sub("^file:/+", "file:/", fs.makeQualified(p).toUri().toString()))
+    return found
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:

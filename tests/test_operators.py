@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starloom.operators.checks import check_foreign_keys, duplicate_keys, missing_values, uncastable_values
+from starloom.operators.checks import check_foreign_keys, check_unique, missing_values, uncastable_values
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.merge import insert_if_absent
 from starloom.operators.profile import conflicting_keys, profile_columns, profile_columns_approx
@@ -18,10 +18,9 @@ def test_sequence_id_equals_row_number_for_any_partitioning(spark):
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string")
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
     for parts in (1, 3, 7, 16):
-        for single in (0, 10**6):
-            got = with_sequence_id(df.repartition(parts), ["k"], "id", partitions=parts, single_task_rows=single).collect()
-            assert {r.k: r.id for r in got} == expected
-            assert len(got) == len(keys)
+        got = with_sequence_id(df.repartition(parts), ["k"], "id", partitions=parts).collect()
+        assert {r.k: r.id for r in got} == expected
+        assert len(got) == len(keys)
 
 
 def test_sequence_id_start_and_hot_values(spark):
@@ -29,30 +28,27 @@ def test_sequence_id_start_and_hot_values(spark):
     rows = [(0 if i % 3 == 0 else i, i) for i in range(900)]
     df = spark.createDataFrame(rows, "a long, b long")
     expected = {(a, b): i + 101 for i, (a, b) in enumerate(sorted(rows))}
-    for single in (0, 10**6):
-        got = with_sequence_id(df, ["a", "b"], "id", start=101, partitions=5, single_task_rows=single).collect()
-        assert {(r.a, r.b): r.id for r in got} == expected
+    got = with_sequence_id(df, ["a", "b"], "id", start=101, partitions=5).collect()
+    assert {(r.a, r.b): r.id for r in got} == expected
 
 
 def test_group_sequence_id(spark):
     rows = [("x", "b"), ("x", "a"), ("y", "c"), ("x", "c"), ("y", "a")]
     df = spark.createDataFrame(rows, "g string, n string")
-    for single in (0, 10**6):
-        numbered = with_group_sequence_id(df, ["g"], ["n"], "id", partitions=3, single_task_rows=single)
-        got = {(r.g, r.n): r.id for r in numbered.collect()}
-        assert got == {("x", "a"): 1, ("x", "b"): 2, ("x", "c"): 3, ("y", "a"): 1, ("y", "c"): 2}
+    numbered = with_group_sequence_id(df, ["g"], ["n"], "id", partitions=3)
+    got = {(r.g, r.n): r.id for r in numbered.collect()}
+    assert got == {("x", "a"): 1, ("x", "b"): 2, ("x", "c"): 3, ("y", "a"): 1, ("y", "c"): 2}
 
 
 def test_running_total_matches_prefix_sums(spark):
     rows = [(i, (i * 37) % 11) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "seq long, n long")
-    for single in (0, 10**6):
-        numbered = with_running_total(df, ["seq"], "n", "before", partitions=4, single_task_rows=single)
-        got = {r.seq: r.before for r in numbered.collect()}
-        total = 0
-        for seq, n in rows:
-            assert got[seq] == total
-            total += n
+    numbered = with_running_total(df, ["seq"], "n", "before", partitions=4)
+    got = {r.seq: r.before for r in numbered.collect()}
+    total = 0
+    for seq, n in rows:
+        assert got[seq] == total
+        total += n
 
 
 def test_first_per_key_takes_whole_earliest_row_with_nulls(spark):
@@ -83,7 +79,7 @@ def test_checks_find_planted_violations(spark):
     tables = {"parent": parent, "child": child}
     orphans = check_foreign_keys(tables, [("child", "pid", "parent", "id")]).collect()
     assert [(r.fk_value, r.rows) for r in orphans] == [("9", 2)]
-    dups = duplicate_keys("child", child, ["cid"]).collect()
+    dups = check_unique(tables, {"child": [["cid"]]}).collect()
     assert [(r.key_value, r.rows) for r in dups] == [("3", 2)]
     records = spark.createDataFrame(
         [("f", 1, "3", " 1.5 "), ("f", 2, None, "x"), ("f", 3, "  ", "2,5")], "source_file string, line_no long, q string, t string"
@@ -108,3 +104,10 @@ def test_conflicting_keys_treat_null_as_equal(spark):
     df = spark.createDataFrame(rows, "k int, x string, y string")
     got = conflicting_keys([("thing", df, F.col("k"), [F.col("x"), F.col("y")])]).collect()
     assert [(r.entity, r.source_id, r.rows, r.variants) for r in got] == [("thing", 2, 2, 2)]
+
+
+def test_unique_keys_tell_parts_apart(spark):
+    # Made-up rows whose parts read alike once joined by a bar.
+    cities = spark.createDataFrame([("A|B", "C"), ("A", "B|C"), ("D", None), ("D", None)], "name string, state string")
+    found = check_unique({"cities": cities}, {"cities": [["name", "state"]]}).collect()
+    assert [(r.key_value, r.rows) for r in found] == [("D|NULL", 2)]
