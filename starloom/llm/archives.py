@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -51,7 +52,9 @@ def open_archive(path: str, mode: str = "r") -> BinaryIO:
     """A file on any shared file system for reading ("r") or writing ("w"), gzipped if its name ends in .gz."""
     files, inner = shared_folder(path)
     stream = files.open_input_stream(inner, compression=None) if mode == "r" else files.open_output_stream(inner, compression=None)
-    return gzip.GzipFile(fileobj=stream, mode=mode + "b", compresslevel=1, mtime=0) if path.endswith(".gz") else stream
+    if path.endswith(".gz"):
+        return gzip.GzipFile(fileobj=stream, mode=mode + "b", compresslevel=1, mtime=0)
+    return io.BufferedReader(stream) if mode == "r" else stream
 
 
 def _line(file: BinaryIO) -> bytes:
