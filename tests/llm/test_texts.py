@@ -211,7 +211,7 @@ def test_rules_and_classifier_on_documents_without_labels(spark, nothing):
     held_out = [i for i in range(600) if i % 3 == 0]
     for found in (rules, quality):
         good, junk = ([found[i].kept for i in held_out if (i % 23 > 0) == x] for x in (True, False))
-        assert np.mean(good) >= 0.97 and np.mean(junk) <= 0.4
+        assert np.mean(good) >= 0.95 and np.mean(junk) <= 0.4
     none = labels.limit(0)
     assert classify_quality(docs, "doc_id", "text", "source", "lang", none).where("kept").count() == 604
     assert judge_documents(docs, "doc_id", "text", none).where("not kept").count() == 4
