@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import SpanHashes, split_words, text_buffers, pieces, windows, Words
+from starloom.llm.words import SpanHashes, Words, pieces, split_words, text_buffers, windows
 
 # Common short notices, by SPDX identifier.
 NOTICES = [

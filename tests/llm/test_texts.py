@@ -28,7 +28,10 @@ def _documents():
     """Made-up texts: copies, edits, shared passages, odd spaces, runs, nulls, one very long one, a hot source."""
     chance = random.Random(3)
     words = [f"w{i}" for i in range(400)] + ["É", "no break", "a,b", "!!"]
-    prose = lambda n: [chance.choice(words) for _ in range(n)]
+
+    def prose(n):
+        return [chance.choice(words) for _ in range(n)]
+
     passage, texts = prose(40), []
     for i in range(40):
         texts.append(" ".join(prose(chance.randrange(1, 120)) + (passage if i % 3 == 0 else [])))
