@@ -1,19 +1,65 @@
-"""Incremental load jobs."""
+"""Incremental load jobs: the main delivery is published, then the late one on top of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.merge import max_id
-from starloom.plans.late_batch import extend_warehouse
+from starloom.plans import sales_model as M
+from starloom.plans.late_batch import added_members, load_late_records
 from starloom.plans.staging import read_feed_tables, stage_records, staged_main
-from starloom.plans.warehouse import SalesTables
+from starloom.plans.warehouse import current_run, new_run_folder, publish, read_marker, read_tables, stage_to_table
+from starloom.runtime import scratch_path
+
+
+def publish_main(spark: SparkSession, folder: str, root: str) -> None:
+    """Publish the main delivery as the first version of the warehouse in ``root``."""
+    run = new_run_folder(root)
+    publish(spark, stage_to_table(staged_main(read_feed_tables(spark, folder)), run), run, ["feed_rows"])
+
+
+def publish_late(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Add the late delivery to the warehouse in ``root``, unless it is there; returns the facts added."""
+    feed, run = read_feed_tables(spark, folder), current_run(spark, root)
+    if "feed_late" in read_marker(spark, run)["loaded_files"]:
+        return read_tables(spark, run)["f_sales"].limit(0)
+    return load_late_records(
+        spark, run, lambda start: stage_records(feed.late, feed.files, "late", start=start), ["feed_late"], root
+    )[1]
+
+
+def table_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several tables as (table_name, id, values), with the other columns as text."""
+    return reduce(DataFrame.unionByName, [
+        df.select(
+            F.lit(name).alias("table_name"), F.col(M.TABLE_COLUMNS[name][0]).cast("bigint").alias("id"),
+            F.array(*[F.col(c).cast("string") for c in M.TABLE_COLUMNS[name][1:]]).alias("values"),
+        )
+        for name, df in tables.items()
+    ])
 
 
 def load_late_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows the late delivery adds to the warehouse built from the main delivery."""
-    feed = read_feed_tables(spark, folder)
-    main = SalesTables(staged_main(feed)).prepare()
-    late = stage_records(feed.late, feed.files, "late", start=max_id(main.staged, "row_id") + 1)
-    return extend_warehouse(main.all_tables(), late).appended
+    """The fact rows that the late delivery adds to the published warehouse."""
+    root = scratch_path(spark, "warehouse")
+    publish_main(spark, folder, root)
+    return publish_late(spark, folder, root)
+
+
+def load_late_batch_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension rows that the late delivery adds to the published warehouse."""
+    root = scratch_path(spark, "warehouse")
+    publish_main(spark, folder, root)
+    before = current_run(spark, root)
+    publish_late(spark, folder, root)
+    return table_rows(added_members(spark, before, current_run(spark, root)))
+
+
+def publish_late_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the warehouse version that holds the main and the late delivery."""
+    root = scratch_path(spark, "warehouse")
+    publish_main(spark, folder, root)
+    publish_late(spark, folder, root)
+    return table_rows(read_tables(spark, current_run(spark, root)))

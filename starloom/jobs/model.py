@@ -115,5 +115,6 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact by sale month, clustered by customer, with a product bloom filter; read it back."""
     path = posixpath.join(scratch_path(spark, "fact-layout"), "f_sales")
-    write_fact(prepared_tables(spark, folder).fact, path)
+    tables = prepared_tables(spark, folder)
+    write_fact(tables.fact, path, tables.products.count())
     return spark.read.parquet(path).select(*M.TABLE_COLUMNS["f_sales"], "sale_month")

@@ -16,6 +16,7 @@ from starloom.operators.profile import conflicting_keys, profile_columns, profil
 from starloom.plans import quality
 from starloom.plans import sales_model as M
 from starloom.plans.staging import main_records, read_feed_tables
+from starloom.runtime import scratch_path
 from starloom.sources.feed_schema import FEED_COLUMNS
 
 RECORD_KEYS = ("source_file", "line_no")
@@ -55,9 +56,15 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Late-delivery records that would abort a load, with the offending columns."""
-    _, rejected = quality.quarantine(read_feed_tables(spark, folder).late)
-    return rejected.select("source_file", "line_no", "reasons")
+    """Late-delivery records that would abort a load, with the offending columns.
+
+    Accepted records are written to a staging table, the others to a quarantine table, which is returned.
+    """
+    accepted, rejected = quality.quarantine(read_feed_tables(spark, folder).late)
+    root = scratch_path(spark, "validated")
+    accepted.write.parquet(f"{root}/staging")
+    rejected.write.parquet(f"{root}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{root}/quarantine").select("source_file", "line_no", "reasons")
 
 
 def manifest_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, date_parts, parse_date
 from starloom.functions.numbers import to_int
 from starloom.functions.text import clean, is_blank
-from starloom.operators.dedupe import first_per_key
 from starloom.operators.lookups import lookup
 from starloom.operators.sequence import with_group_sequence_id, with_sequence_id
 from starloom.plans import sales_model as M
@@ -102,19 +101,20 @@ def key_present(source: str):
     return ~is_blank(source)
 
 
-def entity_rows(staged: DataFrame, spec: M.EntitySpec, extra: dict | None = None) -> DataFrame:
-    """Staged rows that carry the entity's key, projected to key, row_id and attributes."""
-    cols = {**spec.attributes, **(extra or {})}
-    return staged.where(key_present(spec.key_source)).select(
-        to_int(spec.key_source).alias(spec.key_col),
-        "row_id",
-        *[c.alias(name) for name, c in cols.items()],
-    )
+def first_rows(staged: DataFrame, name: str, key: Column, attributes: dict[str, Column]) -> DataFrame:
+    """Key, row_id and attributes of the earliest staged row of every key.
+
+    The winners are found on keys and row ids alone; only their rows are then
+    fetched and their attributes parsed.
+    """
+    winners = staged.select(key.alias(name), "row_id").groupBy(name).agg(F.min("row_id").alias("row_id"))
+    return winners.join(staged, "row_id").select(name, "row_id", *[c.alias(n) for n, c in attributes.items()])
 
 
 def first_entity_rows(staged: DataFrame, spec: M.EntitySpec, extra: dict | None = None) -> DataFrame:
-    """The earliest staged row of every key (smallest row_id supplies every attribute)."""
-    return first_per_key(entity_rows(staged, spec, extra), [spec.key_col], "row_id")
+    """The earliest staged row of every business key (smallest row_id supplies every attribute)."""
+    rows = staged.where(key_present(spec.key_source))
+    return first_rows(rows, spec.key_col, to_int(spec.key_source), {**spec.attributes, **(extra or {})})
 
 
 def attach_customer_lookups(firsts: DataFrame, pet_types: DataFrame, pet_breeds: DataFrame) -> DataFrame:
@@ -159,10 +159,8 @@ def build_products(staged: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ hash-keyed
-def store_rows(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        M.store_key().alias("store_key"), "row_id", *[c.alias(n) for n, c in M.store_attrs().items()]
-    )
+def first_store_rows(staged: DataFrame) -> DataFrame:
+    return first_rows(staged, "store_key", M.store_key(), M.store_attrs())
 
 
 def attach_store_city(firsts: DataFrame, countries: DataFrame, cities: DataFrame) -> DataFrame:
@@ -178,18 +176,16 @@ def attach_store_city(firsts: DataFrame, countries: DataFrame, cities: DataFrame
 
 
 def build_stores(staged: DataFrame, countries: DataFrame, cities: DataFrame) -> DataFrame:
-    firsts = with_sequence_id(first_per_key(store_rows(staged), ["store_key"], "row_id"), ["store_key"], "store_id")
+    firsts = with_sequence_id(first_store_rows(staged), ["store_key"], "store_id")
     return attach_store_city(firsts, countries, cities).select(*M.TABLE_COLUMNS["d_stores"])
 
 
-def supplier_rows(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        M.supplier_key().alias("supplier_key"), "row_id", *[c.alias(n) for n, c in M.supplier_attrs().items()]
-    )
+def first_supplier_rows(staged: DataFrame) -> DataFrame:
+    return first_rows(staged, "supplier_key", M.supplier_key(), M.supplier_attrs())
 
 
 def build_suppliers(staged: DataFrame) -> DataFrame:
-    firsts = first_per_key(supplier_rows(staged), ["supplier_key"], "row_id")
+    firsts = first_supplier_rows(staged)
     return with_sequence_id(firsts, ["supplier_key"], "supplier_id").select(*M.TABLE_COLUMNS["d_suppliers"])
 
 

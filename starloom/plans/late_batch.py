@@ -10,9 +10,8 @@ keys become new fact rows, numbered after the current last fact.
 
 from __future__ import annotations
 
-import json
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -20,16 +19,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dedupe import first_per_key
 from starloom.operators.sequence import with_group_sequence_id, with_sequence_id
 from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans import sales_model as M
 from starloom.plans.quality import quarantine
-from starloom.plans.warehouse import MARKER, new_run_folder, read_marker, read_tables, stage_to_table, table_path, verify_tables
-from starloom.runtime import file_uris, materialize, write_text_file
+from starloom.plans.warehouse import complete_run, new_run_folder, read_marker, read_tables, stage_to_table, table_path, verify_tables
+from starloom.runtime import file_uris, materialize
 from starloom.sources.csv_feed import stage_csv
-from starloom.sources.tables import write_fact
+from starloom.sources.tables import with_sale_month, write_fact
 
 
 @dataclass
@@ -131,7 +129,7 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
                            M.TABLE_COLUMNS["d_products"], tops["d_products"])
 
     def suppliers() -> DataFrame:
-        firsts = first_per_key(D.supplier_rows(accepted), ["supplier_key"], "row_id").join(
+        firsts = D.first_supplier_rows(accepted).join(
             tables["d_suppliers"].select("supplier_key"), "supplier_key", "left_anti"
         )
         return _append_new(tables["d_suppliers"], firsts, "supplier_id", ["supplier_key"],
@@ -152,7 +150,7 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     for name in ("d_cities", "d_customers", "d_sellers", "d_products", "d_suppliers"):
         out[name] = built[name]
 
-    store_firsts = first_per_key(D.store_rows(accepted), ["store_key"], "row_id").join(
+    store_firsts = D.first_store_rows(accepted).join(
         tables["d_stores"].select("store_key"), "store_key", "left_anti"
     )
     new_stores = D.attach_store_city(store_firsts, countries, out["d_cities"])
@@ -171,58 +169,77 @@ def extend_warehouse(tables: dict[str, DataFrame], late_staged: DataFrame) -> La
     return LateLoad(out, appended, rejected.select("row_id", "source_file", "line_no", "reasons"))
 
 
-def load_late_files(
+def load_late_records(
     spark: SparkSession,
     run_folder: str,
-    paths: Sequence[str],
-    load_seq: Sequence[int],
+    stage: Callable[[int], DataFrame],
+    loaded_files: Sequence[str],
     output_root: str,
 ) -> tuple[str, DataFrame]:
-    """Apply late CSV exports to a published warehouse; returns (new run folder, appended facts).
+    """Publish a warehouse with late records added; returns (new run folder, appended facts).
 
-    Files the warehouse already holds are skipped, so loading the same files
-    again changes nothing. The new run folder holds the updated dimensions,
-    the quarantined records with their reasons, and only the new fact rows;
-    its marker lists the earlier fact parts too. The marker is written last,
-    after every table is written and checked, so dimensions and facts are
-    published together or not at all.
+    ``stage`` returns the staged records, numbered from the row id it is given, and
+    ``loaded_files`` names what they came from. The new run folder holds the updated
+    dimensions, the quarantined records with their reasons, and only the new fact rows;
+    its marker lists the earlier fact parts too. It is completed last, after every table
+    is written and checked, so dimensions and facts are published together or not at all.
     """
-    marker = read_marker(spark, run_folder)
-    done = set(marker["loaded_files"])
-    uris = file_uris(spark, paths)
-    todo = [(p, s) for p, s, uri in zip(paths, load_seq, uris) if uri not in done]
-    tables = read_tables(spark, run_folder)
-    if not todo:
-        return run_folder, tables["f_sales"].limit(0)
+    marker, tables = read_marker(spark, run_folder), read_tables(spark, run_folder)
     new_folder = new_run_folder(output_root)
-    late = stage_to_table(
-        stage_csv(spark, [p for p, _ in todo], [s for _, s in todo], start=int(marker["next_row_id"])), new_folder
-    )
+    late = stage_to_table(stage(int(marker["next_row_id"])), new_folder)
     load = extend_warehouse(tables, late)
     load.rejected.write.mode("errorifexists").parquet(posixpath.join(new_folder, "quarantine"))
-    increment = posixpath.join(new_folder, "tables", "f_sales_increment")
-    write_fact(load.appended, increment)
+
     def write_dim(name: str) -> None:
         load.tables[name].write.mode("errorifexists").parquet(table_path(new_folder, name))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write_dim, [name for name in M.TABLE_ORDER if name != "f_sales"]))
     written = {name: spark.read.parquet(table_path(new_folder, name)) for name in M.TABLE_ORDER if name != "f_sales"}
-    fact_parts = [*marker["fact_parts"], increment]
+    increment = posixpath.join(new_folder, "tables", "f_sales_increment")
+    write_fact(load.appended, increment, written["d_products"].count())
     # The earlier fact parts were verified when published and every dimension only gained
     # rows, so only the increment is checked: its keys, its references, and that its ids
     # continue right after the previous last fact.
-    written["f_sales"] = spark.read.parquet(increment)
+    written["f_sales"] = spark.read.schema(with_sale_month(load.appended).schema).parquet(increment)
     previous_facts = int(marker["tables"]["f_sales"])
     counts = verify_tables({n: df.select(*M.TABLE_COLUMNS[n]) for n, df in written.items()},
                            id_offsets={"f_sales": previous_facts})
     counts["f_sales"] += previous_facts
     last_row = late.agg(F.max("row_id")).first()[0]
-    new_marker = {
+    complete_run(spark, new_folder, {
         "tables": counts,
         "next_row_id": int(last_row) + 1 if last_row is not None else int(marker["next_row_id"]),
-        "loaded_files": sorted(done.union(uris)),
-        "fact_parts": fact_parts,
+        "loaded_files": sorted({*marker["loaded_files"], *loaded_files}),
+        "fact_parts": [*marker["fact_parts"], *([increment] if counts["f_sales"] > previous_facts else [])],
+    })
+    return new_folder, written["f_sales"].select(*M.TABLE_COLUMNS["f_sales"])
+
+
+def load_late_files(
+    spark: SparkSession,
+    run_folder: str,
+    paths: Sequence[str],
+    load_seq: Sequence[int],
+    output_root: str,
+) -> tuple[str, DataFrame]:
+    """Apply late CSV exports to a published warehouse; returns (new run folder, appended facts).
+
+    Files the warehouse already holds are skipped, so loading the same files
+    again changes nothing.
+    """
+    done = set(read_marker(spark, run_folder)["loaded_files"])
+    todo = [x for x in zip(paths, load_seq, file_uris(spark, paths)) if x[2] not in done]
+    if not todo:
+        return run_folder, read_tables(spark, run_folder)["f_sales"].limit(0)
+    names, numbers, uris = zip(*todo)
+    return load_late_records(spark, run_folder, lambda start: stage_csv(spark, names, numbers, start=start), uris, output_root)
+
+
+def added_members(spark: SparkSession, before: str, after: str) -> dict[str, DataFrame]:
+    """The dimension rows of run folder ``after`` that its predecessor ``before`` lacks."""
+    old, new = read_tables(spark, before), read_tables(spark, after)
+    return {
+        name: new[name].join(old[name].select(M.TABLE_COLUMNS[name][0]), M.TABLE_COLUMNS[name][0], "left_anti")
+        for name in M.TABLE_ORDER if name != "f_sales"
     }
-    write_text_file(spark, posixpath.join(new_folder, MARKER), json.dumps(new_marker, indent=1))
-    return new_folder, spark.read.parquet(increment).select(*M.TABLE_COLUMNS["f_sales"])

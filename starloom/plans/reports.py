@@ -78,7 +78,6 @@ def top_products_per_category(t: dict[str, DataFrame], top: int = 10) -> DataFra
 
 def sales_by_pet_type(t: dict[str, DataFrame]) -> DataFrame:
     """Revenue, units and distinct customers by customer pet type and product pet segment."""
-    per_pair = _sums(t["f_sales"], "customer_id", "product_id")
     customers = t["d_customers"].select("customer_id", "pet_type_id").join(
         t["d_pet_types"].select("pet_type_id", F.col("type_name").alias("pet_type")), "pet_type_id", "left"
     )
@@ -87,7 +86,9 @@ def sales_by_pet_type(t: dict[str, DataFrame]) -> DataFrame:
                                            F.col("segment_name").alias("pet_segment")),
         "pet_segment_id",
     )
-    joined = per_pair.join(customers, "customer_id").join(products, "product_id")
+    # There are few segments, so this leaves few rows per customer to shuffle.
+    per_customer = _sums(t["f_sales"].join(products, "product_id"), "customer_id", "pet_segment")
+    joined = per_customer.join(customers, "customer_id")
     out = _resum(joined, "pet_type", "pet_segment", customers=F.count_distinct("customer_id").cast("bigint"))
     return out.select("pet_type", "pet_segment", "revenue", "units", "customers")
 

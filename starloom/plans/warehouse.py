@@ -35,11 +35,12 @@ from starloom.operators.checks import (
 from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans import sales_model as M
-from starloom.runtime import file_uris, path_exists, read_text_file, write_text_file
+from starloom.runtime import file_names, file_uris, path_exists, read_text_file, write_text_file
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.tables import write_fact
 
 MARKER = "_PUBLISHED.json"
+VERSIONS = "_versions"
 
 
 class LoadRejected(RuntimeError):
@@ -215,7 +216,31 @@ def write_tables(tables: dict[str, DataFrame], run_folder: str, parallelism: int
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(write_dim, dims))
-    write_fact(tables["f_sales"], table_path(run_folder, "f_sales"))
+    products = tables["f_sales"].sparkSession.read.parquet(table_path(run_folder, "d_products")).count()
+    write_fact(tables["f_sales"], table_path(run_folder, "f_sales"), products)
+
+
+def complete_run(spark: SparkSession, run_folder: str, marker: dict) -> None:
+    """Mark a checked run folder as published and make it the current version of its root folder.
+
+    Versions are numbered files that can be created only once, so when two loads
+    finish together, one of them fails instead of hiding the other.
+    """
+    write_text_file(spark, posixpath.join(run_folder, MARKER), json.dumps(marker, indent=1))
+    root, name = posixpath.split(run_folder)
+    versions = posixpath.join(root, VERSIONS)
+    number = max(map(int, file_names(spark, versions)), default=0) + 1
+    write_text_file(spark, posixpath.join(versions, str(number)), name, overwrite=False)
+
+
+def current_run(spark: SparkSession, output_root: str) -> str:
+    """The run folder published last under ``output_root``."""
+    versions = posixpath.join(output_root.rstrip("/"), VERSIONS)
+    for number in sorted(map(int, file_names(spark, versions)), reverse=True):
+        # A version that is being written is still empty; readers get the one before it.
+        if name := read_text_file(spark, posixpath.join(versions, str(number))):
+            return posixpath.join(output_root.rstrip("/"), name)
+    raise LoadRejected(f"nothing was published in {output_root}")
 
 
 def read_marker(spark: SparkSession, run_folder: str) -> dict:
@@ -268,7 +293,7 @@ def publish(spark: SparkSession, staged: DataFrame, run_folder: str, loaded_file
         "loaded_files": sorted(set(loaded_files)),
         "fact_parts": [table_path(run_folder, "f_sales")],
     }
-    write_text_file(spark, posixpath.join(run_folder, MARKER), json.dumps(marker, indent=1))
+    complete_run(spark, run_folder, marker)
     return table_counts(spark, read_tables(spark, run_folder))
 
 

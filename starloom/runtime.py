@@ -74,10 +74,16 @@ def file_uris(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return found
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    fs, p = _fs_path(spark, folder)
+    return [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small UTF-8 text file (markers, ledgers) in one create call."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

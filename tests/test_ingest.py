@@ -85,7 +85,7 @@ def test_fact_layout_prunes_months(spark):
     rows = [(i + 1, 20210100 + (i % 3) + 1 + (i % 2) * 100, i % 7, 1, i % 5, 1, 1, 1, Decimal("1.00"), None, i + 1)
             for i in range(60)]
     fact = spark.createDataFrame(rows, declared_schema("f_sales"))
-    write_fact(fact, f"{folder}/f_sales", partitions=4)
+    write_fact(fact, f"{folder}/f_sales", products=10, partitions=4)
     back = spark.read.parquet(f"{folder}/f_sales")
     assert back.count() == 60
     months = sorted(r.sale_month for r in back.select("sale_month").distinct().collect())
