@@ -21,7 +21,8 @@ from starloom.llm.tokens import default_tokenizer, encoder
 
 END_OF_TEXT = 0
 _K1, _B = 1.2, 0.75
-_QUERY_TERMS = 8
+_COMMON = 8  # terms of more than one in so many documents are kept as rows with a weight for every document
+_FIRST = 32
 
 
 class Index:
@@ -31,8 +32,8 @@ class Index:
         n, lengths = len(docs), np.array([len(x) for x in docs], float)
         terms, counts = [], []
         for ids in docs:
-            ids = np.sort(ids, kind="stable")
-            at = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+            ids = np.sort(ids[ids != END_OF_TEXT], kind="stable")
+            at = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))[: len(ids)])
             terms.append(ids[at])
             counts.append(np.diff(at, append=len(ids)))
         sizes = [len(x) for x in terms]
@@ -42,21 +43,32 @@ class Index:
         damped = _K1 * (1 - _B + _B * lengths / lengths.mean())
         weight = (idf[term] * count * (_K1 + 1) / (count + damped[owner])).astype(np.float32)
         self._n, self._own = n, np.concatenate(([0], np.cumsum(sizes)))
-        self._term, self._weight = term, weight
+        self._term = term
+        common = found * _COMMON > n
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
+        self._common = np.zeros((int(common.sum()), n), np.float32)
+        dense = common[term]
+        self._common[self._row[term[dense]], owner[dense]] = weight[dense]
         order = np.argsort(term, kind="stable")
         self._docs, self._scores = owner[order], weight[order]
         self._lists = np.concatenate(([0], np.cumsum(found)))
 
-    def nearest(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share one of the seed's heaviest terms, best first, ties in order."""
-        a, b = self._own[seed], self._own[seed + 1]
-        top = np.argsort(-self._weight[a:b], kind="stable")[:_QUERY_TERMS] + a
-        spans = [(self._lists[t], self._lists[t + 1]) for t in self._term[top].tolist()]
-        docs = np.concatenate([self._docs[x:y] for x, y in spans])
-        scores = np.concatenate([self._scores[x:y] for x, y in spans])
-        keep = unused[docs]
-        docs, place = np.unique(docs[keep], return_inverse=True)
-        return docs[np.argsort(-np.bincount(place, scores[keep], len(docs)), kind="stable")]
+    def nearest(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the seed, by their score over all its terms, ties in order."""
+        terms = self._term[self._own[seed] : self._own[seed + 1]]
+        rows = self._row[terms]
+        spans = [slice(self._lists[t], self._lists[t + 1]) for t in terms[rows < 0].tolist()]
+        scores = np.zeros(self._n, np.float32)
+        if spans:
+            docs, weights = (np.concatenate([x[y] for y in spans]) for x in (self._docs, self._scores))
+            scores += np.bincount(docs, weights, self._n)
+        for row in rows[rows >= 0].tolist():
+            scores += self._common[row]
+        scores[~unused] = 0
+        first = np.partition(scores, -_FIRST)[-_FIRST] if self._n > _FIRST else 0
+        for some in (scores >= first, scores < first):  # most sequences are full before the second part is sorted
+            found = np.flatnonzero(some & (scores > 0))
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def fill(docs: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -78,7 +90,7 @@ def fill(docs: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, i
             start, offset = start + piece, offset + piece
         doc = None
         if offset < length:
-            near = near or iter(index.nearest(seed, unused).tolist())
+            near = near or index.nearest(seed, unused)
             doc = next((x for x in near if unused[x]), None)
         if doc is None:
             doc = next((x for x in fresh if unused[x]), None)

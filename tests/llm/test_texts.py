@@ -15,7 +15,7 @@ from starloom.llm.cotraining import classify_quality
 from starloom.llm.licences import find_licences
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
-from starloom.llm.packing import pack_documents
+from starloom.llm.packing import Index, pack_documents
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.rules import judge_documents
 from starloom.llm.token_files import KeyIndex, Shard, read_token_files, write_token_files
@@ -165,6 +165,25 @@ def test_packing_covers_every_id_once(docs, rows, nothing):
     assert pack_documents(nothing, "doc_id", "text", default_tokenizer()).count() == 0
 
 
+def test_packing_ranks_by_all_terms():
+    chance = np.random.default_rng(4)
+    docs = [np.append(chance.integers(1, 300, chance.integers(5, 200)), 0) for _ in range(200)] + [np.array([0]), np.array([999, 0])]
+    n, mean = len(docs), np.mean([len(x) for x in docs])
+    counts = [Counter(x[:-1].tolist()) for x in docs]
+    found = Counter(t for x in counts for t in x)
+    unused = np.arange(n) % 3 > 0
+    for seed in (0, 5, 200, 201):
+        expected = {}
+        for i, own in enumerate(counts):
+            damped = 1.2 * (0.25 + 0.75 * len(docs[i]) / mean)
+            score = sum(np.log1p((n - found[t] + 0.5) / (found[t] + 0.5)) * own[t] * 2.2 / (own[t] + damped) for t in counts[seed] if t in own)
+            if unused[i] and score:
+                expected[i] = score
+        near = list(Index(docs).nearest(seed, unused))
+        assert sorted(near) == sorted(expected)
+        assert [expected[x] for x in near] == pytest.approx(sorted(expected.values(), reverse=True), rel=1e-4)
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mix_sources(docs, "doc_id", "source", "text", block_words=64).collect()
     again = mix_sources(docs.repartition(2), "doc_id", "source", "text", block_words=64).collect()
