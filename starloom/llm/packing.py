@@ -1,7 +1,7 @@
 """Packing of documents into training sequences, each with documents like the one it starts with.
 
-Documents are dealt at random into shards, and each shard gets a BM25 index over
-its token ids. A sequence starts with a seed document; the index returns the
+Documents are dealt into shards by likeness, and each shard gets a BM25 index over
+its token ids, with weights that hold for all documents. A sequence starts with a seed document; the index returns the
 unused documents nearest to it, and these fill the rest of the sequence. A
 document that does not fit is cut, and what is left of it starts the next one.
 So only the last sequence of a shard is not full.
@@ -9,7 +9,8 @@ So only the last sequence of a shard is not full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +18,82 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.frames import store
 from starloom.llm.tokens import default_tokenizer, encoder
 
 END_OF_TEXT = 0
 _K1, _B = 1.2, 0.75
 _COMMON = 8  # terms of more than one in so many documents are kept as rows with a weight for every document
 _FIRST = 32
+_SHARD_TOKENS = 8_000_000
+_DIRECTIONS, _LEAF = 64, 24
+
+
+class Terms:
+    """BM25 weights of token ids, from the number of documents that hold each one."""
+
+    def __init__(self, found: np.ndarray, documents: int, tokens: int):
+        self._mean = tokens / max(documents, 1)
+        self._idf = np.log1p((documents - found + 0.5) / (found + 0.5))
+
+    def weigh(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of a document and the weight of each."""
+        terms, counts = np.unique(ids[ids != END_OF_TEXT], return_counts=True)
+        damped = _K1 * (1 - _B + _B * len(ids) / self._mean)
+        return terms, (self._idf[terms] * counts * (_K1 + 1) / (counts + damped)).astype(np.float32)
+
+
+class Likeness:
+    """Places between 0 and 1 for documents, close together for like ones.
+
+    Weighted terms are projected on a few random directions. A sample of such
+    vectors is halved again and again along the direction in which it is widest,
+    and each part gets as much of the range as it has of the sample's size. What
+    falls into one part is spread over its range, so large groups fill many shards.
+    """
+
+    def __init__(self, vectors: np.ndarray, sizes: np.ndarray):
+        self._tree = self._halve(vectors.astype(float), sizes / max(sizes.sum(), 1))
+
+    def _halve(self, vectors: np.ndarray, sizes: np.ndarray) -> tuple | None:
+        if len(vectors) < 2 * _LEAF:
+            return None
+        way = np.linalg.eigh(np.cov(vectors.T))[1][:, -1]
+        along = vectors @ way
+        middle = np.median(along)
+        right = along > middle
+        if not right.any():
+            right = along >= middle
+            middle = np.nextafter(middle, -np.inf)
+        if right.all():
+            return None
+        return way, middle, sizes[~right].sum() / sizes.sum(), self._halve(vectors[~right], sizes[~right]), self._halve(vectors[right], sizes[right])
+
+    def places(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The place of each vector; ``spread`` (0 to 1) says where in the range of its part."""
+        places = np.array(spread, float)
+
+        def put(some: np.ndarray, node: tuple | None, low: float, high: float) -> None:
+            if node is None or not len(some):
+                places[some] = low + places[some] * (high - low)
+                return
+            way, middle, share, left, right = node
+            over, cut = vectors[some] @ way > middle, low + share * (high - low)
+            put(some[~over], left, low, cut)
+            put(some[over], right, cut, high)
+
+        put(np.arange(len(vectors)), self._tree, 0.0, 1.0)
+        return places
 
 
 class Index:
-    """BM25 over the token ids of a shard's documents, with document frequencies of the shard."""
-
-    def __init__(self, docs: list[np.ndarray]):
-        n, lengths = len(docs), np.array([len(x) for x in docs], float)
-        terms, counts = [], []
-        for ids in docs:
-            ids = np.sort(ids[ids != END_OF_TEXT], kind="stable")
-            at = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))[: len(ids)])
-            terms.append(ids[at])
-            counts.append(np.diff(at, append=len(ids)))
-        sizes = [len(x) for x in terms]
-        owner, term, count = np.repeat(np.arange(n), sizes), np.concatenate(terms), np.concatenate(counts)
+    """BM25 over the token ids of a shard's documents."""
+
+    def __init__(self, docs: list[np.ndarray], weights: Terms):
+        n, own = len(docs), [weights.weigh(x) for x in docs]
+        sizes = [len(x) for x, _ in own]
+        owner, term, weight = np.repeat(np.arange(n), sizes), *map(np.concatenate, zip(*own))
         found = np.bincount(term, minlength=1)
-        idf = np.log1p((n - found + 0.5) / (found + 0.5))
-        damped = _K1 * (1 - _B + _B * lengths / lengths.mean())
-        weight = (idf[term] * count * (_K1 + 1) / (count + damped[owner])).astype(np.float32)
         self._n, self._own = n, np.concatenate(([0], np.cumsum(sizes)))
         self._term = term
         common = found * _COMMON > n
@@ -71,11 +123,11 @@ class Index:
             yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
-def fill(docs: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, int, int]]:
+def fill(docs: list[np.ndarray], length: int, weights: Terms) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover every document once."""
     if not docs:
         return
-    index, unused, fresh = Index(docs), np.ones(len(docs), bool), iter(range(len(docs)))
+    index, unused, fresh = Index(docs, weights), np.ones(len(docs), bool), iter(range(len(docs)))
     sequence, offset, seed, near = 0, 0, 0, None
     doc = next(fresh)
     while doc is not None:
@@ -100,6 +152,44 @@ _PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.bina
                      ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+def _kind(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
+def _encode(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Token ids of each text and the id 0 after it, in as few bytes as the vocabulary needs."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, end = encoder(tokenizer), np.array([END_OF_TEXT], "<u4").tobytes()
+        kind = _kind(own.vocabulary)
+        for batch in batches:
+            ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in own.encode(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
+
+    return encode
+
+
+def _count(vocabulary: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many documents hold each id; after the last id, the number of documents and that of their tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary + 2, np.int64)
+        for batch in batches:
+            for ids in batch["ids"].to_pylist():
+                own = np.frombuffer(ids, kind)
+                counts[np.unique(own)] += 1
+                counts[vocabulary:] += 1, len(own)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some])], ["term", "n"])
+
+    return count
+
+
+@cache
+def _directions(vocabulary: int) -> np.ndarray:
+    return np.random.default_rng(1).standard_normal((vocabulary, _DIRECTIONS), np.float32)
+
+
 def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, length: int = 1024) -> DataFrame:
     """Pack all documents, each followed by id 0, into sequences of at most ``length`` token ids.
 
@@ -110,15 +200,53 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, length:
     stay apart. An empty table gives no pieces.
     """
 
+    encoded = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
+    encoded = store(encoded.mapInArrow(_encode(tokenizer), "key bigint, ids binary"), "token-ids")
+    vocabulary = encoder(tokenizer).vocabulary
+    kind = _kind(vocabulary)
+    found = encoded.select("ids").mapInArrow(_count(vocabulary, kind), "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(vocabulary + 2, np.int64)
+    counts[found["term"]] = found["n"]
+    documents, tokens = counts[vocabulary:].tolist()
+    weights = Terms(counts[:vocabulary], documents, tokens)
+    shards = max(1, -(-tokens // _SHARD_TOKENS))
+
+    def vectors(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        directions = _directions(vocabulary)
+        own = [np.frombuffer(x, kind) for x in ids.to_pylist()]
+        out = np.zeros((len(own), _DIRECTIONS), np.float32)
+        for row, (terms, weight) in zip(out, map(weights.weigh, own)):
+            row[:] = weight @ directions[terms]
+        return out, np.array([len(x) for x in own])
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = vectors(batch["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), pa.array(sizes, pa.int64())], ["vector", "size"])
+
+    deal = F.xxhash64("key", "ids")
+    rows = encoded.withColumn("deal", deal)
+    likeness = Likeness(np.zeros((0, _DIRECTIONS)), np.zeros(0))
+    if shards > 1:
+        share = int(1_000_000 * min(1, min(max(8_192, 64 * shards), 65_536) / documents))
+        some = rows.where(F.pmod("deal", F.lit(1_000_000)) < share).select("ids").mapInArrow(sample, "vector binary, size bigint").toPandas()
+        # Half by tokens and half by documents, so that no shard has many more than its share of either.
+        likeness = Likeness(np.array([np.frombuffer(x, np.float32) for x in some["vector"]]), some["size"].to_numpy() + tokens / documents)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spread = (batch["deal"].to_numpy() >> 11) / 2**53 + 0.5
+            places = likeness.places(vectors(batch["ids"])[0], spread)
+            shard = np.minimum(places * shards, shards - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, keys, ids = encoder(tokenizer), [], []
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
-        kind = np.uint16 if encode.vocabulary <= 1 << 16 else np.uint32
+        keys, ids = [], []
         for batch in batches:
             keys += batch["key"].to_pylist()
-            ids += [np.frombuffer(x + end, "<u4").astype(kind) for x in encode.encode(batch["text"].to_pylist())]
+            ids += [np.frombuffer(x, kind) for x in batch["ids"].to_pylist()]
         first, rows = TaskContext.get().partitionId() << 32, []
-        for doc, start, size, sequence, offset in fill(ids, length):
+        for doc, start, size, sequence, offset in fill(ids, length, weights):
             piece = ids[doc][start : start + size].astype("<u4").tobytes()
             rows.append((keys[doc], start, piece, len(ids[doc]), first + sequence, offset))
             if len(rows) == 2000:
@@ -127,10 +255,12 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, length:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
 
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    deal = F.xxhash64("key", "text")
-    shards = rows.repartition(deal).sortWithinPartitions(deal, "key")
-    return shards.mapInArrow(pack, "key bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    if shards > 1:
+        rows = rows.mapInArrow(place, "key bigint, ids binary, deal bigint, shard int")
+    else:
+        rows = rows.withColumn("shard", F.lit(0))
+    dealt = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("deal", "key").select("key", "ids")
+    return dealt.mapInArrow(pack, "key bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark, folder: str, tokenizer: str | None = None) -> DataFrame:

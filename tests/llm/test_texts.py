@@ -15,7 +15,8 @@ from starloom.llm.cotraining import classify_quality
 from starloom.llm.licences import find_licences
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
-from starloom.llm.packing import Index, pack_documents
+from starloom.llm import packing
+from starloom.llm.packing import Index, Terms, pack_documents
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.rules import judge_documents
 from starloom.llm.token_files import KeyIndex, Shard, read_token_files, write_token_files
@@ -172,6 +173,7 @@ def test_packing_ranks_by_all_terms():
     counts = [Counter(x[:-1].tolist()) for x in docs]
     found = Counter(t for x in counts for t in x)
     unused = np.arange(n) % 3 > 0
+    weights = Terms(np.array([found[t] for t in range(1000)]), n, sum(map(len, docs)))
     for seed in (0, 5, 200, 201):
         expected = {}
         for i, own in enumerate(counts):
@@ -179,11 +181,23 @@ def test_packing_ranks_by_all_terms():
             score = sum(np.log1p((n - found[t] + 0.5) / (found[t] + 0.5)) * own[t] * 2.2 / (own[t] + damped) for t in counts[seed] if t in own)
             if unused[i] and score:
                 expected[i] = score
-        near = list(Index(docs).nearest(seed, unused))
+        near = list(Index(docs, weights).nearest(seed, unused))
         assert sorted(near) == sorted(expected)
         assert [expected[x] for x in near] == pytest.approx(sorted(expected.values(), reverse=True), rel=1e-4)
 
 
+def test_packing_deals_like_documents_into_one_shard(spark, monkeypatch):
+    chance = random.Random(6)
+    topics = [[f"{x}{i}" for i in range(60)] for x in ("tree", "stone", "river", "cloud")]
+    rows = [(i, " ".join(chance.choices(topics[i % 4], k=40))) for i in range(1200)]
+    monkeypatch.setattr(packing, "_SHARD_TOKENS", 10_000)
+    shards = defaultdict(Counter)
+    for r in pack_documents(spark.createDataFrame(rows, "k bigint, t string"), "k", "t", default_tokenizer(), 512).collect():
+        shards[r.sequence_id >> 32][r.key % 4] += 1
+    assert len(shards) >= 8
+    assert sum(max(x.values()) for x in shards.values()) >= 0.8 * sum(sum(x.values()) for x in shards.values())
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mix_sources(docs, "doc_id", "source", "text", block_words=64).collect()
     again = mix_sources(docs.repartition(2), "doc_id", "source", "text", block_words=64).collect()
