@@ -113,7 +113,8 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
                 continue
             points, wanted = matrix[~asks], matrix[asks]
             found: list[tuple[int, int, float]] = []
-            near = Forest(points).candidates(wanted, int(effort * len(points)))
+            # No vector counts more than once a tree, so this finds k + 1 besides the query's own.
+            near = Forest(points).candidates(wanted, max(int(effort * len(points)), TREES * (k + 1)) + TREES)
             for query, vector, some in zip([x for x in names if x is not None], wanted, near):
                 scores = (points[some] * vector).sum(axis=1)
                 best = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1]) if len(scores) > k + 1 else np.arange(len(scores))

@@ -32,6 +32,23 @@ def test_nearest(spark):
     assert nearest(vectors.limit(0), "id", "v", F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 20, 50])
+def test_nearest_in_small_tables(spark, n):
+    points = np.random.default_rng(n).standard_normal((n, 16))
+    rows = [(i, x.tolist()) for i, x in enumerate(points)] + [(i, points[0].tolist()) for i in range(n, n + 30)]
+    for some, k in ((rows[:n], 20), (rows, 40)):
+        found = {}
+        for r in nearest(spark.createDataFrame(some, "id bigint, v array<double>"), "id", "v", F.col("id") < n, k).collect():
+            found.setdefault(r["query"], set()).add(r.key)
+        hits = 0
+        for query in range(n):
+            scores = np.array([x for _, x in some]) @ points[query]
+            best = [x for x in np.lexsort((np.arange(len(some)), -scores.round(9))).tolist() if x != query][:k]
+            assert len(found[query]) == len(best)
+            hits += len(found[query] & set(best)) / len(best)
+        assert hits / n >= (0.95 if n > k else 1)
+
+
 def test_arc_files_of_both_versions(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     page = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
