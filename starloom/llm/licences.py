@@ -1,7 +1,8 @@
 """Scan of documents for licence notices by the Dice coefficient over word bigrams.
 
 Text and templates are compared in lower case without punctuation. Each line and
-each paragraph of a document is a passage. Two sets of bigrams can only be alike
+each paragraph of a document is a passage, and so is every run of words, across lines too,
+that starts and ends with a bigram of a template. Two sets of bigrams can only be alike
 enough if their sizes are, so a passage meets only templates of about its size, and
 only if they share a bigram at all.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.words import SpanHashes, Words, pieces, split_words, text_buffers, windows
 
-# Common short notices, by SPDX identifier.
+# Common notices, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -31,6 +32,21 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+        OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE."""),
 ]
 # ASCII bytes other than letters, digits and line feeds become blanks; capitals become small.
 _PLAIN = np.array([x if x > 127 or chr(x).isalnum() or x == 10 else 32 for x in bytes(range(256)).lower()], np.uint8)
@@ -54,6 +70,28 @@ def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return found[found[:, 1] > found[:, 0]].T
 
 
+def _runs(bigrams: np.ndarray, texts: np.ndarray, some: np.ndarray, template: set[int], least: float) -> Iterator[tuple[int, int, float]]:
+    """First and last bigram (exclusive) and Dice coefficient of the best run from each start that may be alike enough.
+
+    ``some`` are the places of bigrams that any template holds, ``texts`` the text of each bigram.
+    """
+    if not template:
+        return
+    some = some[np.isin(bigrams[some], np.array(list(template), np.uint64))]
+    most = int(len(template) * (2 - least) / least)
+    ends = np.minimum(some + most, np.searchsorted(texts, texts[some], "right"))
+    enough = np.searchsorted(some, ends) - np.arange(len(some)) >= len(template) * least / (2 - least)
+    for start, end in zip(some[enough].tolist(), ends[enough].tolist()):
+        own, shared, best = set(), 0, (start, 0.0)
+        for at, bigram in enumerate(bigrams[start:end].tolist(), start + 1):
+            if bigram not in own:
+                own.add(bigram)
+                shared += bigram in template
+                best = max(best, (at, 2 * shared / (len(own) + len(template))), key=lambda x: x[1])
+        if best[1] >= least:
+            yield start, *best
+
+
 def find_licences(docs: DataFrame, key: str, text: str, templates: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
     """Per document: key, licence and dice of its best match, and matches (name, dice, passage), one for each licence.
 
@@ -90,6 +128,12 @@ def find_licences(docs: DataFrame, key: str, text: str, templates: list[tuple[st
                 matches = found[int(np.searchsorted(offsets, words.starts[p], "right")) - 1]
                 if dice >= max(least, matches.get(name, (0,))[0] + 1e-12):
                     matches[name] = (dice, data[words.starts[p] : words.ends[q - 1]].tobytes().decode())
+        places, texts = np.flatnonzero(np.diff(shared)), words.texts[at]
+        for name, template in wanted:
+            for x, y, dice in _runs(bigrams, texts, places, template, least):
+                matches = found[int(texts[x])]
+                if dice > matches.get(name, (0,))[0] + 1e-12:
+                    matches[name] = (dice, data[words.starts[at[x]] : words.ends[at[y - 1] + 1]].tobytes().decode())
         order = {name: i for i, (name, _) in enumerate(wanted)}
         rows = [sorted(({"name": n, "dice": d, "passage": t} for n, (d, t) in x.items()), key=lambda m: (-m["dice"], order[m["name"]])) for x in found]
         kind = pa.list_(pa.struct([("name", pa.string()), ("dice", pa.float64()), ("passage", pa.string())]))
