@@ -4,8 +4,10 @@ One view is the text's words and word endings (naive Bayes over hashed features)
 the other the page's metadata and layout (logistic regression over source,
 language, length, lines, capitals and marks). Starting from labelled documents,
 each round lets each view label the unlabelled documents it is surest of, for the
-other view to learn from. Labelled documents held back from all this calibrate
-both views and their combination, which scores every document.
+other view to learn from. A few insults hardly move the mean weight of a long text,
+so toxic documents are told by their most toxic term instead. Labelled documents held
+back from all this calibrate both views, their combination, which scores every
+document, and the limit above which a term makes its document toxic.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from starloom.llm.words import SpanHashes, Words, mix, words_of
 
 _TERMS = 1 << 16
 _PLACES = 64  # hashed sources and languages
+_TOXIC = -2  # label of toxic examples on their way to the model
 _CAPITALS = np.isin(np.arange(256), list(range(65, 91)))
 _MARKS = np.isin(np.arange(256), [x for x in range(33, 127) if not chr(x).isalnum()])
 
@@ -65,6 +68,22 @@ class TextView:
         return (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1)
 
 
+class ToxicTerms:
+    """The weight of the most toxic term of a text; terms seen in few toxic texts weigh little."""
+
+    def fit(self, terms: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> ToxicTerms:
+        owner = np.repeat(toxic, sizes)
+        seen, others = (np.bincount(terms[owner == x], minlength=_TERMS) for x in (True, False))
+        self.weights = np.log((seen + 2) / (others * toxic.sum() / max((~toxic).sum(), 1) + 2))
+        return self
+
+    def score(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        out, some = np.zeros(len(sizes)), sizes > 0
+        if some.any():
+            out[some] = np.maximum(np.maximum.reduceat(self.weights[terms], (np.cumsum(sizes) - sizes)[some]), 0)
+        return out
+
+
 class Logistic:
     """Logistic regression with a small penalty, fitted by Newton's method on scaled columns."""
 
@@ -86,15 +105,19 @@ class Logistic:
 class CoTraining:
     """Both views after some rounds of mutual labelling, with their calibrated combination."""
 
-    def __init__(self, terms: list[np.ndarray], pages: np.ndarray, good: np.ndarray, rounds: int, most_lost: float):
-        """``good`` is 1, 0 or, for unlabelled rows, -1."""
+    def __init__(self, terms: list[np.ndarray], pages: np.ndarray, good: np.ndarray, toxic: np.ndarray, rounds: int, most_lost: float):
+        """``good`` is 1, 0 (as for all ``toxic`` rows) or, for unlabelled rows, -1."""
         known = np.flatnonzero(good >= 0)
         held = known[1::2]
-        labels = {"text": np.where(np.isin(np.arange(len(good)), held), -1, good)}
+        fitted = ~np.isin(np.arange(len(good)), held)
+        # Toxic documents may well look like good ones, so the views learn nothing from them.
+        labels = {"text": np.where(fitted & ~toxic, good, -1)}
         labels["page"] = labels["text"].copy()
         sizes = np.array([len(x) for x in terms])
         flat = np.concatenate(terms)
         free = good < 0
+        own = fitted & ~free
+        self.toxic = ToxicTerms().fit(flat[np.repeat(own, sizes)], sizes[own], toxic[own])
         for turn in range(rounds + 1):
             own = {view: x >= 0 for view, x in labels.items()}
             some = own["text"]
@@ -106,16 +129,20 @@ class CoTraining:
             for teacher, learner in (("text", "page"), ("page", "text")):
                 left = np.flatnonzero(free & (labels[learner] < 0))
                 order = left[np.argsort(scores[teacher][left], kind="stable")]
-                bad = max(1, round(len(order) * 0.2 * (good[known] == 0).mean()))
+                bad = max(1, round(len(order) * 0.2 * (good[known[~toxic[known]]] == 0).mean()))
                 labels[learner][order[:bad]] = 0
                 labels[learner][order[len(order) - round(len(order) * 0.2) + bad :]] = 1
+        clean = held[good[held] == 1]
+        self.limit = -lenient_threshold(-self.toxic.score(flat, sizes)[clean], np.ones(len(clean), bool), most_lost)
+        held = held[~toxic[held]]
         both = np.column_stack([scores["text"], scores["page"], np.ones(len(good))])[held]
         self.both = Logistic().fit(both, good[held])
         self.threshold = lenient_threshold(self.both.score(both), good[held] == 1, most_lost)
 
     def score(self, terms: np.ndarray, sizes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text, page = self.text.score(terms, sizes), self.page.score(pages)
-        return text, page, self.both.score(np.column_stack([text, page, np.ones(len(text))]))
+        both = self.both.score(np.column_stack([text, page, np.ones(len(text))]))
+        return text, page, np.where(self.toxic.score(terms, sizes) > self.limit, -np.inf, both)
 
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -140,27 +167,32 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document: key, text_score, page_score, quality (0 to 1) and kept.
 
-    ``labels`` has the key and quality (1 good, 0 bad). At most about ``fit_rows``
+    ``labels`` has the key, quality (1 good, 0 bad) and, if known, toxic (1 or 0);
+    a toxic document counts as bad whatever its quality. At most about ``fit_rows``
     labelled and ``pool_rows`` unlabelled documents, chosen by hash, train the views.
     kept is false below the score that all but a share ``most_lost`` of the good
-    documents held back reach. Null texts count as empty, null sources and languages
+    documents held back reach, and for toxic documents, whose quality is about 0. Null texts count as empty, null sources and languages
     as one of their own. Unless good and bad labels exist, everything is kept and
     the scores are null.
     """
     place = {x: F.pmod(F.xxhash64(F.lit(x), F.col(y)), F.lit(_PLACES)).alias(x) for x, y in (("source", source), ("lang", lang))}
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), *place.values())
-    known = labels.select(F.col(key).alias("key"), "quality")
-    sample = labelled_sample(rows, "key", known, "quality", fit_rows).select("key", "text", "source", "lang", "good")
+    is_toxic = F.col("toxic") == 1 if "toxic" in labels.columns else F.lit(False)
+    known = labels.select(F.col(key).alias("key"), F.when(is_toxic, 0).otherwise(F.col("quality")).alias("quality"))
+    toxic_keys = labels.where(is_toxic).select(F.col(key).alias("key"), F.lit(_TOXIC).alias("toxic")).distinct()
+    sample = labelled_sample(rows, "key", known, "quality", fit_rows).join(toxic_keys, "key", "left")
+    sample = sample.select("key", "text", "source", "lang", F.coalesce("toxic", "good").alias("good"))
     share = int(1_000_000 * pool_rows / max(rows.count(), 1))
     pool = rows.where(F.pmod(F.xxhash64(F.lit("pool"), "key"), F.lit(1_000_000)) < share).join(known, "key", "left_anti")
     examples = sample.unionByName(pool.withColumn("good", F.lit(-1))).select("key", "text", "source", "lang", F.col("good").cast("int"))
     found = examples.mapInArrow(_examples, "key bigint, good int, terms binary, page binary").toPandas().sort_values(["key", "terms"])
-    good = found["good"].to_numpy()
+    toxic = found["good"].to_numpy() == _TOXIC
+    good = np.where(toxic, 0, found["good"].to_numpy())
     if min((good == 1).sum(), (good == 0).sum()) < 4:
         empty = F.lit(None).cast("double")
         return rows.select("key", empty.alias("text_score"), empty.alias("page_score"), empty.alias("quality"), F.lit(True).alias("kept"))
     terms = [np.frombuffer(x, np.uint16) for x in found["terms"]]
-    model = CoTraining(terms, np.stack([np.frombuffer(x) for x in found["page"]]), good, rounds, most_lost)
+    model = CoTraining(terms, np.stack([np.frombuffer(x) for x in found["page"]]), good, toxic, rounds, most_lost)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

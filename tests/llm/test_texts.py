@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.cotraining import classify_quality
-from starloom.llm.licences import find_licences
+from starloom.llm.licences import NOTICES, find_licences
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm import packing
@@ -254,6 +254,23 @@ def test_rules_and_classifier_on_documents_without_labels(spark, nothing):
     assert judge_documents(nothing, "doc_id", "text", labels).count() == 0
 
 
+def test_classifier_rejects_toxic_documents(spark):
+    chance = random.Random(7)
+    rows, labels = [], []
+    for i in range(1200):  # made-up prose; toxic documents hold one made-up insult, bad ones are full of marks
+        words = [chance.choice(["tree", "river", "stone", "walks", "slowly", "under"]) + chance.choice(["", "s", "y"]) for _ in range(150)]
+        if i % 7 == 0:
+            words[chance.randrange(150)] = chance.choice(["blockhead", "nitwit"])
+        rows.append((i, " ".join(x + "##" * (i % 11 == 0) for x in words), "en", "s"))
+        if i % 3:
+            labels.append((i, int(i % 11 > 0), int(i % 7 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    found = classify_quality(docs, "doc_id", "text", "source", "lang", spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
+    kept = {r.key: r.kept for r in found.collect()}
+    toxic, clean = ([kept[i] for i in range(0, 1200, 3) if i % 11 and (i % 7 == 0) == x] for x in (True, False))
+    assert np.mean(toxic) <= 0.1 and np.mean(clean) >= 0.95
+
+
 def test_licences(spark, nothing):
     rows = [(1, "Some text.\nlicensed under the APACHE license version 2.0\nmore"), (2, "Released under the\nMIT License."), (3, None), (4, "under the tree"), (5, "")]
     found = {r.key: (r.licence, r.dice) for r in find_licences(spark.createDataFrame(rows, "k bigint, t string"), "k", "t").collect()}
@@ -261,6 +278,15 @@ def test_licences(spark, nothing):
     assert find_licences(nothing, "doc_id", "text").count() == 0
 
 
+def test_licences_inside_lines_and_across_them(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    mit = next(x for name, x in NOTICES if name == "MIT" and len(x) > 500)
+    rows = [(1, f"We like trees. {notice} Rivers are long."), (2, f"One more line here\nand then: {notice.replace('Apache ', 'Apache' + chr(10))} So\nit goes on."),
+            (3, f"Copyright of the trees. {' '.join(mit.split())} And more text."), (4, "Licensed under the"), (5, "Apache License, Version 2.0.")]
+    found = {r.key: (r.licence, r.dice) for r in find_licences(spark.createDataFrame(rows, "k bigint, t string").coalesce(1), "k", "t").collect()}
+    assert found == {1: ("Apache-2.0", 1.0), 2: ("Apache-2.0", 1.0), 3: ("MIT", 1.0), 4: (None, None), 5: (None, None)}
+
+
 def test_checksums_agree_with_spark(docs, rows):
     found = pack_documents(docs, "doc_id", "text", default_tokenizer(), 1 << 20).select("key", F.crc32("ids").alias("sum"), "start", "doc_tokens").where("start = 0")
     whole = {k: zlib.crc32(x) for k, x in _ids(rows).items()}
