@@ -49,6 +49,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(base, f"starloom-{purpose}-{uuid.uuid4().hex}")
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and read it from there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

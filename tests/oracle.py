@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("feed_files", "feed_rows", "feed_late")
+FEED_TABLES = ("feed_files", "feed_rows", "feed_late", "feed_paths")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -108,6 +108,10 @@ def test_conflicting_keys_treat_null_as_equal(spark):
 
 def test_unique_keys_tell_parts_apart(spark):
     # Made-up rows whose parts read alike once joined by a bar.
-    cities = spark.createDataFrame([("A|B", "C"), ("A", "B|C"), ("D", None), ("D", None)], "name string, state string")
-    found = check_unique({"cities": cities}, {"cities": [["name", "state"]]}).collect()
-    assert [(r.key_value, r.rows) for r in found] == [("D|NULL", 2)]
+    rows = [("A|B", "C"), ("A", "B|C"), ("D", None), ("D", "\\N"), ("E\\", "|"), ("E", "\\|")]
+    expected = ["A\\|B|C", "A|B\\|C", "D|\\N", "D|\\\\N", "E\\\\|\\|", "E|\\\\\\|"]
+    once = spark.createDataFrame(rows, "name string, state string")
+    keys = {"cities": [["name", "state"]]}
+    assert check_unique({"cities": once}, keys).count() == 0
+    found = check_unique({"cities": once.unionAll(once)}, keys).collect()
+    assert sorted((r.key_value, r.rows) for r in found) == sorted((x, 2) for x in expected)
