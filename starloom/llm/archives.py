@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import groups, shared_folder, store
+from starloom.llm.frames import deal, groups, shared_folder, store
 from starloom.runtime import scratch_path
 
 _FIELDS = {b"1": 5, b"2": 10}
@@ -125,7 +125,7 @@ def list_arc_records(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
 
-    return files.select("path").mapInArrow(scan, "path string, place bigint, url string, header string, digest string")
+    return deal(files.select("path"), "path", files).mapInArrow(scan, "path string, place bigint, url string, header string, digest string")
 
 
 def convert_archives(files: DataFrame, order: Column, folder: str | None = None) -> DataFrame:
@@ -134,7 +134,8 @@ def convert_archives(files: DataFrame, order: Column, folder: str | None = None)
     Of HTTP records with equal payloads, the one with the highest ``order`` (an
     expression over url, header, path and place, unique and not null) keeps it; the
     others become revisits of it. Records without an HTTP header become resources.
-    A task writes under a name of its own, so a repeated one does no harm.
+    A task writes under a name of its own, so a repeated one does no harm. A table
+    without files gives no names.
     """
     folder = folder or scratch_path(files.sparkSession, "warc")
     records = store(list_arc_records(files).withColumn("order", order), "records").where("header != ''")
@@ -155,15 +156,20 @@ def convert_archives(files: DataFrame, order: Column, folder: str | None = None)
                     warc.write(_warc_record(record, arc, place, digest(record.payload), refers.get(place)))
             yield pa.RecordBatch.from_arrays([pa.array([arc]), pa.array([path])], ["arc", "path"])
 
-    dealt = none.unionByName(revisits).repartition("path").sortWithinPartitions("path", "place")
+    dealt = deal(none.unionByName(revisits), "path", files).sortWithinPartitions("path", "place")
     return store(dealt.mapInArrow(write, "arc string, path string"), "archives")
 
 
 def read_warc(files: DataFrame) -> DataFrame:
-    """The records of the WARC files of column ``path``: fields (a map), header (HTTP) and payload."""
+    """The records of the WARC files of column ``path``: fields (a map), header (HTTP), payload and its digest.
+
+    The digest is taken from the payload as read, not from the record's fields. A table
+    without files gives no records.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.map_(pa.string(), pa.string()), pa.string(), pa.binary()]
+        names = ["fields", "header", "payload", "digest"]
+        kinds = [pa.map_(pa.string(), pa.string()), pa.string(), pa.binary(), pa.string()]
         for batch in batches:
             for path in batch["path"].to_pylist():
                 rows, held = [], 0
@@ -176,12 +182,12 @@ def read_warc(files: DataFrame) -> DataFrame:
                         block = file.read(int(fields["Content-Length"]))
                         end = _HEADER_END.search(block) if block.startswith(b"HTTP/") else None
                         cut = end.end() if end else 0
-                        rows.append((list(fields.items()), block[:cut].decode("latin-1"), block[cut:]))
+                        rows.append((list(fields.items()), block[:cut].decode("latin-1"), block[cut:], digest(block[cut:])))
                         held += len(block)
                         if held > 4 << 20:
-                            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["fields", "header", "payload"])
+                            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
                             rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["fields", "header", "payload"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
-    return files.select("path").mapInArrow(scan, "fields map<string,string>, header string, payload binary")
+    return deal(files.select("path"), "path", files).mapInArrow(scan, "fields map<string,string>, header string, payload binary, digest string")

@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from starloom.runtime import scratch_path
+from starloom.runtime import store as store
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder and read it from there."""
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def deal(rows: DataFrame, column: str, files: DataFrame) -> DataFrame:
+    """Rows that say what to do with files, dealt by file over as many tasks as there are files.
+
+    The rows are few and small, so without a number Spark would put them into one task.
+    """
+    return rows.repartition(max(files.count(), 1), column)
 
 
 def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.words import pieces, text_buffers
+
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 _BYTES_AT_ONCE = 1 << 24
 _ONES = np.uint64(0x0101010101010101)  # 1 in each byte
@@ -58,15 +60,10 @@ class Texts:
     """Some texts as one row of bytes, with marks on the last byte of each unit and on the first of each character."""
 
     def __init__(self, texts: pa.Array):
-        column = texts.cast(pa.large_binary()).fill_null(b"")
-        _, places, data = column.buffers()
-        places = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1]
-        size = int(places[-1] - places[0])
-        padded = np.full((size // 8 + 1) * 8, 0x20, np.uint8)
-        if size:
-            padded[:size] = np.frombuffer(data, np.uint8)[places[0] : places[-1]]
-        self.data, places = memoryview(padded), places - places[0]
-        self.start, self.end = places[:-1], places[1:]
+        data, places = text_buffers(texts)
+        padded = np.full((len(data) // 8 + 1) * 8, 0x20, np.uint8)
+        padded[: len(data)] = data
+        self.data, self.start, self.end = memoryview(padded), places[:-1], places[1:]
         words = padded.view("<u8")
         white = _white(words)
         next_white = white >> np.uint64(8) | np.append(white[1:], _HIGH) << np.uint64(56)
@@ -93,10 +90,8 @@ class Texts:
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in batches of about 16 MB of text, or of one longer text."""
     for batch in batches:
-        sizes = np.array([0 if x is None else x for x in pc.binary_length(batch["text"]).to_pylist()], np.int64)
-        part = (np.cumsum(sizes) - sizes) // _BYTES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
-        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+        sizes = np.diff(text_buffers(batch["text"])[1])
+        yield from (batch.slice(a, b - a) for a, b in pieces(sizes, _BYTES_AT_ONCE))
 
 
 def _reorder(seed: int, percent: int, suffix_first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,16 +1,19 @@
 """Packing of documents into training sequences, each with documents like the one it starts with.
 
 Documents are dealt into shards by likeness, and each shard gets a BM25 index over
-its token ids, with weights that hold for all documents. A sequence starts with a seed document; the index returns the
-unused documents nearest to it, and these fill the rest of the sequence. A
-document that does not fit is cut, and what is left of it starts the next one.
-So only the last sequence of a shard is not full.
+its token ids, with weights that hold for all documents. A sequence starts with a seed
+document; the index returns the unused documents nearest to it, and these fill the
+rest of the sequence. A document that does not fit is cut, and what is left of it
+starts the next one. So only the last sequences of a shard are not full.
+
+A seed finds no neighbours in other shards. One shard for all documents would find
+them all, at a cost that grows with the square of the number of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +22,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import store
-from starloom.llm.tokens import default_tokenizer, encoder
+from starloom.llm.tokens import default_tokenizer, encoder, with_end
 
 END_OF_TEXT = 0
 _K1, _B = 1.2, 0.75
 _COMMON = 8  # terms of more than one in so many documents are kept as rows with a weight for every document
 _FIRST = 32
+_REBUILD = 0.75  # the index is built anew when a smaller part of its documents is unused
 _SHARD_TOKENS = 8_000_000
+_SAMPLE = 262_144  # most documents that the order of shards is fitted on
 _DIRECTIONS, _LEAF = 64, 24
 
 
+def occurrences(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and count of every distinct term of each document, in that order."""
+    keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | ids
+    keys, counts = np.unique(keys[ids != END_OF_TEXT], return_counts=True)
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(ids.dtype), counts
+
+
 class Terms:
     """BM25 weights of token ids, from the number of documents that hold each one."""
 
     def __init__(self, found: np.ndarray, documents: int, tokens: int):
         self._mean = tokens / max(documents, 1)
-        self._idf = np.log1p((documents - found + 0.5) / (found + 0.5))
+        self.idf = np.log1p((documents - found + 0.5) / (found + 0.5))
 
-    def weigh(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct terms of a document and the weight of each."""
-        terms, counts = np.unique(ids[ids != END_OF_TEXT], return_counts=True)
-        damped = _K1 * (1 - _B + _B * len(ids) / self._mean)
-        return terms, (self._idf[terms] * counts * (_K1 + 1) / (counts + damped)).astype(np.float32)
+    def weigh(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Weights of terms that occur so often in documents of such lengths."""
+        damped = _K1 * (1 - _B + _B * lengths / self._mean)
+        return (self.idf[terms] * counts * (_K1 + 1) / (counts + damped)).astype(np.float32)
 
 
 class Likeness:
     """Places between 0 and 1 for documents, close together for like ones.
 
-    Weighted terms are projected on a few random directions. A sample of such
-    vectors is halved again and again along the direction in which it is widest,
-    and each part gets as much of the range as it has of the sample's size. What
-    falls into one part is spread over its range, so large groups fill many shards.
+    Each term counts towards one of a few directions, by chance. A sample of the
+    documents' vectors is halved again and again along the direction in which it is
+    widest, and each part gets as much of the range as it has of the sample's size.
+    Inside the smallest parts, documents stand in their order along that direction, and
+    equal ones are spread over the room of all such in the sample. So large groups of
+    copies fill many shards.
     """
 
-    def __init__(self, vectors: np.ndarray, sizes: np.ndarray):
-        self._tree = self._halve(vectors.astype(float), sizes / max(sizes.sum(), 1))
+    def __init__(self, idf: np.ndarray):
+        chance = np.random.default_rng(1)
+        self._direction = chance.integers(0, _DIRECTIONS, len(idf))
+        self._weight = idf * chance.choice([-1.0, 1.0], len(idf))
+        self._weight[END_OF_TEXT] = 0
+        self._tree: tuple = ()
 
-    def _halve(self, vectors: np.ndarray, sizes: np.ndarray) -> tuple | None:
-        if len(vectors) < 2 * _LEAF:
-            return None
+    def vectors(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        owner = np.repeat(np.arange(len(sizes)) * _DIRECTIONS, sizes)
+        found = np.bincount(owner + self._direction[ids], self._weight[ids], len(sizes) * _DIRECTIONS).reshape(-1, _DIRECTIONS)
+        return (found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+    def fit(self, vectors: np.ndarray, sizes: np.ndarray) -> None:
+        self._tree = self._halve(vectors.astype(float), sizes)
+
+    def _halve(self, vectors: np.ndarray, sizes: np.ndarray) -> tuple:
+        if len(vectors) < 2:
+            return ()
         way = np.linalg.eigh(np.cov(vectors.T))[1][:, -1]
         along = vectors @ way
         middle = np.median(along)
@@ -65,16 +90,24 @@ class Likeness:
         if not right.any():
             right = along >= middle
             middle = np.nextafter(middle, -np.inf)
-        if right.all():
-            return None
-        return way, middle, sizes[~right].sum() / sizes.sum(), self._halve(vectors[~right], sizes[~right]), self._halve(vectors[right], sizes[right])
+        if right.all() or len(vectors) < 2 * _LEAF:
+            return way, np.sort(along)
+        share = sizes[~right].sum() / sizes.sum()
+        return way, middle, share, self._halve(vectors[~right], sizes[~right]), self._halve(vectors[right], sizes[right])
 
     def places(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """The place of each vector; ``spread`` (0 to 1) says where in the range of its part."""
+        """The place of each vector; ``spread`` (0 to 1) tells equal ones apart."""
         places = np.array(spread, float)
 
-        def put(some: np.ndarray, node: tuple | None, low: float, high: float) -> None:
-            if node is None or not len(some):
+        def put(some: np.ndarray, node: tuple, low: float, high: float) -> None:
+            if not len(some):
+                return
+            if len(node) < 3:
+                if node:
+                    way, order = node
+                    along = vectors[some] @ way
+                    first, last = np.searchsorted(order, along - 1e-5), np.searchsorted(order, along + 1e-5, "right")
+                    places[some] = (first + places[some] * (last - first + 1)) / (len(order) + 1)
                 places[some] = low + places[some] * (high - low)
                 return
             way, middle, share, left, right = node
@@ -87,173 +120,202 @@ class Likeness:
 
 
 class Index:
-    """BM25 over the token ids of a shard's documents."""
-
-    def __init__(self, docs: list[np.ndarray], weights: Terms):
-        n, own = len(docs), [weights.weigh(x) for x in docs]
-        sizes = [len(x) for x, _ in own]
-        owner, term, weight = np.repeat(np.arange(n), sizes), *map(np.concatenate, zip(*own))
-        found = np.bincount(term, minlength=1)
-        self._n, self._own = n, np.concatenate(([0], np.cumsum(sizes)))
-        self._term = term
+    """BM25 over the token ids of a shard's documents, which stand in a row."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, weights: Terms):
+        self._owner, self._term, counts = occurrences(ids, sizes)
+        self._weight = weights.weigh(self._term, counts, sizes[self._owner])
+        self._own = np.searchsorted(self._owner, np.arange(len(sizes) + 1))
+        self._build(np.ones(len(sizes), bool))
+
+    def _build(self, unused: np.ndarray) -> None:
+        """Index the unused documents alone."""
+        self._docs = np.flatnonzero(unused)
+        n, some = len(self._docs), unused[self._owner]
+        owner, term, weight = (np.cumsum(unused) - 1)[self._owner[some]], self._term[some], self._weight[some]
+        found = np.bincount(term, minlength=int(self._term.max(initial=0)) + 1)
         common = found * _COMMON > n
         self._row = np.where(common, np.cumsum(common) - 1, -1)
         self._common = np.zeros((int(common.sum()), n), np.float32)
         dense = common[term]
         self._common[self._row[term[dense]], owner[dense]] = weight[dense]
         order = np.argsort(term, kind="stable")
-        self._docs, self._scores = owner[order], weight[order]
+        self._places, self._scores = owner[order], weight[order]
         self._lists = np.concatenate(([0], np.cumsum(found)))
 
     def nearest(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share a term with the seed, by their score over all its terms, ties in order."""
+        left = unused[self._docs]
+        if np.count_nonzero(left) < _REBUILD * len(left):
+            self._build(unused)
+            left = np.ones(len(self._docs), bool)
         terms = self._term[self._own[seed] : self._own[seed + 1]]
         rows = self._row[terms]
-        spans = [slice(self._lists[t], self._lists[t + 1]) for t in terms[rows < 0].tolist()]
-        scores = np.zeros(self._n, np.float32)
-        if spans:
-            docs, weights = (np.concatenate([x[y] for y in spans]) for x in (self._docs, self._scores))
-            scores += np.bincount(docs, weights, self._n)
+        rare = terms[rows < 0].astype(np.int64)
+        starts, sizes = self._lists[rare], self._lists[rare + 1] - self._lists[rare]
+        at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        scores = np.bincount(self._places[at], self._scores[at], len(left)).astype(np.float32)
         for row in rows[rows >= 0].tolist():
             scores += self._common[row]
-        scores[~unused] = 0
-        first = np.partition(scores, -_FIRST)[-_FIRST] if self._n > _FIRST else 0
+        scores[~left] = 0
+        first = np.partition(scores, -_FIRST)[-_FIRST] if len(scores) > _FIRST else 0
         for some in (scores >= first, scores < first):  # most sequences are full before the second part is sorted
             found = np.flatnonzero(some & (scores > 0))
-            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
+            yield from self._docs[found[np.argsort(-scores[found], kind="stable")]].tolist()
 
 
-def fill(docs: list[np.ndarray], length: int, weights: Terms) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces (document, start, length, sequence, offset) that cover every document once."""
-    if not docs:
-        return
-    index, unused, fresh = Index(docs, weights), np.ones(len(docs), bool), iter(range(len(docs)))
-    sequence, offset, seed, near = 0, 0, 0, None
-    doc = next(fresh)
+def fill(keys: Sequence, ids: np.ndarray, sizes: np.ndarray, length: int, weights: Terms) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces (document, start, length, sequence, offset) that cover every document once.
+
+    Documents with equal keys that are not null never share a sequence.
+    """
+    index, unused = Index(ids, sizes, weights), np.ones(len(sizes), bool)
+    fresh, waiting, sizes = iter(range(len(sizes))), deque(), sizes.tolist()
+    sequence, offset, seed, near, here = 0, 0, 0, None, set()
+
+    def fits(doc: int) -> bool:
+        return keys[doc] is None or keys[doc] not in here
+
+    def following() -> int | None:
+        for _ in range(len(waiting)):
+            if fits(doc := waiting.popleft()):
+                return doc
+            waiting.append(doc)
+        for doc in fresh:
+            if unused[doc]:
+                if fits(doc):
+                    return doc
+                unused[doc] = False
+                waiting.append(doc)
+        return None
+
+    doc = following()
     while doc is not None:
         unused[doc], start = False, 0
-        while start < len(docs[doc]):
+        while start < sizes[doc]:
             if offset == length:
-                sequence, offset = sequence + 1, 0
+                sequence, offset, here = sequence + 1, 0, set()
             if offset == 0:
                 seed, near = doc, None
-            piece = min(len(docs[doc]) - start, length - offset)
+            here.add(keys[doc])
+            piece = min(sizes[doc] - start, length - offset)
             yield doc, start, piece, sequence, offset
             start, offset = start + piece, offset + piece
         doc = None
         if offset < length:
             near = near or index.nearest(seed, unused)
-            doc = next((x for x in near if unused[x]), None)
+            doc = next((x for x in near if unused[x] and fits(x)), None)
         if doc is None:
-            doc = next((x for x in fresh if unused[x]), None)
+            if offset == length:
+                here = set()
+            doc = following()
+            if doc is None and waiting:  # only copies of what is here are left
+                sequence, offset, here, doc = sequence + 1, 0, set(), waiting.popleft()
 
 
 _PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64())])
+_ROWS = 2_000
 
 
-def _kind(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+def _ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a binary column in a row, and how many each value has."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind), np.diff(offsets) // kind.itemsize
 
 
 def _encode(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Token ids of each text and the id 0 after it, in as few bytes as the vocabulary needs."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = encoder(tokenizer), np.array([END_OF_TEXT], "<u4").tobytes()
-        kind = _kind(own.vocabulary)
         for batch in batches:
-            ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in own.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
+            row = 0
+            for ids, sizes in encoder(tokenizer).encode(batch["text"]):
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(row, len(sizes)), with_end(ids, sizes, END_OF_TEXT)], ["key", "ids"])
+                row += len(sizes)
 
     return encode
 
 
-def _count(vocabulary: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count(vocabulary: int, kind: np.dtype) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How many documents hold each id; after the last id, the number of documents and that of their tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary + 2, np.int64)
         for batch in batches:
-            for ids in batch["ids"].to_pylist():
-                own = np.frombuffer(ids, kind)
-                counts[np.unique(own)] += 1
-                counts[vocabulary:] += 1, len(own)
+            ids, sizes = _ids(batch["ids"], kind)
+            counts[:vocabulary] += np.bincount(occurrences(ids, sizes)[1], minlength=vocabulary)
+            counts[vocabulary:] += len(sizes), len(ids)
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some])], ["term", "n"])
 
     return count
 
 
-@cache
-def _directions(vocabulary: int) -> np.ndarray:
-    return np.random.default_rng(1).standard_normal((vocabulary, _DIRECTIONS), np.float32)
-
-
 def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, length: int = 1024) -> DataFrame:
     """Pack all documents, each followed by id 0, into sequences of at most ``length`` token ids.
 
     Returns one row per piece of a document: key, start (its document's ids
     before it), ids (little-endian unsigned 32-bit), doc_tokens (ids of the whole
     document), sequence_id and offset in that sequence. A null text is encoded as
-    an empty one, so every row has its id 0 packed; rows with equal or null keys
-    stay apart. An empty table gives no pieces.
+    an empty one, so every row has its id 0 packed. Rows that repeat a key are all
+    packed, but never into one sequence, even if some sequences stay short for that;
+    rows with a null key may share one. An empty table gives no pieces.
     """
 
     encoded = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     encoded = store(encoded.mapInArrow(_encode(tokenizer), "key bigint, ids binary"), "token-ids")
-    vocabulary = encoder(tokenizer).vocabulary
-    kind = _kind(vocabulary)
+    vocabulary, kind = encoder(tokenizer).vocabulary, encoder(tokenizer).kind
     found = encoded.select("ids").mapInArrow(_count(vocabulary, kind), "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(vocabulary + 2, np.int64)
     counts[found["term"]] = found["n"]
     documents, tokens = counts[vocabulary:].tolist()
     weights = Terms(counts[:vocabulary], documents, tokens)
+    likeness = Likeness(weights.idf)
     shards = max(1, -(-tokens // _SHARD_TOKENS))
 
-    def vectors(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        directions = _directions(vocabulary)
-        own = [np.frombuffer(x, kind) for x in ids.to_pylist()]
-        out = np.zeros((len(own), _DIRECTIONS), np.float32)
-        for row, (terms, weight) in zip(out, map(weights.weigh, own)):
-            row[:] = weight @ directions[terms]
-        return out, np.array([len(x) for x in own])
-
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes = vectors(batch["ids"])
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), pa.array(sizes, pa.int64())], ["vector", "size"])
+            ids, sizes = _ids(batch["ids"], kind)
+            vectors = [x.tobytes() for x in likeness.vectors(ids, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary()), pa.array(sizes, pa.int64())], ["vector", "size"])
 
-    deal = F.xxhash64("key", "ids")
-    rows = encoded.withColumn("deal", deal)
-    likeness = Likeness(np.zeros((0, _DIRECTIONS)), np.zeros(0))
+    rows = encoded.withColumn("deal", F.xxhash64("key", "ids"))
     if shards > 1:
-        share = int(1_000_000 * min(1, min(max(8_192, 64 * shards), 65_536) / documents))
-        some = rows.where(F.pmod("deal", F.lit(1_000_000)) < share).select("ids").mapInArrow(sample, "vector binary, size bigint").toPandas()
+        share = int(10**12 * min(1, min(max(8_192, 64 * shards), _SAMPLE) / documents))
+        some = rows.where(F.pmod("deal", F.lit(10**12)) < share).select("ids").mapInArrow(sample, "vector binary, size bigint").toPandas()
         # Half by tokens and half by documents, so that no shard has many more than its share of either.
-        likeness = Likeness(np.array([np.frombuffer(x, np.float32) for x in some["vector"]]), some["size"].to_numpy() + tokens / documents)
+        vectors = np.frombuffer(b"".join(some["vector"]), np.float32).reshape(-1, _DIRECTIONS)
+        likeness.fit(vectors, some["size"].to_numpy() + tokens / documents)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spread = (batch["deal"].to_numpy() >> 11) / 2**53 + 0.5
-            places = likeness.places(vectors(batch["ids"])[0], spread)
+            places = likeness.places(likeness.vectors(*_ids(batch["ids"], kind)), spread)
             shard = np.minimum(places * shards, shards - 1).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = [], []
+        keys, ids, sizes = [], [np.zeros(0, kind)], [np.zeros(0, np.int64)]
         for batch in batches:
             keys += batch["key"].to_pylist()
-            ids += [np.frombuffer(x, kind) for x in batch["ids"].to_pylist()]
-        first, rows = TaskContext.get().partitionId() << 32, []
-        for doc, start, size, sequence, offset in fill(ids, length, weights):
-            piece = ids[doc][start : start + size].astype("<u4").tobytes()
-            rows.append((keys[doc], start, piece, len(ids[doc]), first + sequence, offset))
-            if len(rows) == 2000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
+            own, counts = _ids(batch["ids"], kind)
+            ids.append(own.copy())
+            sizes.append(counts)
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        at, first, rows = np.cumsum(sizes) - sizes, TaskContext.get().partitionId() << 32, []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
+
+        for doc, start, size, sequence, offset in fill(keys, ids, sizes, length, weights):
+            piece = ids[at[doc] + start : at[doc] + start + size].astype("<u4").tobytes()
+            rows.append((keys[doc], start, piece, sizes[doc], first + sequence, offset))
+            if len(rows) == _ROWS:
+                yield batch()
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
+            yield batch()
 
     if shards > 1:
         rows = rows.mapInArrow(place, "key bigint, ids binary, deal bigint, shard int")

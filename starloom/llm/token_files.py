@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import shared_folder, store
+from starloom.llm.frames import deal, shared_folder, store
 from starloom.llm.tokens import default_tokenizer, encoder
 from starloom.llm.words import mix
 from starloom.runtime import scratch_path
@@ -124,33 +124,31 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, fold
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        kind = "<u2" if encode.vocabulary <= 1 << 16 else "<u4"
         files, path = shared_folder(folder)
         files.create_dir(path, recursive=True)
         name, keys, counts, nulls = f"shard-{uuid.uuid4().hex}", [], [], 0
-        end = np.array([END_OF_TEXT], kind).tobytes()
         with files.open_output_stream(f"{path}/{name}.ids", buffer_size=1 << 20) as out:
             for batch in batches:
                 nulls += batch["key"].null_count
                 keys.append(batch["key"].drop_null().to_numpy())
-                for ids in encode.encode(batch["text"].to_pylist()):
-                    out.write(np.frombuffer(ids, "<u4").astype(kind).tobytes() + end)
-                    counts.append(len(ids) // 4 + 1)
+                for ids, sizes in encode.encode(batch["text"]):
+                    out.write(np.insert(ids, np.cumsum(sizes), END_OF_TEXT).tobytes())
+                    counts.append(sizes + 1)
         if not counts:
             files.delete_file(f"{path}/{name}.ids")
             return
-        own = np.concatenate(keys)
+        own, counts = np.concatenate(keys), np.concatenate(counts)
         index, (distinct, first) = KeyIndex.build(own), np.unique(own, return_index=True)
         places = np.zeros(len(distinct), np.int64)
         places[index.find(distinct)] = first + nulls
         data = io.BytesIO()
-        np.savez(data, keys=own, nulls=nulls, kind=kind, places=places, levels=index.levels, bits=index.bits,
+        np.savez(data, keys=own, nulls=nulls, kind=encode.kind.str, places=places, levels=index.levels, bits=index.bits,
                  fingerprints=index.fingerprints, offsets=np.concatenate(([0], np.cumsum(counts))))
         with files.open_output_stream(f"{path}/{name}.index") as out:
             out.write(data.getvalue())
         low = int(own[0]) if len(own) else None
         yield pa.RecordBatch.from_pylist(
-            [{"folder": folder, "name": name, "first_key": None if nulls else low, "documents": len(counts), "tokens": sum(counts)}],
+            [{"folder": folder, "name": name, "first_key": None if nulls else low, "documents": len(counts), "tokens": int(counts.sum())}],
             schema=pa.schema([("folder", pa.string()), ("name", pa.string()), ("first_key", pa.int64()), ("documents", pa.int64()), ("tokens", pa.int64())]),
         )
 
@@ -184,7 +182,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                          pa.array([shard.at(p).astype("<u4").tobytes() for p in own], pa.binary())], ["key", "start", "ids"])
 
     shards = manifest.select("folder", "name", "start")
-    return shards.repartition("name").mapInArrow(read, "key bigint, start bigint, ids binary")
+    return deal(shards, "name", manifest).mapInArrow(read, "key bigint, start bigint, ids binary")
 
 
 def token_files(spark, folder: str, tokenizer: str | None = None) -> DataFrame:

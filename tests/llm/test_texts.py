@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,9 +116,17 @@ def _ids(rows):
 
 def test_encoder_equals_the_library():
     texts = ["a  b", "x \n y", "a\tb\t\nc", " a ", "a\x1cb c", "12,3. 4.", "a\n b", "é é, ñ.", "foo.\nbar,", "don't", "a\0b", ". , a.", "", None]
+    # Made-up strings of white space, letters, digits, marks and special tokens in any order.
+    parts = [*"  \n\t\r\x0b\x0c\x1d\x85\xa0\u1680\u2009\u2028\u3000", *"abcAB,.'!7é漢", "e\u0301", "\u201c", "'s", "<|endoftext|>", "word", " the", "\n\n"]
+    chance = random.Random(4)
+    texts += ["".join(chance.choices(parts[:4] + parts[14:] if i % 3 else parts, k=chance.randrange(30))) for i in range(4000)]
     encoder, tokenizer = TextEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    column, found = pa.array([None, *texts])[1:], []
+    for _ in range(2):  # the second time all pieces are known
+        for ids, sizes in encoder.encode(column):
+            found += [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == 2 * [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_token_files_round_trip(docs, rows, nothing):
@@ -181,7 +190,7 @@ def test_packing_ranks_by_all_terms():
             score = sum(np.log1p((n - found[t] + 0.5) / (found[t] + 0.5)) * own[t] * 2.2 / (own[t] + damped) for t in counts[seed] if t in own)
             if unused[i] and score:
                 expected[i] = score
-        near = list(Index(docs, weights).nearest(seed, unused))
+        near = list(Index(np.concatenate(docs).astype(np.uint16), np.array([len(x) for x in docs]), weights).nearest(seed, unused))
         assert sorted(near) == sorted(expected)
         assert [expected[x] for x in near] == pytest.approx(sorted(expected.values(), reverse=True), rel=1e-4)
 
@@ -198,6 +207,20 @@ def test_packing_deals_like_documents_into_one_shard(spark, monkeypatch):
     assert sum(max(x.values()) for x in shards.values()) >= 0.8 * sum(sum(x.values()) for x in shards.values())
 
 
+def test_copies_of_a_document_are_packed_apart(spark):
+    chance = random.Random(8)
+    rows = [(i, " ".join(chance.choices(["oak", "elm", "ash", f"n{i}"], k=30))) for i in range(120)]
+    rows = 2 * rows + [(None, "no key")] * 5
+    found = pack_documents(spark.createDataFrame(rows, "k bigint, t string"), "k", "t", default_tokenizer(), 256).collect()
+    assert sum(len(r.ids) // 4 for r in found) == sum(r.doc_tokens for r in found if r.start == 0)
+    assert sum(r.start == 0 for r in found) == 245
+    assert set(Counter((r.sequence_id, r.key) for r in found if r.key is not None).values()) == {1}
+    sizes = Counter()
+    for r in found:
+        sizes[r.sequence_id] += len(r.ids) // 4
+    assert sum(x < 256 for x in sizes.values()) <= 3
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mix_sources(docs, "doc_id", "source", "text", block_words=64).collect()
     again = mix_sources(docs.repartition(2), "doc_id", "source", "text", block_words=64).collect()

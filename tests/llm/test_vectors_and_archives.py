@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.archives import convert_archives, digest, read_warc
+from starloom.llm.frames import deal
 from starloom.llm.nearest import nearest
 
 
@@ -71,4 +72,14 @@ def test_arc_files_of_both_versions(spark):
     assert (again.fields["WARC-Type"], again.fields["WARC-Refers-To"], bytes(again.payload)) == ("revisit", kept.fields["WARC-Record-ID"], b"")
     assert again.fields["WARC-Payload-Digest"] == "sha1:" + digest(b"same")
     assert bytes(found["http://a.example/2"].payload) == b"\r\n\r\nx 1 2 3 4\n"
+    assert all(r.digest == digest(bytes(r.payload)) for r in found.values())
+    nothing = convert_archives(files.limit(0), F.col("url"))
+    assert (nothing.count(), read_warc(nothing).count()) == (0, 0)
     assert (found["dns:a.example"].fields["WARC-Type"], bytes(found["http://b.example/2"].payload)) == ("resource", b"")
+
+
+def test_files_are_dealt_over_the_cluster(spark):
+    names = spark.createDataFrame([(f"file {i}",) for i in range(40)], "path string").coalesce(1)
+    tasks = deal(names, "path", names).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 20  # hashes of some names agree
+    assert deal(names.limit(0), "path", names.limit(0)).count() == 0
