@@ -11,9 +11,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import sales_model as M
+from starloom.plans.named_tables import load_named_tables
 from starloom.plans.staging import read_feed_tables, staged_main
 from starloom.plans.warehouse import SalesTables
 from starloom.runtime import scratch_path
+from starloom.sources.catalog import describe_tables
 from starloom.sources.tables import write_fact
 
 
@@ -118,3 +120,9 @@ def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     tables = prepared_tables(spark, folder)
     write_fact(tables.fact, path, tables.products.count())
     return spark.read.parquet(path).select(*M.TABLE_COLUMNS["f_sales"], "sale_month")
+
+
+def declare_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staging and warehouse tables under their names and list their columns, as declared and filled."""
+    staged = staged_main(read_feed_tables(spark, folder))
+    return describe_tables(spark, load_named_tables(spark, staged, scratch_path(spark, "catalog")))
