@@ -26,10 +26,10 @@ from starloom.llm.tokens import default_tokenizer, encoder, with_end
 
 END_OF_TEXT = 0
 _K1, _B = 1.2, 0.75
-_COMMON = 8  # terms of more than one in so many documents are kept as rows with a weight for every document
+_COMMON = 32  # terms of more than one in so many documents are kept as rows with a weight for every document
 _FIRST = 32
 _REBUILD = 0.75  # the index is built anew when a smaller part of its documents is unused
-_SHARD_TOKENS = 8_000_000
+_SHARD_TOKENS = 4_000_000
 _SAMPLE = 262_144  # most documents that the order of shards is fitted on
 _DIRECTIONS, _LEAF = 64, 24
 
