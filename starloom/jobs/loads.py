@@ -12,6 +12,7 @@ from starloom.plans.late_batch import added_members, load_late_records
 from starloom.plans.staging import read_feed_tables, stage_records, staged_main
 from starloom.plans.warehouse import current_run, new_run_folder, publish, read_marker, read_tables, stage_to_table
 from starloom.runtime import scratch_path
+from starloom.streaming.sales_stream import read_table, start_sales_stream
 
 
 def publish_main(spark: SparkSession, folder: str, root: str) -> None:
@@ -63,3 +64,15 @@ def publish_late_batch(spark: SparkSession, folder: str) -> DataFrame:
     publish_main(spark, folder, root)
     publish_late(spark, folder, root)
     return table_rows(read_tables(spark, current_run(spark, root)))
+
+
+def stream_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that both deliveries give when they arrive as streams."""
+    output = scratch_path(spark, "sales-stream")
+    streams = []
+    for name in ("feed_rows", "feed_late"):
+        # The pattern lets a table be one file or a folder of them.
+        path = f"{folder}/{name}.parquet*"
+        streams.append(spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 64).parquet(path))
+    start_sales_stream(streams, output).awaitTermination()
+    return read_table(spark, output, "facts")

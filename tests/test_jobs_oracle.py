@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 
-MODULES = ("columns", "operators", "model", "quality", "reports", "loads")
+MODULES = ("analysis", "columns", "operators", "model", "quality", "reports", "loads")
 
 
 def _cases():
