@@ -28,8 +28,8 @@ END_OF_TEXT = 0
 _K1, _B = 1.2, 0.75
 _COMMON = 32  # terms of more than one in so many documents are kept as rows with a weight for every document
 _FIRST = 32
-_REBUILD = 0.75  # the index is built anew when a smaller part of its documents is unused
-_SHARD_TOKENS = 4_000_000
+_SEEDS = 256
+_SHARD_TOKENS, _SHARD_DOCUMENTS = 8_000_000, 4_096  # about, whichever comes first
 _SAMPLE = 262_144  # most documents that the order of shards is fitted on
 _DIRECTIONS, _LEAF = 64, 24
 
@@ -126,42 +126,39 @@ class Index:
         self._owner, self._term, counts = occurrences(ids, sizes)
         self._weight = weights.weigh(self._term, counts, sizes[self._owner])
         self._own = np.searchsorted(self._owner, np.arange(len(sizes) + 1))
-        self._build(np.ones(len(sizes), bool))
-
-    def _build(self, unused: np.ndarray) -> None:
-        """Index the unused documents alone."""
-        self._docs = np.flatnonzero(unused)
-        n, some = len(self._docs), unused[self._owner]
-        owner, term, weight = (np.cumsum(unused) - 1)[self._owner[some]], self._term[some], self._weight[some]
-        found = np.bincount(term, minlength=int(self._term.max(initial=0)) + 1)
-        common = found * _COMMON > n
+        self._size, found = len(sizes), np.bincount(self._term, minlength=1)
+        common = found * _COMMON > self._size
         self._row = np.where(common, np.cumsum(common) - 1, -1)
-        self._common = np.zeros((int(common.sum()), n), np.float32)
-        dense = common[term]
-        self._common[self._row[term[dense]], owner[dense]] = weight[dense]
-        order = np.argsort(term, kind="stable")
-        self._places, self._scores = owner[order], weight[order]
+        self._common = np.zeros((int(common.sum()), self._size), np.float32)
+        dense = common[self._term]
+        self._common[self._row[self._term[dense]], self._owner[dense]] = self._weight[dense]
+        order = np.argsort(self._term, kind="stable")
+        self._docs, self._scores = self._owner[order], self._weight[order]
         self._lists = np.concatenate(([0], np.cumsum(found)))
+        self._blocks: dict[int, np.ndarray] = {}
+
+    def _common_scores(self, seed: int) -> np.ndarray:
+        """Scores of all documents over the seed's common terms, worked out for a block of seeds at once."""
+        block, row = divmod(seed, _SEEDS)
+        if block not in self._blocks:
+            first, last = self._own[block * _SEEDS], self._own[min((block + 1) * _SEEDS, self._size)]
+            rows, has = self._row[self._term[first:last]], np.zeros((_SEEDS, len(self._common)), np.float32)
+            has[self._owner[first:last][rows >= 0] - block * _SEEDS, rows[rows >= 0]] = 1
+            self._blocks[block] = has @ self._common
+        return self._blocks[block][row]
 
     def nearest(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share a term with the seed, by their score over all its terms, ties in order."""
-        left = unused[self._docs]
-        if np.count_nonzero(left) < _REBUILD * len(left):
-            self._build(unused)
-            left = np.ones(len(self._docs), bool)
         terms = self._term[self._own[seed] : self._own[seed + 1]]
-        rows = self._row[terms]
-        rare = terms[rows < 0].astype(np.int64)
+        rare = terms[self._row[terms] < 0].astype(np.int64)
         starts, sizes = self._lists[rare], self._lists[rare + 1] - self._lists[rare]
         at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        scores = np.bincount(self._places[at], self._scores[at], len(left)).astype(np.float32)
-        for row in rows[rows >= 0].tolist():
-            scores += self._common[row]
-        scores[~left] = 0
+        scores = np.bincount(self._docs[at], self._scores[at], self._size).astype(np.float32) + self._common_scores(seed)
+        scores[~unused] = 0
         first = np.partition(scores, -_FIRST)[-_FIRST] if len(scores) > _FIRST else 0
         for some in (scores >= first, scores < first):  # most sequences are full before the second part is sorted
             found = np.flatnonzero(some & (scores > 0))
-            yield from self._docs[found[np.argsort(-scores[found], kind="stable")]].tolist()
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def fill(keys: Sequence, ids: np.ndarray, sizes: np.ndarray, length: int, weights: Terms) -> Iterator[tuple[int, int, int, int, int]]:
@@ -272,7 +269,7 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, length:
     documents, tokens = counts[vocabulary:].tolist()
     weights = Terms(counts[:vocabulary], documents, tokens)
     likeness = Likeness(weights.idf)
-    shards = max(1, -(-tokens // _SHARD_TOKENS))
+    shards = max(1, -(-tokens // _SHARD_TOKENS), -(-documents // _SHARD_DOCUMENTS))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from starloom.llm.words import SpanHashes, pieces, text_buffers
 
 _MOST_PIECES = 1_000_000
 _LONGEST = 64  # bytes; longer pieces are left to the library
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 _LETTER, _DIGIT, _OTHER, _WHITE, _ODD = range(5)
 
 
@@ -95,17 +95,41 @@ def _cut(data: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray
     return np.flatnonzero(begins)
 
 
+def place(slots: np.ndarray, at: np.ndarray, entries: np.ndarray, free: int) -> None:
+    """Put each entry into the first free slot from its own on, going round."""
+    while len(entries):
+        open_ = slots[at] == free
+        slots[at[open_]] = entries[open_]  # of several entries for one slot the last stays
+        left = slots[at] != entries
+        entries, at = entries[left], (at[left] + 1) % len(slots)
+
+
 class _Merges:
     """The merges of a BPE, applied to many pieces at once."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
         pairs = [x.split(" ") if isinstance(x, str) else x for x in merges]
         keys = np.array([vocabulary[a] << 16 | vocabulary[b] for a, b in pairs], np.int64)
-        order = np.argsort(keys)
-        self._keys, self._ranks = np.append(keys[order], -1), np.append(order, len(keys)).astype(np.int32)
+        self._keys = np.append(keys, -1)
+        self._slots = np.full(1 << 20, len(keys), np.int32)  # open addressing; the last rank is no pair's
+        place(self._slots, self._at(keys), np.arange(len(keys), dtype=np.int32), len(keys))
         self._results = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self._bytes = np.array([vocabulary[x] for _, x in sorted(_byte_characters().items())], np.int64)
 
+    def _at(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * 0x9E3779B1 >> 12) & (len(self._slots) - 1)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each pair; the number of all pairs for one that is never joined."""
+        at, none = self._at(keys), len(self._keys) - 1
+        ranks = self._slots[at]
+        wrong = np.flatnonzero((self._keys[ranks] != keys) & (ranks < none))
+        while len(wrong):
+            at[wrong] = (at[wrong] + 1) & (len(self._slots) - 1)
+            ranks[wrong] = found = self._slots[at[wrong]]
+            wrong = wrong[(self._keys[found] != keys[wrong]) & (found < none)]
+        return ranks
+
     def encode(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some pieces, which stand in a row, and how many each has.
 
@@ -115,11 +139,10 @@ class _Merges:
         ids, owner, done = self._bytes[data], np.repeat(np.arange(len(sizes)), sizes), []
         none = len(self._results)
         while len(ids):
-            keys = ids[:-1] << 16 | ids[1:]
-            at = np.searchsorted(self._keys[:-1], keys)
+            same = owner[1:] == owner[:-1]
             ranks = np.full(len(ids), none, np.int32)
-            ranks[:-1] = np.where((self._keys[at] == keys) & (owner[1:] == owner[:-1]), self._ranks[at], none)
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            ranks[:-1] = np.where(same, self._find(ids[:-1] << 16 | ids[1:]), none)
+            starts = np.flatnonzero(np.append(True, ~same))
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
             joined = (ranks == best) & (ranks < none)
             twice = np.flatnonzero(joined[1:] & joined[:-1]) + 1  # as in aaa: every other pair of such a run stays
@@ -161,11 +184,7 @@ class _Pieces:
     def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         entries = np.arange(len(self._hashes), len(self._hashes) + len(hashes), dtype=np.int32)
         at = (hashes & np.uint64(len(self._slots) - 1)).astype(np.int64)
-        while len(entries):
-            free = self._slots[at] == 0
-            self._slots[at[free]] = entries[free]  # of several entries for one slot the last stays
-            left = self._slots[at] != entries
-            entries, at = entries[left], (at[left] + 1) % len(self._slots)
+        place(self._slots, at, entries, 0)
         self._begins = np.append(self._begins, len(self._ids) + np.cumsum(sizes) - sizes)
         self._hashes, self._sizes = np.append(self._hashes, hashes), np.append(self._sizes, sizes)
         self._ids = np.append(self._ids, ids.astype(np.uint16))
