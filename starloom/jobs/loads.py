@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import sales_model as M
 from starloom.plans.late_batch import added_members, load_late_records
-from starloom.plans.staging import read_feed_tables, stage_records, staged_main
+from starloom.plans.staging import FeedTables, read_feed_tables, stage_records, staged_main
 from starloom.plans.warehouse import current_run, new_run_folder, publish, read_marker, read_tables, stage_to_table
 from starloom.runtime import scratch_path
 from starloom.streaming.sales_stream import read_table, start_sales_stream
@@ -18,17 +18,23 @@ from starloom.streaming.sales_stream import read_table, start_sales_stream
 def publish_main(spark: SparkSession, folder: str, root: str) -> None:
     """Publish the main delivery as the first version of the warehouse in ``root``."""
     run = new_run_folder(root)
-    publish(spark, stage_to_table(staged_main(read_feed_tables(spark, folder)), run), run, ["feed_rows"])
+    feed = read_feed_tables(spark, folder)
+    publish(spark, stage_to_table(staged_main(feed), run), run, listed_files(feed, "main"))
+
+
+def listed_files(feed: FeedTables, batch: str) -> list[str]:
+    """Names of a delivery's files, as its manifest lists them."""
+    return [r["file_name"] for r in feed.files.where(F.col("batch") == batch).select("file_name").collect()]
 
 
 def publish_late(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Add the late delivery to the warehouse in ``root``, unless it is there; returns the facts added."""
+    """Add those files of the late delivery that the warehouse in ``root`` lacks; returns the facts added."""
     feed, run = read_feed_tables(spark, folder), current_run(spark, root)
-    if "feed_late" in read_marker(spark, run)["loaded_files"]:
+    new = sorted(set(listed_files(feed, "late")) - set(read_marker(spark, run)["loaded_files"]))
+    if not new:
         return read_tables(spark, run)["f_sales"].limit(0)
-    return load_late_records(
-        spark, run, lambda start: stage_records(feed.late, feed.files, "late", start=start), ["feed_late"], root
-    )[1]
+    files = feed.files.join(spark.createDataFrame([(x,) for x in new], "file_name string"), "file_name", "left_semi")
+    return load_late_records(spark, run, lambda start: stage_records(feed.late, files, "late", start=start), new, root)[1]
 
 
 def table_rows(tables: dict[str, DataFrame]) -> DataFrame:

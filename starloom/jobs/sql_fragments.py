@@ -17,8 +17,6 @@ def clean(c: str) -> str:
     return f"nullif(trim({c}, ' '), '')"
 
 
-
-
 def store_key_text_sql(prefix: str = "") -> str:
     """SQL for the store key text; NULL name or location is skipped, other parts count NULL as ''."""
     parts = [f"trim({prefix}store_name, ' ')", f"trim({prefix}store_location, ' ')"] + [
@@ -48,16 +46,6 @@ def mdy(c: str) -> str:
     return f"CAST(strptime(trim({c}, ' '), '%m/%d/%Y') AS DATE)"
 
 
-
-
-
-
-
-
-
-
-
-
 def with_staged(select: str) -> str:
     """Reference SQL over the staged rows only."""
     return f"WITH {STAGED_CTE}\n{select}"

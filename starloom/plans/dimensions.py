@@ -101,20 +101,22 @@ def key_present(source: str):
     return ~is_blank(source)
 
 
-def first_rows(staged: DataFrame, name: str, key: Column, attributes: dict[str, Column]) -> DataFrame:
+def first_rows(staged: DataFrame, name: str, key: Column, sources: tuple[str, ...], attributes: dict[str, Column]) -> DataFrame:
     """Key, row_id and attributes of the earliest staged row of every key.
 
-    The winners are found on keys and row ids alone; only their rows are then
-    fetched and their attributes parsed.
+    One aggregation keeps the earliest row of each key, inside every task before its
+    shuffle. ``sources`` are the beginnings of the columns it carries along, so only the
+    winners' attributes are parsed.
     """
-    winners = staged.select(key.alias(name), "row_id").groupBy(name).agg(F.min("row_id").alias("row_id"))
-    return winners.join(staged, "row_id").select(name, "row_id", *[c.alias(n) for n, c in attributes.items()])
+    carried = [c for c in staged.columns if c.startswith(sources)]
+    firsts = staged.groupBy(key.alias(name)).agg(F.min(F.struct("row_id", *carried)).alias("_first"))
+    return firsts.select(name, "_first.*").select(name, "row_id", *[c.alias(n) for n, c in attributes.items()])
 
 
 def first_entity_rows(staged: DataFrame, spec: M.EntitySpec, extra: dict | None = None) -> DataFrame:
     """The earliest staged row of every business key (smallest row_id supplies every attribute)."""
     rows = staged.where(key_present(spec.key_source))
-    return first_rows(rows, spec.key_col, to_int(spec.key_source), {**spec.attributes, **(extra or {})})
+    return first_rows(rows, spec.key_col, to_int(spec.key_source), spec.sources, {**spec.attributes, **(extra or {})})
 
 
 def attach_customer_lookups(firsts: DataFrame, pet_types: DataFrame, pet_breeds: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def build_products(staged: DataFrame, lookups: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ hash-keyed
 def first_store_rows(staged: DataFrame) -> DataFrame:
-    return first_rows(staged, "store_key", M.store_key(), M.store_attrs())
+    return first_rows(staged, "store_key", M.store_key(), ("store_",), M.store_attrs())
 
 
 def attach_store_city(firsts: DataFrame, countries: DataFrame, cities: DataFrame) -> DataFrame:
@@ -181,7 +183,7 @@ def build_stores(staged: DataFrame, countries: DataFrame, cities: DataFrame) ->
 
 
 def first_supplier_rows(staged: DataFrame) -> DataFrame:
-    return first_rows(staged, "supplier_key", M.supplier_key(), M.supplier_attrs())
+    return first_rows(staged, "supplier_key", M.supplier_key(), ("supplier_",), M.supplier_attrs())
 
 
 def build_suppliers(staged: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ class EntitySpec:
     id_col: str
     key_col: str
     key_source: str
+    sources: tuple[str, ...]  # beginnings of the feed columns that the attributes are taken from
     attributes: dict[str, Column] = field(default_factory=dict)
 
 
@@ -107,15 +108,15 @@ def _product_attrs() -> dict[str, Column]:
 
 
 def customer_spec() -> EntitySpec:
-    return EntitySpec("d_customers", "customer_id", "source_customer_id", "sale_customer_id", _customer_attrs())
+    return EntitySpec("d_customers", "customer_id", "source_customer_id", "sale_customer_id", ("customer_",), _customer_attrs())
 
 
 def seller_spec() -> EntitySpec:
-    return EntitySpec("d_sellers", "seller_id", "source_seller_id", "sale_seller_id", _seller_attrs())
+    return EntitySpec("d_sellers", "seller_id", "source_seller_id", "sale_seller_id", ("seller_",), _seller_attrs())
 
 
 def product_spec() -> EntitySpec:
-    return EntitySpec("d_products", "product_id", "source_product_id", "sale_product_id", _product_attrs())
+    return EntitySpec("d_products", "product_id", "source_product_id", "sale_product_id", ("product_", "pet_category"), _product_attrs())
 
 
 # Hash keys. Store: a NULL name or location is skipped with its separator, the
