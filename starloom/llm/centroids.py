@@ -23,16 +23,22 @@ class Clusters(NamedTuple):
     centroids: DataFrame
 
 
-def _distance(point: Column, centroid: list[int]) -> Column:
-    """Squared Euclidean distance to a centroid."""
-    squares = F.zip_with(point, F.lit(np.array(centroid, np.int64)), lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, x: total + x)
+def _sum(values: Column, start: int = 0) -> Column:
+    return F.aggregate(values, F.lit(start).cast("bigint"), lambda total, x: total + x)
 
 
 def _nearest(point: Column, centroids: list[list[int]]) -> Column:
-    """Struct (distance, cluster) of the nearest centroid, ties to the smaller number."""
+    """Struct (rest, cluster) of the nearest centroid, ties to the smaller number.
+
+    A squared distance is the point's own square, which is the same for all centroids,
+    and the rest: the centroid's square minus twice the product of both.
+    """
     return F.array_min(F.array(*(
-        F.struct(_distance(point, x).alias("distance"), F.lit(i).alias("cluster")) for i, x in enumerate(centroids)
+        F.struct(
+            _sum(F.zip_with(point, F.lit(np.array([-2 * y for y in x], np.int64)), lambda a, b: a * b), sum(y * y for y in x)).alias("rest"),
+            F.lit(i).alias("cluster"),
+        )
+        for i, x in enumerate(centroids)
     )))
 
 
@@ -49,7 +55,7 @@ def cluster(
 
     Every row is a member of its own, also one that repeats a key or a vector. With
     fewer vectors than ``clusters`` there are as many clusters as vectors, some of them
-    empty if vectors are equal; an empty table gives none. A squared distance or a sum
+    empty if vectors are equal; an empty table gives none. A square or a sum
     beyond 64 bits fails the job.
     """
     spark, name = vectors.sparkSession, F.col(key).cast("string")
@@ -70,7 +76,9 @@ def cluster(
         for number, count, *totals in sums.collect():
             centroids[number] = [x // count for x in totals]
 
-    members = points.select("key", _nearest(F.col("point"), centroids).alias("near")).select("key", "near.cluster", "near.distance")
+    square = _sum(F.transform("point", lambda x: x * x))
+    members = points.select("key", square.alias("square"), _nearest(F.col("point"), centroids).alias("near"))
+    members = members.select("key", "near.cluster", (F.col("square") + F.col("near.rest")).alias("distance"))
     members = store(members, "members")
     inertia = {x.cluster: x.inertia for x in members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     found = [(i, x, inertia.get(i, 0), sum(inertia.values())) for i, x in enumerate(centroids)]
