@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import to_int
 from starloom.functions.text import clean
-from starloom.jobs.model import prepared_tables
+from starloom.jobs.model import prepared_tables, sales_tables
 from starloom.jobs.sql_fragments import STAGED_CTE, clean as clean_sql, mdy, with_staged
 from starloom.operators import dependencies
 from starloom.operators.repeats import repeated_rows
-from starloom.plans import customers
+from starloom.plans import conformed, customers
 from starloom.plans.quality import KEY_COLUMNS
 from starloom.plans.staging import main_records, read_feed_tables, staged_main
 from starloom.sources.feed_schema import FEED_COLUMNS
@@ -27,6 +27,12 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohorts(prepared_tables(spark, folder).fact)
 
 
+def conform_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which member each lookup row stands for, once spelling is left aside."""
+    tables = sales_tables(spark, folder)
+    return conformed.conform_lookups(tables.staged, tables.lookups)
+
+
 def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the feed's columns are determined by which other one."""
     columns = {c: to_int(c) if c in KEY_COLUMNS else clean(c) for c in FEED_COLUMNS}

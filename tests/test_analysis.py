@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from starloom.operators.dependencies import column_dependencies
 from starloom.operators.history import attribute_versions
 from starloom.operators.repeats import repeated_rows
+from starloom.plans.conformed import conform_lookups
 from starloom.plans.customers import customer_cohorts
+from starloom.plans.sales_model import COUNTRIES
+from starloom.sources.feed_schema import FEED_COLUMNS
+from tests.feed_files import sale
 
 
 def test_versions_have_neither_gaps_nor_overlaps(spark):
@@ -70,3 +74,16 @@ def test_customer_cohorts(spark):
     fact = spark.createDataFrame([(c, d, Decimal(p), q) for c, d, p, q in rows], "customer_id bigint, date_id int, total_price decimal(14,2), quantity int")
     assert sorted(map(tuple, customer_cohorts(fact).collect())) == [
         (202112, 0, 2, 2, Decimal("5.00"), 3), (202112, 2, 2, 1, Decimal("2.50"), 3), (202201, 0, 1, 1, Decimal("8.00"), 4)]
+
+
+def test_lookup_members_that_differ_in_spelling(spark):
+    composed, apart = "Cura\xe7ao", "Curac\u0327ao"
+    names = ["Unknown", "\tunknown\xa0", composed, apart, "New  York", "new york", "Grün"]
+    lookups = [("d_brands", i, x) for i, x in enumerate(names, 1)] + [("d_countries", 1, apart), ("d_countries", 2, composed)]
+    cells = [sale(product_brand=x, **dict.fromkeys(COUNTRIES.sources)) for x in [*names[1:], names[3], names[5], "Unused"]]
+    staged = spark.createDataFrame([tuple(x.get(c) for c in FEED_COLUMNS) for x in cells], ", ".join(f"{c} string" for c in FEED_COLUMNS))
+    found = conform_lookups(staged, spark.createDataFrame(lookups, "lookup string, id bigint, name string"))
+    assert {(r.table_name, r.id): (r.uses, r.conformed_id, r.conformed_name) for r in found.collect()} == {
+        ("d_brands", 1): (0, 1, names[0]), ("d_brands", 2): (1, 1, names[0]), ("d_brands", 3): (1, 4, apart), ("d_brands", 4): (2, 4, apart),
+        ("d_brands", 5): (1, 6, names[5]), ("d_brands", 6): (2, 6, names[5]), ("d_brands", 7): (1, 7, names[6]),
+        ("d_countries", 1): (0, 1, apart), ("d_countries", 2): (0, 1, apart)}
