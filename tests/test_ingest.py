@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.feed_schema import FEED_COLUMNS
-from starloom.sources.resumable import read_staging, stage_resumable
+from starloom.sources.resumable import read_ledger, read_staging, stage_resumable
 from starloom.sources.tables import append_by_name, declare_tables, declared_schema, write_fact
 from starloom.streaming.feed_stream import read_stream_output, start_feed_stream
 from tests.feed_files import sale, write_csv
@@ -46,6 +46,16 @@ def test_resumed_staging_equals_one_run(spark):
     assert _rows(read_staging(spark, staging), ["row_id", *FEED_COLUMNS]) == expected
 
 
+def test_write_jobs_do_not_grow_with_the_number_of_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = [write_csv(f"{folder}/in", f"{i}.csv", [sale(id=str(i))] if i % 100 == 0 else []) for i in range(700)]
+    assert stage_resumable(spark, paths, f"{folder}/staging") == 700
+    ledger = read_ledger(spark, f"{folder}/staging")
+    assert ledger.count() == 700
+    assert ledger.select("attempt").distinct().count() == 8
+    assert _rows(read_staging(spark, f"{folder}/staging"), ["row_id", "id"]) == [(i + 1, str(100 * i)) for i in range(7)]
+
+
 def test_stream_appends_each_file_once_across_restarts(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paths = _exports(f"{folder}/in")
