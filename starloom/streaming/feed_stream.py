@@ -35,10 +35,13 @@ def _commits_path(output_dir: str) -> str:
 
 
 def number_batch(batch: DataFrame) -> DataFrame:
-    """source_file, line_no and the 50 columns for one micro-batch of whole files."""
+    """source_file, line_no and the 50 columns for one micro-batch of whole files.
+
+    Only one small row for each file of the batch is sent around; the records stay where they are read.
+    """
     scanned = batch.withColumn("_scan_pos", F.monotonically_increasing_id())
     firsts = scanned.groupBy("source_file").agg(F.min("_scan_pos").alias("_first_pos"))
-    return scanned.join(firsts, "source_file").select(
+    return scanned.join(F.broadcast(firsts), "source_file").select(
         "source_file",
         (F.col("_scan_pos") - F.col("_first_pos") + 1).cast("bigint").alias("line_no"),
         *FEED_COLUMNS,
