@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import store
-from starloom.llm.labelled import labelled_sample, lenient_threshold
+from starloom.llm.labelled import labelled_documents
 from starloom.llm.words import SpanHashes, Words, mix, windows, words_of
+from starloom.operators.sequence import with_running_total
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MARKS = np.isin(np.arange(256), list(b"!?.,;:-_=+~^@/\\()[]{}\"'`"))
 _STARTS = (np.arange(256) & 0xC0) != 0x80  # bytes that begin a character
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks"]
+TREES, TREE_ROWS, DEPTH = 199, 256, 8
 
 
 def _repeats(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,81 +96,112 @@ def features(rows: dict[str, np.ndarray]) -> np.ndarray:
     return np.log10(np.column_stack([rows["word_chars"] / words, rows["n_symbols"] / chars, rows["n_marks"] / chars]) + 1e-3)
 
 
-class IsolationForest:
-    """Random binary trees over samples of rows. Nodes lie in arrays; children of node i are 2i + 1 and 2i + 2."""
+def _rest(n: int) -> float:
+    """Mean length of the paths that would separate n more rows."""
+    return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
-    def __init__(self, rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 1):
-        chance = np.random.default_rng(seed)
-        self.depth = int(np.ceil(np.log2(max(min(sample, len(rows)), 2))))
-        size = (2 << self.depth) - 1
-        self.feature = np.zeros((trees, size), np.int16)
-        self.split = np.full((trees, size), np.nan)
-        self.length = np.zeros((trees, size))
-        for tree in range(trees):
-            some = rows[chance.choice(len(rows), min(sample, len(rows)), replace=False)]
-            self._grow(tree, 0, 0, some, chance)
-        self.usual = self._rest(min(sample, len(rows)))
 
-    @staticmethod
-    def _rest(n: int) -> float:
-        """Mean length of the paths that would separate n more rows."""
-        return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
+def grow_tree(rows: np.ndarray, chance: np.random.Generator, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature and split of each node of one random tree over the rows, and the length of the paths that end there.
 
-    def _grow(self, tree: int, node: int, depth: int, rows: np.ndarray, chance: np.random.Generator) -> None:
+    Children of node i are 2i + 1 and 2i + 2. Lengths are shares of the usual one for so many rows.
+    """
+    size = (2 << depth) - 1
+    feature, split, length = np.zeros(size, np.int32), np.full(size, np.nan), np.zeros(size)
+    usual = max(_rest(len(rows)), 1)
+
+    def grow(node: int, level: int, rows: np.ndarray) -> None:
         low, high = rows.min(axis=0), rows.max(axis=0)
         apart = np.flatnonzero(high > low)
-        if depth == self.depth or not len(apart):
-            self.length[tree, node] = depth + self._rest(len(rows))
+        if level == depth or not len(apart):
+            length[node] = (level + _rest(len(rows))) / usual
             return
         one = chance.choice(apart)
         at = chance.uniform(low[one], high[one])
-        self.feature[tree, node], self.split[tree, node] = one, at
+        feature[node], split[node] = one, at
         left = rows[:, one] <= at
-        self._grow(tree, 2 * node + 1, depth + 1, rows[left], chance)
-        self._grow(tree, 2 * node + 2, depth + 1, rows[~left], chance)
-
-    def normality(self, rows: np.ndarray) -> np.ndarray:
-        """Mean path length over the usual one: low for odd rows."""
-        total = np.zeros(len(rows))
-        for feature, split, length in zip(self.feature, self.split, self.length):
-            node = np.zeros(len(rows), np.int64)
-            for _ in range(self.depth):
-                inner = ~np.isnan(split[node])
-                right = rows[np.arange(len(rows)), feature[node]] > split[node]
-                node = np.where(inner, 2 * node + 1 + right, node)
-            total += length[node]
-        return total / len(self.length) / max(self.usual, 1)
-
-
-def judge_documents(docs: DataFrame, key: str, text: str, labels: DataFrame, fit_rows: int = 20_000, most_lost: float = 0.005) -> DataFrame:
+        grow(2 * node + 1, level + 1, rows[left])
+        grow(2 * node + 2, level + 1, rows[~left])
+
+    grow(0, 0, rows)
+    return feature, split, length
+
+
+def deal_over_trees(labelled: DataFrame, documents: int) -> DataFrame:
+    """The statistics of all ``documents`` rows, dealt over the trees.
+
+    Few rows take part in several trees each, so that a tree has about ``TREE_ROWS`` of them or more.
+    """
+    copies = min(TREES, -(-TREES * TREE_ROWS // documents))
+    # TREES is prime, so steps of any length reach each tree once.
+    first, step = (F.pmod(F.xxhash64(F.lit(x), "key"), F.lit(n)) for x, n in (("first", TREES), ("step", TREES - 1)))
+    turns = F.sequence(F.lit(0), F.lit(copies - 1))
+    return labelled.select(*STATISTICS, F.explode(F.transform(turns, lambda i: F.pmod(first + i * (step + 1), F.lit(TREES)))).alias("tree"))
+
+
+def grow_forest(labelled: DataFrame, documents: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Isolation trees over the statistics of all ``documents`` rows; Spark grows each where its rows are."""
+
+    def grow(table: pa.Table) -> pa.Table:
+        rows = features({x: table[x].to_numpy() for x in STATISTICS})
+        rows = rows[np.lexsort(rows.T)]  # rows may come in any order
+        tree = table["tree"][0].as_py()
+        return pa.table([pa.array([x]) for x in (tree, *grow_tree(rows, np.random.default_rng(tree)))], ["tree", "feature", "split", "length"])
+
+    grown = deal_over_trees(labelled, documents).groupBy("tree").applyInArrow(grow, "tree bigint, feature array<int>, split array<double>, length array<double>").collect()
+    return [(np.array(x.feature), np.array(x.split), np.array(x.length)) for x in sorted(grown, key=lambda x: x.tree)]
+
+
+def normality(forest: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """Mean path length over the usual one: low for odd rows."""
+    total = np.zeros(len(rows))
+    for feature, split, length in forest:
+        node = np.zeros(len(rows), np.int64)
+        for _ in range(DEPTH):
+            inner = ~np.isnan(split[node])
+            right = rows[np.arange(len(rows)), feature[node]] > split[node]
+            node = np.where(inner, 2 * node + 1 + right, node)
+        total += length[node]
+    return total / len(forest)
+
+
+def value_at(rows: DataFrame, column: str, rank: int) -> float:
+    """The value at a rank, from 0, among all rows in ascending order."""
+    values = with_running_total(rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")), [column], "n", "before")
+    return values.where((F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))).first()[column]
+
+
+def judge_documents(docs: DataFrame, key: str, text: str, labels: DataFrame, most_lost: float = 0.005) -> DataFrame:
     """Statistics of every document, base_failed, normality and kept.
 
     base_failed: under 50 words, or over half of the words in repeated three-word
     runs. Others are kept unless their normality is below that of all but a share
     ``most_lost`` of the good labelled documents. ``labels`` has the key and quality
-    (1 good, 0 bad); at most ``fit_rows`` of its rows fit the forest and the threshold.
-    Without usable labels only the fixed rules decide. Null and empty texts fail them.
+    (1 good, 0 bad); all labelled documents that pass the fixed rules shape the forest,
+    and all good ones of them the threshold. Without usable labels only the fixed rules
+    decide. Null and empty texts fail them.
     """
     found = store(document_statistics(docs, key, text), "statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
     renamed = labels.select(F.col(key).alias("key"), "quality")
-    sample = labelled_sample(found.where(~F.col("base_failed")), "key", renamed, "quality", fit_rows).orderBy("key").toPandas()
-    good = sample["good"].to_numpy() == 1
-    if not good.any():
+    labelled = store(labelled_documents(found.where(~F.col("base_failed")), "key", renamed, "quality"), "labelled")
+    sizes = labelled.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("good") == 1).alias("good")).first()
+    if not sizes["good"]:
         return found.withColumn("normality", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
-    rows = features({x: sample[x].to_numpy() for x in STATISTICS})
-    forest = IsolationForest(rows)
-    threshold = lenient_threshold(forest.normality(rows), good, most_lost)
+    forest = grow_forest(labelled, sizes["all"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            normal = forest.normality(features({x: batch[x].to_numpy() for x in STATISTICS}))
-            kept = ~batch["base_failed"].to_numpy(zero_copy_only=False) & (normal >= threshold)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(normal), pa.array(kept)], [*batch.schema.names, "normality", "kept"])
+            normal = normality(forest, features({x: batch[x].to_numpy() for x in STATISTICS}))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(normal)], [*batch.schema.names, "normality"])
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(score, ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in rows.schema) + ", normality double")
 
-    schema = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in found.schema)
-    return found.mapInArrow(score, f"{schema}, normality double, kept boolean")
+    good = scored(labelled.where("good = 1").select(*STATISTICS))
+    threshold = value_at(good.select("normality"), "normality", int(most_lost * sizes["good"]))
+    return scored(found).withColumn("kept", ~F.col("base_failed") & (F.col("normality") >= threshold))
 
 
 def documents_by_rules(spark, folder: str) -> DataFrame:

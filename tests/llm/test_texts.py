@@ -19,7 +19,7 @@ from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm import packing
 from starloom.llm.packing import Index, Terms, pack_documents
 from starloom.llm.repeats import remove_repeats
-from starloom.llm.rules import judge_documents
+from starloom.llm.rules import STATISTICS, deal_over_trees, judge_documents, value_at
 from starloom.llm.token_files import KeyIndex, Shard, read_token_files, write_token_files
 from starloom.llm.tokens import TextEncoder, default_tokenizer
 
@@ -277,6 +277,19 @@ def test_rules_and_classifier_on_documents_without_labels(spark, nothing):
     assert judge_documents(nothing, "doc_id", "text", labels).count() == 0
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    values = [float(i % 97) for i in range(1000)]
+    rows = spark.createDataFrame([(x,) for x in values], "x double")
+    assert [value_at(rows, "x", k) for k in (0, 5, 500, 999)] == [sorted(values)[k] for k in (0, 5, 500, 999)]
+    # Made-up statistics of more documents than the trees need at least; each must be in one tree.
+    few, many = (spark.range(n).select(F.col("id").alias("key"), *((F.col("id") + 1).alias(x) for x in STATISTICS)) for n in (300, 60_000))
+    for docs, n in ((few, 300), (many, 60_000)):
+        dealt = deal_over_trees(docs, n)
+        assert dealt.select("n_words").distinct().count() == n
+        assert dealt.groupBy("tree", "n_words").count().where("count > 1").isEmpty()
+        assert dealt.groupBy("tree").count().agg(F.min("count")).first()[0] >= 200
+
+
 def test_classifier_rejects_toxic_documents(spark):
     chance = random.Random(7)
     rows, labels = [], []
