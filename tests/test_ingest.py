@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import runtime
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.feed_schema import FEED_COLUMNS
 from starloom.sources.resumable import read_ledger, read_staging, stage_resumable
@@ -46,6 +47,17 @@ def test_resumed_staging_equals_one_run(spark):
     assert _rows(read_staging(spark, staging), ["row_id", *FEED_COLUMNS]) == expected
 
 
+def test_addresses_of_many_files_take_few_lookups(spark, monkeypatch):
+    looked_up, lookup = [], runtime._fs_path
+    monkeypatch.setattr(runtime, "_fs_path", lambda spark, path: looked_up.append(path) or lookup(spark, path))
+    names = [f"export_{i} ({i % 7}).csv" for i in range(100)] + ["50%.csv", "a+b.csv", "é.csv"]
+    paths = [f"/tmp/some folder/{name}" for name in names]
+    found = runtime.file_uris(spark, paths)
+    assert len(looked_up) == 4
+    one_by_one = [lookup(spark, path) for path in paths]
+    assert found == [fs.makeQualified(p).toUri().toString().replace("file:///", "file:/") for fs, p in one_by_one]
+
+
 def test_write_jobs_do_not_grow_with_the_number_of_files(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paths = [write_csv(f"{folder}/in", f"{i}.csv", [sale(id=str(i))] if i % 100 == 0 else []) for i in range(700)]
