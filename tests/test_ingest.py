@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import runtime
+from starloom.sources import csv_feed
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.feed_schema import FEED_COLUMNS
 from starloom.sources.resumable import read_ledger, read_staging, stage_resumable
@@ -47,6 +48,28 @@ def test_resumed_staging_equals_one_run(spark):
     assert _rows(read_staging(spark, staging), ["row_id", *FEED_COLUMNS]) == expected
 
 
+@pytest.fixture
+def joins_by_hint(spark):
+    """Spark sends no table to the records by itself, as with tables that it takes for large ones."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _records_stay(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_numbering_csv_records_does_not_shuffle_them(spark, joins_by_hint, monkeypatch):
+    """However many files are listed."""
+    monkeypatch.setattr(csv_feed, "FILES_AT_ONCE", 2)
+    staged = stage_csv(spark, _exports(tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    assert _records_stay(staged)
+    assert _rows(staged, ["row_id"]) == [(i + 1,) for i in range(25)]
+
+
 def test_addresses_of_many_files_take_few_lookups(spark, monkeypatch):
     looked_up, lookup = [], runtime._fs_path
     monkeypatch.setattr(runtime, "_fs_path", lambda spark, path: looked_up.append(path) or lookup(spark, path))
