@@ -19,6 +19,8 @@ from starloom.sources.feed_schema import FEED_COLUMNS
 
 STAGED_COLUMNS = ("row_id", "source_file", "line_no", "load_seq", *FEED_COLUMNS)
 
+FILES_TO_SEND = 1_000_000
+
 
 @dataclass(frozen=True)
 class FeedTables:
@@ -45,12 +47,18 @@ def stage_records(records: DataFrame, manifest: DataFrame, batch: str, start: in
     When every file's line numbers run 1..n (a record's line_no is its
     position in the file), a record's row id is its file's offset in load
     order plus its line number: only the per-file totals (one row per file)
-    are ranked, and records never leave their partitions except to meet that
-    small table. Otherwise records are numbered by a global ordered pass.
+    are ranked and sent to the records, which never leave their partitions.
+    Spark would judge the totals by the size of the records they sum up, and
+    shuffle a large feed to meet them; only for more than ``FILES_TO_SEND``
+    files is that left to it. Feeds whose line numbers have gaps are numbered
+    by a global ordered pass.
     """
     listed = manifest.where(F.col("batch") == batch).select(
         F.col("file_name").alias("source_file"), "load_seq"
     )
+    few = listed.count() <= FILES_TO_SEND
+    if few:
+        listed = F.broadcast(listed)
     rows = records.join(listed, "source_file")
     per_file = rows.groupBy("source_file", "load_seq").agg(
         F.count(F.lit(1)).alias("_records"),
@@ -61,6 +69,8 @@ def stage_records(records: DataFrame, manifest: DataFrame, batch: str, start: in
     gaps = per_file.where((F.col("_first_line") != 1) | (F.col("_last_line") != F.col("_records")))
     if gaps.isEmpty():
         offsets = per_file.select("source_file", "_offset")
+        if few:
+            offsets = F.broadcast(offsets)
         numbered = rows.join(offsets, "source_file").withColumn(
             "row_id", (F.lit(start - 1) + F.col("_offset") + F.col("line_no")).cast("bigint")
         )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import runtime
+from starloom.plans.staging import stage_records
 from starloom.sources import csv_feed
 from starloom.sources.csv_feed import stage_csv
 from starloom.sources.feed_schema import FEED_COLUMNS
@@ -70,6 +71,15 @@ def test_numbering_csv_records_does_not_shuffle_them(spark, joins_by_hint, monke
     assert _rows(staged, ["row_id"]) == [(i + 1,) for i in range(25)]
 
 
+def test_numbering_feed_records_does_not_shuffle_them(spark, joins_by_hint):
+    columns = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in FEED_COLUMNS)
+    rows = spark.createDataFrame([(f"{f}.csv", n, *sale().values()) for f in range(3) for n in (1, 2)], columns)
+    files = spark.createDataFrame([(f"{f}.csv", 3 - f, "main") for f in range(3)], "file_name string, load_seq bigint, batch string")
+    staged = stage_records(rows, files, "main")
+    assert _records_stay(staged)
+    assert _rows(staged, ["row_id", "source_file", "line_no"]) == [(i + 1, f"{2 - i // 2}.csv", i % 2 + 1) for i in range(6)]
+
+
 def test_addresses_of_many_files_take_few_lookups(spark, monkeypatch):
     looked_up, lookup = [], runtime._fs_path
     monkeypatch.setattr(runtime, "_fs_path", lambda spark, path: looked_up.append(path) or lookup(spark, path))
