@@ -91,6 +91,27 @@ def _lowest(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes[at], np.minimum.reduceat(keys, at)
 
 
+def _several(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that come with more than one key, in order, with the lowest key of each.
+
+    One sixteenth of the hashes is sorted at a time, so this takes little memory beside ``runs``.
+    """
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for part in range(16):
+        picked = [(hashes[own], keys[own]) for hashes, keys in runs for own in [hashes >> np.uint64(60) == part]]
+        hashes, keys = (np.concatenate(x) for x in zip(*picked))
+        if not len(hashes):
+            continue
+        order = np.argsort(hashes, kind="stable")
+        hashes, keys = hashes[order], keys[order]
+        at = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+        low = np.minimum.reduceat(keys, at)
+        more = low < np.maximum.reduceat(keys, at)
+        found.append((hashes[at[more]], low[more]))
+    hashes, keys = (np.concatenate(x) for x in zip(*found))
+    return hashes, keys
+
+
 def _chunk_words(chunk: pa.Table) -> Iterator[tuple[Words, np.ndarray, pa.Array]]:
     for batch in chunk.combine_chunks().to_batches():
         keys = batch["key"].fill_null(_LAST).to_numpy()
@@ -176,32 +197,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
         return _ask(chunk["chunk"][0].as_py(), parts, hashes, keys)
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["key", "n_words", "n_removed", output, *(["carried"] if carry else [])]
-        if not chunk.num_rows:
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), *(chunk.schema.field(x).type for x in names[4:])]
-            return pa.table([pa.array([], kind) for kind in kinds], names=names)
-        lower, found = _told(answers), []
-        # A run that repeats within the chunk needs no answer: all its documents but the lowest lose it.
-        whole = [(words, keys, *windows(words, width), batch) for words, keys, batch in _chunk_words(chunk)]
-        some = [_lowest(hashes, keys[words.texts[starts]]) for words, keys, hashes, starts, _ in whole]
-        own, low = _lowest(*(np.concatenate(x) for x in zip(*some)))
-        for words, keys, hashes, starts, batch in whole:
-            repeated = _in(hashes, lower)
-            if len(own):
-                repeated |= low[np.searchsorted(own, hashes)] < keys[words.texts[starts]]
-            change = np.zeros(len(words.hashes) + 1, np.int64)
-            np.add.at(change, starts[repeated], 1)
-            np.add.at(change, starts[repeated] + width, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            n = len(words.counts)
-            removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
-            left = _texts(words, gone, removed) if output == "text" else _digests(words, gone, removed)
-            texts = batch["text"].slice(words.row, n)
-            if output == "text" and texts.null_count:
-                left = [None if null else x for x, null in zip(left, texts.is_null().to_pylist())]
-            same = [batch[x].slice(words.row, n) for x in ("key", *names[4:])]
-            found.append(pa.table([same[0], pa.array(words.counts), pa.array(removed), pa.array(left, pa.string()), *same[1:]], names=names))
-        return pa.concat_tables(found)
+        return _cut(chunk, answers, width, output)
 
     asked = dealt.groupBy("chunk").applyInArrow(ask_symbols, _ASK)
     answer = "chunk int, hashes binary"
@@ -214,6 +210,37 @@ def remove_repeats(docs: DataFrame, key: str, text: str, width: int = 13, output
     return dealt.groupBy("chunk").cogroup(lower.groupBy("chunk")).applyInArrow(cut, result)
 
 
+def _cut(chunk: pa.Table, answers: pa.Table, width: int, output: str) -> pa.Table:
+    """The result for one chunk, told which of its runs other chunks have for a lower key."""
+    names = ["key", "n_words", "n_removed", output, *(["carried"] if "carried" in chunk.column_names else [])]
+    if not chunk.num_rows:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), *(chunk.schema.field(x).type for x in names[4:])]
+        return pa.table([pa.array([], kind) for kind in kinds], names=names)
+    lower, found = _told(answers), []
+    # A run that repeats within the chunk needs no answer: all its documents but the lowest lose it.
+    # The words are cut twice, since those of a whole chunk take many times the memory of its texts.
+    own, low = _several([(hashes, keys[words.texts[starts]]) for words, keys, _ in _chunk_words(chunk) for hashes, starts in [windows(words, width)]])
+    for words, keys, batch in _chunk_words(chunk):
+        hashes, starts = windows(words, width)
+        repeated = _in(hashes, lower)
+        if len(own):
+            at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+            repeated |= (own[at] == hashes) & (low[at] < keys[words.texts[starts]])
+        change = np.zeros(len(words.hashes) + 1, np.int64)
+        np.add.at(change, starts[repeated], 1)
+        np.add.at(change, starts[repeated] + width, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        n = len(words.counts)
+        removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first])
+        left = _texts(words, gone, removed) if output == "text" else _digests(words, gone, removed)
+        texts = batch["text"].slice(words.row, n)
+        if output == "text" and texts.null_count:
+            left = [None if null else x for x, null in zip(left, texts.is_null().to_pylist())]
+        same = [batch[x].slice(words.row, n) for x in ("key", *names[4:])]
+        found.append(pa.table([same[0], pa.array(words.counts), pa.array(removed), pa.array(left, pa.string()), *same[1:]], names=names))
+    return pa.concat_tables(found)
+
+
 def _digests(words: Words, gone: np.ndarray, removed: np.ndarray) -> Iterator[str]:
     data, kept = words.data.tobytes(), ~gone
     for t, (a, b) in enumerate(zip(words.offsets.tolist(), words.offsets[1:].tolist())):

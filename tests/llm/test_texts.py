@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -18,7 +19,7 @@ from starloom.llm.mixing import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm import packing
 from starloom.llm.packing import Index, Terms, pack_documents
-from starloom.llm.repeats import remove_repeats
+from starloom.llm.repeats import _cut, remove_repeats
 from starloom.llm.rules import STATISTICS, deal_over_trees, judge_documents, value_at
 from starloom.llm.token_files import KeyIndex, Shard, read_token_files, write_token_files
 from starloom.llm.tokens import TextEncoder, default_tokenizer
@@ -109,6 +110,21 @@ def test_remove_repeats(spark, docs, rows, nothing, partitions):
     assert {(r.carried.lang, r.carried.kept) for r in texts} == {("en", "x")}
 
 
+def test_remove_repeats_holds_little_beside_a_chunk():
+    chance = np.random.default_rng(5)
+    texts = [" ".join(map(str, chance.integers(0, 100_000, 2_000))) for _ in range(1_500)]  # made-up words
+    chunk = pa.table({"key": pa.array(range(1_500), pa.int64()), "text": texts, "chunk": pa.array([0] * 1_500, pa.int32())})
+    answers = pa.table({"chunk": pa.array([], pa.int32()), "hashes": pa.array([], pa.binary())})
+    tracemalloc.start()
+    try:
+        found = _cut(chunk, answers, 13, "text")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["text"].to_pylist() == texts
+    assert peak < 8 * sum(map(len, texts))
+
+
 def _ids(rows):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     return {k: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for k, t, *_ in rows}
