@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from starloom.operators.dependencies import column_dependencies
+from starloom.operators.dependencies import column_dependencies, summarize
 from starloom.operators.history import attribute_versions
 from starloom.operators.repeats import repeated_rows
 from starloom.plans.conformed import conform_lookups
@@ -55,6 +57,26 @@ def test_column_dependencies(spark):
     assert {(r.determinant, r.dependent): (r.groups, r.split_groups) for r in found.collect()} == expected
 
 
+def test_column_dependencies_across_tasks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.dependencies.BUCKET_ROWS", 7)
+    # Each value of a has one b in every task, but odd ones have another b in another task.
+    rows = [(i, f"{i}-{task * (i % 2)}" if i % 3 else None) for task in range(4) for i in range(30)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "a int, b string")
+    found = column_dependencies(table, {"a": F.col("a"), "b": F.col("b")})
+    assert {tuple(r) for r in found.collect()} == {("a", "b", 20, 10), ("b", "a", 50, 0)}
+
+
+def test_summaries_are_far_smaller_than_two_hashes_a_column():
+    chance, width, n = np.random.default_rng(5), 20, 20_000
+    hashes = chance.integers(-2**63, 2**63, (width, n))
+    few = [x[chance.integers(0, 30, n)] for x in hashes[1:]]
+    columns = [hashes[0], *few, *hashes]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [f"{c}{i}" for c in "hg" for i in range(width)])
+    blocks = [x for out in summarize(iter([batch]), 3) for x in out.to_pylist() if x["determinant"] == 0]
+    assert {x["bucket"] for x in blocks} == {0, 1, 2} and sum(x["bytes"] for x in blocks) == n * (width + 2) * 8
+    assert sum(len(x["block"]) for x in blocks) < n * 2 * width * 8 / 4
+
+
 def test_repeated_rows_tell_null_from_empty_text(spark):
     chance = random.Random(4)
     rows = [(i, *chance.choice([("hot", None), ("hot", None), (None, "hot"), ("hot", ""), ("", "hot"), (None, None), (f"{i}", "x")])) for i in range(200)]
