@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from starloom.functions.dates import parse_date
 from starloom.functions.numbers import to_decimal, to_int
 from starloom.functions.text import is_blank
 from starloom.plans import sales_model as M
-from starloom.plans.quality import KEY_COLUMNS, quarantine
+from starloom.plans.quality import KEY_COLUMNS, rejection_reasons
 from starloom.runtime import path_exists
 
 RECORD = ("source_file", "line_no")
@@ -37,8 +37,8 @@ FACTS = (
 )
 
 
-def _facts(accepted: DataFrame) -> DataFrame:
-    """One fact for each record with a sale date and all three business keys."""
+def _facts(accepted: DataFrame, others: dict[str, Column] | None = None) -> DataFrame:
+    """One fact for each record with a sale date and all three business keys, and ``others`` of its record."""
     complete = accepted.where(~is_blank("sale_date"))
     for key in KEY_COLUMNS:
         complete = complete.where(~is_blank(key))
@@ -47,6 +47,7 @@ def _facts(accepted: DataFrame) -> DataFrame:
         *(to_int(f"sale_{x}_id").alias(f"source_{x}_id") for x in ("customer", "seller", "product")),
         M.store_key().alias("store_key"), M.supplier_key().alias("supplier_key"), to_int("sale_quantity").alias("quantity"),
         to_decimal("sale_total_price", 14, 2).alias("total_price"), to_decimal("product_price", 14, 2).alias("unit_price"),
+        *(c.alias(name) for name, c in (others or {}).items()),
     )
 
 
@@ -66,6 +67,23 @@ def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     return rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
+def _unseen(records: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """One record for each file and line that ``loaded`` lacks.
+
+    Repeats are rare, so they are looked for by file and line alone; whole records
+    are only shuffled when there are some.
+    """
+    keys = records.select(*RECORD)
+    for table in loaded:
+        keys = keys.unionByName(table.select(*RECORD))
+    if (keys.groupBy(*RECORD).count().agg(F.max("count")).first()[0] or 0) <= 1:
+        return records
+    fresh = records.dropDuplicates(list(RECORD))
+    for table in loaded:
+        fresh = fresh.join(table.select(*RECORD), list(RECORD), "left_anti")
+    return fresh
+
+
 def load_batch(records: DataFrame, batch_id: int, output: str) -> None:
     """Load one batch of records, unless it was committed before.
 
@@ -80,24 +98,23 @@ def load_batch(records: DataFrame, batch_id: int, output: str) -> None:
     def write(rows: DataFrame, name: str) -> None:
         rows.write.mode("errorifexists").parquet(posixpath.join(output, name, f"batch_id={batch_id}", f"attempt={attempt}"))
 
-    fresh = records.dropDuplicates(list(RECORD))
-    if started:
-        for name in ("facts", "rejected"):
-            fresh = fresh.join(read_table(spark, output, name).select(*RECORD), list(RECORD), "left_anti")
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = _unseen(records, [read_table(spark, output, name) for name in ("facts", "rejected")] if started else [])
+    # Kept with the reasons, so that each record is checked once for all tables.
+    checked = rejection_reasons(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted, rejected = quarantine(fresh)
-        write(rejected.select(*RECORD, "reasons"), "rejected")
+        accepted = checked.where(F.size("reasons") == 0)
+        write(checked.where(F.size("reasons") > 0).select(*RECORD, "reasons"), "rejected")
         facts = _facts(accepted)
         for name, (key, attributes) in _members().items():
-            firsts = facts.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*RECORD)).alias("first")).select("_key", "first.*")
+            # A member's attributes are those of its first record.
+            first = F.min(F.struct(*RECORD, *(F.col(f"_{x}") for x in attributes))).alias("first")
+            members = _facts(accepted, {f"_{x}": c for x, c in attributes.items()}).groupBy(key).agg(first)
             if started:
-                firsts = firsts.join(read_table(spark, output, name).select(F.col(key).alias("_key")), "_key", "left_anti")
-            members = firsts.join(accepted, list(RECORD))
-            write(members.select(F.col("_key").alias(key), *(c.alias(x) for x, c in attributes.items())), name)
+                members = members.join(read_table(spark, output, name).select(key), key, "left_anti")
+            write(members.select(key, *(F.col(f"first._{x}").alias(x) for x in attributes)), name)
         write(facts, "facts")
     finally:
-        fresh.unpersist()
+        checked.unpersist()
     spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(commits)
 
 

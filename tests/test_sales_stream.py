@@ -64,6 +64,16 @@ def test_order_portions_and_restarts_change_nothing(spark, monkeypatch):
     assert len(facts) + len(rejected) + sum(r[2 + FEED_COLUMNS.index("sale_customer_id")] is None or r[2 + FEED_COLUMNS.index("sale_date")] == "" for r in rows) == 60
 
 
+def test_records_without_repeats_are_not_shuffled(spark):
+    records = spark.createDataFrame(_records(), SCHEMA)
+    loaded = records.where("line_no < 3")
+    for new, seen, shuffled, left in ((records, [], False, 60), (records.where("line_no >= 3"), [loaded], False, 54),
+                                      (records, [loaded], True, 54), (records.union(loaded), [], True, 60)):
+        found = sales_stream._unseen(new, seen)
+        assert found.count() == found.select("source_file", "line_no").distinct().count() == left
+        assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+
+
 def test_facts_equal_those_of_the_batch_load(spark, sf0001):
     from starloom.jobs.loads import stream_sales_load
 
